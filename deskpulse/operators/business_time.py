@@ -219,3 +219,74 @@ def business_deadline(
     chosen = chosen.withColumn("_t", F.greatest(F.col("_t"), F.col("_lo")))
     found = chosen.select(*keys, F.timestamp_micros("_t").alias(out))
     return requests.join(found, keys, "left")
+
+
+STATUS_BUSINESS_GROUPS = (
+    ("agent_wait_time", ("pending",)),
+    ("requester_wait_time", ("new", "open", "hold")),
+    ("solve_time", ("new", "open", "hold", "pending")),
+    ("agent_work_time", ("new", "open")),
+    ("on_hold_time", ("hold",)),
+    ("new_status_duration", ("new",)),
+    ("open_status_duration", ("open",)),
+)
+
+
+def status_business_minutes(status_spells: DataFrame, spells: DataFrame, clock: Clock, as_of) -> DataFrame:
+    """Working minutes inside each status spell (the current one ends at
+    ``as_of``), summed over every schedule the ticket had during it.
+
+    One row per status spell. Identical spells (exact repeats of a change)
+    are evaluated once and then restored with their multiplicity, so the
+    spell needs no synthetic row id.
+    """
+    from deskpulse.functions.time import ts
+
+    spell_key = [*K, "status", "valid_starting_at", "valid_ending_at"]
+    counted = status_spells.groupBy(*spell_key).agg(F.count(F.lit(1)).alias("_n"))
+    counted = counted.withColumn("_end", F.coalesce(F.col("valid_ending_at"), ts(as_of)))
+    # valid_ending_at may be null; key on the filled end instead, which is
+    # unique together with the start for a ticket's spells of one status.
+    timed = interval_business_minutes(
+        counted, [*K, "status", "valid_starting_at", "_end", "_n"], "valid_starting_at", "_end", spells, clock
+    )
+    return timed.select(
+        *K, "status", "valid_starting_at", "business_minutes", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
+    ).drop("_one")
+
+
+def status_time_business(minutes: DataFrame) -> DataFrame:
+    """Business minutes per status group, one row per ticket with a status
+    spell."""
+    aggs = [
+        F.coalesce(F.sum(F.when(F.col("status").isin(*statuses), F.col("business_minutes"))), F.lit(0.0)).alias(
+            f"{name}_in_business_minutes"
+        )
+        for name, statuses in STATUS_BUSINESS_GROUPS
+    ]
+    return minutes.groupBy(*K).agg(*aggs)
+
+
+def _first_spell_start(spells: DataFrame) -> DataFrame:
+    return spells.groupBy(*K).agg(F.min("schedule_created_at").alias("_spell_start"))
+
+
+def first_reply_business(pairs: DataFrame, spells: DataFrame, clock: Clock) -> DataFrame:
+    """Business minutes from the start of the ticket's first schedule spell
+    to the first reply, for tickets whose first wait was answered."""
+    first = pairs.filter(F.col("is_first_comment") & F.col("agent_responded_at").isNotNull()).groupBy(*K).agg(
+        F.min("agent_responded_at").alias("_reply")
+    )
+    d = first.join(_first_spell_start(spells), K, "left")
+    d = interval_business_minutes(d, K, "_spell_start", "_reply", spells, clock, out="first_reply_time_business_minutes")
+    return d.select(*K, "first_reply_time_business_minutes")
+
+
+def resolution_time_business(resolutions: DataFrame, spells: DataFrame, clock: Clock) -> DataFrame:
+    """Business minutes from the start of the first schedule spell to the
+    first and to the last solve; 0 when the end precedes the start."""
+    d = resolutions.filter(F.col("first_solved_at").isNotNull()).select(*K, "first_solved_at", "last_solved_at")
+    d = d.join(_first_spell_start(spells), K, "left")
+    d = interval_business_minutes(d, K, "_spell_start", "first_solved_at", spells, clock, out="first_resolution_business_minutes")
+    d = interval_business_minutes(d, K, "_spell_start", "last_solved_at", spells, clock, out="full_resolution_business_minutes")
+    return d.select(*K, "first_resolution_business_minutes", "full_resolution_business_minutes")

@@ -334,8 +334,10 @@ def pausable_sla_business(running: DataFrame, spells: DataFrame, clock: Clock, a
     reached = F.col("running_total_minutes") >= F.col("target")
     prev_reached = F.coalesce(F.lag(reached).over(w), F.lit(False))
     d = d.withColumn("is_breached_during_schedule", reached & ~prev_reached)
-    ever = F.max(F.col("is_breached_during_schedule").cast("int")).over(Window.partitionBy(*EVENT_KEY))
-    needs_deadline = F.col("is_breached_during_schedule") | ((ever == 0) & F.col("is_current_spell"))
+    d = d.withColumn(
+        "_ever", F.max(F.col("is_breached_during_schedule").cast("int")).over(Window.partitionBy(*EVENT_KEY))
+    )
+    needs_deadline = F.col("is_breached_during_schedule") | ((F.col("_ever") == 0) & F.col("is_current_spell"))
     horizon_us = micros_of(as_of + dt.timedelta(weeks=horizon_weeks))
     found = business_deadline(
         d.filter(needs_deadline).select(*spell_key, "remaining_target_minutes"),
@@ -348,7 +350,7 @@ def pausable_sla_business(running: DataFrame, spells: DataFrame, clock: Clock, a
         horizon_us,
         out="sla_breach_at",
     )
-    return d.join(found.select(*spell_key, "sla_breach_at"), spell_key, "left")
+    return d.join(found.select(*spell_key, "sla_breach_at"), spell_key, "left").drop("_ever")
 
 
 def sla_results(

@@ -45,6 +45,7 @@ def ticket_context(raw: DataFrame) -> DataFrame:
         F.col("id").alias("ticket_id"),
         "created_at",
         "updated_at",
+        "due_at",
         "status",
         "priority",
         "type",

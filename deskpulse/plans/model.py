@@ -8,13 +8,20 @@ roles, ...) once, and Spark reuses the scans and exchanges underneath.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskpulse.operators import lifecycle
+from deskpulse.functions.ordering import TICKET_KEY as K
+from deskpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_WEEK, micros_of
+from deskpulse.operators import business_time as business
+from deskpulse.operators import calendars, conversations, documents, history, lifecycle, marts, people, sla, staging
+from deskpulse.operators.business_time import Clock
 from deskpulse.plans.tables import SourceTables
-from deskpulse.settings import Settings
+from deskpulse.settings import Settings, as_utc
 
 
 class HelpdeskModel:
@@ -22,15 +29,31 @@ class HelpdeskModel:
         self.settings = settings or Settings()
         self.src = SourceTables(spark, source, self.settings)
         self.spark = self.src.spark
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate that several outputs share (memory, then
+        disk), so it is computed and planned once per run."""
+        if not self.settings.persist_intermediates:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every intermediate this model persisted."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     # Lifecycle ---------------------------------------------------------
     @cached_property
     def field_intervals(self) -> DataFrame:
-        return lifecycle.field_intervals(self.src.changes)
+        return self._keep(lifecycle.field_intervals(self.src.changes))
 
     @cached_property
     def status_intervals(self) -> DataFrame:
-        return lifecycle.status_intervals(self.field_intervals, self.settings.as_of)
+        return self._keep(lifecycle.status_intervals(self.field_intervals, self.settings.as_of))
 
     @cached_property
     def status_time_calendar(self) -> DataFrame:
@@ -71,3 +94,332 @@ class HelpdeskModel:
     @cached_property
     def resolution_time_calendar(self) -> DataFrame:
         return lifecycle.resolution_time_calendar(self.src.tickets, self.assignment_stats, self.resolution_events)
+
+    # Conversations -----------------------------------------------------
+    @cached_property
+    def classified_comments(self) -> DataFrame:
+        return self._keep(conversations.classify_comments(self.src.comments, self.src.users))
+
+    @cached_property
+    def reply_pairs(self) -> DataFrame:
+        return conversations.reply_pairs(self.classified_comments, self.src.tickets)
+
+    @cached_property
+    def reply_time_calendar(self) -> DataFrame:
+        return conversations.reply_time_calendar(self.reply_pairs)
+
+    @cached_property
+    def comment_counts(self) -> DataFrame:
+        return conversations.comment_counts(self.classified_comments)
+
+    @cached_property
+    def conversation_metrics(self) -> DataFrame:
+        return conversations.conversation_metrics(self.classified_comments)
+
+    @cached_property
+    def agent_replies(self) -> DataFrame:
+        return conversations.agent_replies(self.src.comments, self.src.users)
+
+    @cached_property
+    def chat_messages(self) -> DataFrame:
+        events = staging.stage_chat_events(self.src.raw("ticket_chat_event"))
+        return conversations.chat_messages(self.src.raw("ticket_chat"), events)
+
+    @cached_property
+    def chat_session_counts(self) -> DataFrame:
+        return conversations.chat_session_counts(self.chat_messages, self.src.users)
+
+    # Dimensions --------------------------------------------------------
+    @cached_property
+    def ticket_attributes(self) -> DataFrame:
+        brands = staging.live_brands(self.src.raw("brand"))
+        return people.ticket_attributes(self.src.tickets, self.src.raw("ticket_tag"), brands)
+
+    @cached_property
+    def user_profiles(self) -> DataFrame:
+        return people.user_profiles(self.src.users, self.src.raw("user_tag"))
+
+    @cached_property
+    def organization_profiles(self) -> DataFrame:
+        return people.organization_profiles(
+            self.src.organizations, self.src.raw("organization_tag"), self.src.raw("domain_name")
+        )
+
+    @cached_property
+    def latest_forms(self) -> DataFrame:
+        return people.latest_forms(self.src.raw("ticket_form_history"))
+
+    @cached_property
+    def role_history(self) -> DataFrame:
+        changes = people.role_change_events(self.src.raw("audit_log"))
+        return people.role_history(self.src.users, changes, self.settings.as_of, self.settings.internal_user_criteria)
+
+    @cached_property
+    def live_groups(self) -> DataFrame:
+        return staging.live_groups(self.src.raw("agent_group"))
+
+    # Business calendar -------------------------------------------------
+    @cached_property
+    def _bounds(self) -> dict:
+        """Time range the clock must cover and the size of the schedule
+        table, from one small aggregate job (a handful of scalars)."""
+        def span(df: DataFrame, col: str) -> DataFrame:
+            us = F.unix_micros(F.col(col))
+            return df.agg(F.min(us).alias("lo"), F.max(us).alias("hi"))
+
+        t = span(self.src.raw("ticket"), "created_at")
+        c = span(self.src.changes, "updated")
+        a = span(self.src.raw("ticket_schedule"), "created_at")
+        s = self.src.raw("schedule").agg(F.countDistinct("source_relation", "id").alias("n"))
+        row = (
+            t.unionByName(c).unionByName(a).unionByName(s, allowMissingColumns=True)
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.max("n").alias("n"))
+            .collect()[0]
+        )
+        return {"lo": row["lo"], "hi": row["hi"], "schedules": int(row["n"] or 0)}
+
+    @cached_property
+    def clock(self) -> Clock:
+        as_of = as_utc(self.settings.as_of)
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+        def instant(us: int | None) -> dt.datetime:
+            return as_of if us is None else epoch + dt.timedelta(microseconds=us)
+
+        lo = min(instant(self._bounds["lo"]), as_of)
+        hi = max(instant(self._bounds["hi"]), as_of)
+        hi = hi + dt.timedelta(weeks=self.settings.max_ticket_length_weeks + 1, hours=self.settings.schedule_horizon_hours)
+        first, last = calendars.week_range_micros(lo, hi)
+        weeks = (last - first) // MICROS_PER_WEEK + 1
+        cal = calendars.business_calendar(
+            self.src.raw("schedule"),
+            self.src.raw("schedule_holiday"),
+            self.src.raw("time_zone"),
+            self.src.raw("daylight_time"),
+            first,
+            last,
+        )
+        return Clock(self._keep(cal), self._bounds["schedules"] * weeks)
+
+    @cached_property
+    def zone_offset_periods(self) -> DataFrame:
+        return calendars.zone_offset_periods(self.src.raw("time_zone"), self.src.raw("daylight_time"), self.settings.as_of)
+
+    @cached_property
+    def live_schedules(self) -> DataFrame:
+        return calendars.live_schedules(self.src.raw("schedule"), self.settings.as_of)
+
+    @cached_property
+    def holiday_weeks(self) -> DataFrame:
+        return calendars.holiday_weeks(self.src.raw("schedule_holiday"))
+
+    @cached_property
+    def business_calendar(self) -> DataFrame:
+        return calendars.calendar_shifts(self.clock.calendar)
+
+    @cached_property
+    def ticket_schedule_intervals(self) -> DataFrame:
+        return self._keep(self._ticket_schedule_intervals)
+
+    @property
+    def _ticket_schedule_intervals(self) -> DataFrame:
+        return calendars.ticket_schedule_intervals(
+            self.src.tickets,
+            self.src.raw("ticket_schedule"),
+            self.src.raw("schedule"),
+            self.settings.as_of,
+            self.settings.schedule_grace_seconds,
+            self.settings.schedule_horizon_hours,
+        )
+
+    # Business time -----------------------------------------------------
+    @cached_property
+    def business_minutes(self) -> DataFrame:
+        return business.status_business_minutes(
+            self.status_intervals, self.ticket_schedule_intervals, self.clock, self.settings.as_of
+        )
+
+    @cached_property
+    def status_time_business(self) -> DataFrame:
+        return business.status_time_business(self.business_minutes)
+
+    @cached_property
+    def first_reply_business(self) -> DataFrame:
+        return business.first_reply_business(self.reply_pairs, self.ticket_schedule_intervals, self.clock)
+
+    @cached_property
+    def resolution_time_business(self) -> DataFrame:
+        return business.resolution_time_business(self.resolution_events, self.ticket_schedule_intervals, self.clock)
+
+    def business_deadline(self, requests: DataFrame, mode: str) -> DataFrame:
+        """Deadlines for ``requests`` (K, start, budget_minutes), one per ticket."""
+        horizon = micros_of(as_utc(self.settings.as_of) + dt.timedelta(weeks=self.settings.max_ticket_length_weeks))
+        return business.business_deadline(
+            requests, list(K), "start", F.col("budget_minutes") * F.lit(MICROS_PER_MINUTE),
+            self.ticket_schedule_intervals, self.clock, mode, horizon,
+        )
+
+    # SLAs ----------------------------------------------------------------
+    @cached_property
+    def sla_events(self) -> DataFrame:
+        return sla.sla_events(self.src.changes, self.src.tickets)
+
+    @cached_property
+    def sla_event_rows(self) -> DataFrame:
+        return self._keep(sla.distinct_events(self.sla_events))
+
+    @cached_property
+    def reply_deadline_calendar(self) -> DataFrame:
+        return sla.reply_deadline_calendar(self.sla_event_rows)
+
+    @cached_property
+    def reply_deadline_business(self) -> DataFrame:
+        return sla.reply_deadline_business(
+            self.sla_event_rows, self.ticket_schedule_intervals, self.clock, self.settings.as_of,
+            self.settings.max_ticket_length_weeks,
+        )
+
+    @cached_property
+    def reply_sla_outcomes(self) -> DataFrame:
+        cols = [*sla.SLA_EVENT_COLUMNS, "sla_breach_at"]
+        deadlines = self.reply_deadline_calendar.select(*cols).unionByName(self.reply_deadline_business.select(*cols))
+        return sla.reply_sla_outcomes(
+            deadlines, self.agent_replies, self.status_intervals, self.ticket_schedule_intervals, self.clock,
+            self.settings.as_of,
+        )
+
+    @cached_property
+    def sla_running_intervals(self) -> DataFrame:
+        return sla.sla_running_intervals(self.sla_event_rows, self.status_intervals, self.settings.as_of)
+
+    @cached_property
+    def pausable_sla_calendar(self) -> DataFrame:
+        return sla.pausable_sla_calendar(self.sla_running_intervals)
+
+    @cached_property
+    def pausable_sla_business(self) -> DataFrame:
+        return sla.pausable_sla_business(
+            self.sla_running_intervals, self.ticket_schedule_intervals, self.clock, self.settings.as_of,
+            self.settings.max_ticket_length_weeks,
+        )
+
+    @cached_property
+    def sla_results(self) -> DataFrame:
+        results = sla.sla_results(
+            self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business, self.settings.as_of
+        )
+        names = self.sla_event_rows.select(*sla.EVENT_KEY, "sla_policy_name", F.col("ticket_current_priority").alias("priority_applied"))
+        return results.join(names, sla.EVENT_KEY, "left")
+
+    # Daily history -------------------------------------------------------
+    @cached_property
+    def spine_first_day(self) -> dt.date:
+        return history.spine_first_day(self.src.tickets, self.settings.as_of, self.settings.lookback_years)
+
+    @cached_property
+    def date_spine(self) -> DataFrame:
+        return history.date_spine(self.src.tickets, self.settings.as_of, self.settings.lookback_years)
+
+    @cached_property
+    def ticket_days(self) -> DataFrame:
+        return history.ticket_days(
+            self.src.tickets, self.settings.as_of, self.spine_first_day, self.settings.extension_months
+        )
+
+    @cached_property
+    def updater_attributes(self) -> DataFrame:
+        return history.updater_attributes(self.src.changes, self.src.users, self.src.organizations)
+
+    @cached_property
+    def daily_change_pivot(self) -> DataFrame:
+        return history.daily_change_pivot(self.src.changes, self.settings.tracked_fields)
+
+    @cached_property
+    def change_snapshots(self) -> DataFrame:
+        return history.change_snapshots(self.daily_change_pivot, self.settings.tracked_fields)
+
+    @cached_property
+    def daily_field_history(self) -> DataFrame:
+        pivot = history.daily_change_pivot(self.src.changes, self.settings.tracked_fields, self.settings.as_of)
+        return history.daily_field_history(self.ticket_days, pivot, self.settings.tracked_fields)
+
+    @cached_property
+    def ticket_backlog(self) -> DataFrame:
+        return history.ticket_backlog(self.daily_field_history, self.src.tickets, self.src.users)
+
+    # Marts ---------------------------------------------------------------
+    @cached_property
+    def ticket_enriched(self) -> DataFrame:
+        return marts.ticket_enriched(
+            self.src.tickets,
+            self.ticket_attributes,
+            self.user_profiles,
+            self.organization_profiles,
+            self.live_groups,
+            self.satisfaction_history,
+            self.participant_activity,
+            self.latest_forms,
+        )
+
+    @cached_property
+    def ticket_aging(self) -> DataFrame:
+        return marts.ticket_aging(self.src.tickets, self.src.users, self.settings.as_of)
+
+    @cached_property
+    def touch_resolution(self) -> DataFrame:
+        return marts.touch_resolution(self.src.tickets, self.conversation_metrics)
+
+    @cached_property
+    def ticket_metrics(self) -> DataFrame:
+        last_comment = self.classified_comments.groupBy(*K).agg(F.max("last_comment_at").alias("last_comment_at"))
+        return marts.ticket_metrics(
+            self.ticket_enriched,
+            self.reply_time_calendar,
+            self.first_reply_business,
+            self.conversation_metrics,
+            last_comment,
+            self.assignment_stats,
+            self.unassigned_time,
+            self.group_stations,
+            self.resolution_events,
+            self.resolution_time_calendar,
+            self.resolution_time_business,
+            self.status_time_calendar,
+            self.status_time_business,
+            self.deletion_recovery,
+            self.ticket_aging,
+            self.touch_resolution,
+        )
+
+    @cached_property
+    def user_status_counts(self) -> DataFrame:
+        return marts.user_status_counts(self.src.users)
+
+    @cached_property
+    def ticket_status_counts(self) -> DataFrame:
+        return marts.ticket_status_counts(self.src.tickets)
+
+    @cached_property
+    def ticket_summary(self) -> DataFrame:
+        return marts.ticket_summary(self.ticket_metrics, self.src.users)
+
+    # Documents -----------------------------------------------------------
+    @cached_property
+    def ticket_headers(self) -> DataFrame:
+        return documents.ticket_headers(self.src.tickets, self.src.users)
+
+    @cached_property
+    def comment_passages(self) -> DataFrame:
+        return documents.comment_passages(self.src.comments, self.src.users, self.settings.max_tokens)
+
+    @cached_property
+    def chunked_passages(self) -> DataFrame:
+        return documents.assign_chunks(self.comment_passages, self.src.tickets, self.settings.max_tokens)
+
+    @cached_property
+    def document_chunks(self) -> DataFrame:
+        return documents.document_chunks(self.chunked_passages)
+
+    @cached_property
+    def ticket_documents(self) -> DataFrame:
+        return documents.ticket_documents(self.ticket_headers, self.chunked_passages)

@@ -80,12 +80,15 @@ def union_sources(
 
     ``connections`` maps an account name to its folder. Rows that were landed
     with an account already (a shared multi-account landing) keep it; others
-    get the connection's name. A table found in no connection is empty.
+    get the connection's name. Shared reference tables (time zones) carry no
+    account. A table found in no connection is empty.
     """
     frames = []
     for account, folder in connections.items():
         df = read_source(spark, folder, table, extra_columns)
-        frames.append(df.withColumn("source_relation", F.coalesce(F.col("source_relation"), F.lit(account))))
+        if "source_relation" in df.columns:
+            df = df.withColumn("source_relation", F.coalesce(F.col("source_relation"), F.lit(account)))
+        frames.append(df)
     if not frames:
         return empty_table(spark, SOURCE_SCHEMAS[table])
     out = frames[0]
