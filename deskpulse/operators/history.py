@@ -175,13 +175,14 @@ def daily_field_history(
         u = u.unionByName(
             seed.select(
                 *K,
-                F.lit(dt.date(1, 1, 1)).alias("date_day"),
+                F.lit(None).cast("date").alias("date_day"),
                 F.lit(False).alias(marker),
                 *[F.struct(F.col(f).alias("v")).alias(f"_{f}") for f in fields],
             )
         )
-    # A day's changes sort before that day's row, so the day sees them.
-    w = Window.partitionBy(*K).orderBy("date_day", marker).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The seed (null day) sorts first; a day's changes sort before that
+    # day's row, so the day sees them.
+    w = Window.partitionBy(*K).orderBy(F.col("date_day").asc_nulls_first(), marker).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = [*K, "date_day"]
     for f in fields:
         out.append(F.last(f"_{f}", ignorenulls=True).over(w)["v"].alias(f))

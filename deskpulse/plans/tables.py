@@ -29,6 +29,14 @@ class SourceTables:
         self.settings = settings or Settings()
         self._cache: dict[str, DataFrame] = {}
 
+    def override(self, table: str, df: DataFrame) -> "SourceTables":
+        """Use ``df`` as the landed rows of ``table`` (for builds over a
+        filtered or externally prepared copy of a source)."""
+        self._cache[f"raw:{table}"] = df
+        for derived in ("tickets", "users", "comments", "organizations"):
+            self._cache.pop(derived, None)
+        return self
+
     def _memo(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
