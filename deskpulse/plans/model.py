@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,9 @@ from deskpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_WEEK, micros_
 from deskpulse.operators import business_time as business
 from deskpulse.operators import calendars, conversations, documents, history, lifecycle, marts, people, sla, staging
 from deskpulse.operators.business_time import Clock
+from deskpulse.plans.publish import new_run_id
 from deskpulse.plans.tables import SourceTables
+from deskpulse.session import delete_path, stage_root
 from deskpulse.settings import Settings, as_utc
 
 
@@ -29,31 +30,34 @@ class HelpdeskModel:
         self.settings = settings or Settings()
         self.src = SourceTables(spark, source, self.settings)
         self.spark = self.src.spark
-        self._kept: list[DataFrame] = []
+        self._stage: str | None = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist an intermediate that several outputs share (memory, then
-        disk), so it is computed and planned once per run."""
-        if not self.settings.persist_intermediates:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Store an intermediate that several outputs share as a table in
+        this run's stage folder and continue from a scan of it."""
+        if not self.settings.stage_intermediates:
             return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
+        if self._stage is None:
+            self._stage = f"{stage_root(self.spark, self.settings.output_dir)}/{new_run_id()}"
+        path = f"{self._stage}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def release(self) -> None:
-        """Drop every intermediate this model persisted."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        """Delete the stage folder this model wrote; frames read from it must
+        not be used afterwards."""
+        if self._stage is not None:
+            delete_path(self.spark, self._stage)
+            self._stage = None
 
     # Lifecycle ---------------------------------------------------------
     @cached_property
     def field_intervals(self) -> DataFrame:
-        return self._keep(lifecycle.field_intervals(self.src.changes))
+        return self._keep(lifecycle.field_intervals(self.src.changes), "field_intervals")
 
     @cached_property
     def status_intervals(self) -> DataFrame:
-        return self._keep(lifecycle.status_intervals(self.field_intervals, self.settings.as_of))
+        return self._keep(lifecycle.status_intervals(self.field_intervals, self.settings.as_of), "status_intervals")
 
     @cached_property
     def status_time_calendar(self) -> DataFrame:
@@ -98,7 +102,7 @@ class HelpdeskModel:
     # Conversations -----------------------------------------------------
     @cached_property
     def classified_comments(self) -> DataFrame:
-        return self._keep(conversations.classify_comments(self.src.comments, self.src.users))
+        return self._keep(conversations.classify_comments(self.src.comments, self.src.users), "classified_comments")
 
     @cached_property
     def reply_pairs(self) -> DataFrame:
@@ -199,7 +203,7 @@ class HelpdeskModel:
             first,
             last,
         )
-        return Clock(self._keep(cal), self._bounds["schedules"] * weeks)
+        return Clock(self._keep(cal, "business_calendar"), self._bounds["schedules"] * weeks)
 
     @cached_property
     def zone_offset_periods(self) -> DataFrame:
@@ -219,7 +223,7 @@ class HelpdeskModel:
 
     @cached_property
     def ticket_schedule_intervals(self) -> DataFrame:
-        return self._keep(self._ticket_schedule_intervals)
+        return self._keep(self._ticket_schedule_intervals, "ticket_schedule_intervals")
 
     @property
     def _ticket_schedule_intervals(self) -> DataFrame:
@@ -266,7 +270,7 @@ class HelpdeskModel:
 
     @cached_property
     def sla_event_rows(self) -> DataFrame:
-        return self._keep(sla.distinct_events(self.sla_events))
+        return self._keep(sla.distinct_events(self.sla_events), "sla_events")
 
     @cached_property
     def reply_deadline_calendar(self) -> DataFrame:

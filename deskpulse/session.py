@@ -34,3 +34,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def stage_root(spark: SparkSession, output_dir: str | None = None) -> str:
+    """Shared folder for the intermediate tables of a run.
+
+    The cluster's checkpoint folder when the session names one; otherwise a
+    ``_stage`` folder beside the published outputs. Either is visible to
+    every executor, so a lost executor's work is recomputed from the stored
+    table rather than from the whole lineage.
+    """
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/deskpulse-stage"
+    root = output_dir or f"{warehouse_dir(spark).rstrip('/')}/deskpulse"
+    return f"{root.rstrip('/')}/_stage"
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively delete ``path`` through Hadoop's file system API, so it
+    works for local and cluster storage alike."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -66,9 +66,12 @@ class Settings:
     schedule_horizon_hours: int = 1000
     # Where published tables go; None means "<spark.sql.warehouse.dir>/deskpulse".
     output_dir: str | None = None
-    # Persist intermediates shared by several outputs (change-log intervals,
-    # status spells, comment roles, SLA events, schedule spells, calendar).
-    persist_intermediates: bool = True
+    # Store intermediates shared by several outputs (change-log intervals,
+    # status spells, comment roles, SLA events, schedule spells, calendar) as
+    # Parquet tables in the run's stage folder and read them back. Each is
+    # computed once, later plans start from a scan instead of the whole
+    # lineage, and a lost executor's work is recomputed from the table.
+    stage_intermediates: bool = True
     # Freshness thresholds, in hours.
     freshness_warn_hours: float = 72.0
     freshness_error_hours: float = 168.0

@@ -51,7 +51,7 @@ def process_batch(
         .parquet(seen_path)
     )
     seen = spark.read.parquet(seen_path).filter(F.col("batch_id") <= int(batch_id)).drop("batch_id")
-    model = HelpdeskModel(spark, source, settings.with_(persist_intermediates=False))
+    model = HelpdeskModel(spark, source, settings.with_(stage_intermediates=False))
     model.src.override("ticket_field_history", seen)
     if not _exists(spark, table_path):
         rows = model.daily_field_history.select(*history.HISTORY_COLUMNS)
