@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.session import warehouse_dir
+from deskpulse.session import path_exists, warehouse_dir
 from deskpulse.settings import Settings
 
 
@@ -64,7 +63,7 @@ def append_progress(spark: SparkSession, log_path: str, record: dict) -> None:
 def read_progress(spark: SparkSession, log_path: str) -> list[dict]:
     """All records of a progress log, oldest first (the log is tiny: one
     record per refresh attempt)."""
-    if "://" not in log_path and not os.path.exists(log_path):
+    if not path_exists(spark, log_path):
         return []
     try:
         rows = spark.read.text(log_path).collect()

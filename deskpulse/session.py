@@ -51,11 +51,22 @@ def stage_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return f"{root.rstrip('/')}/_stage"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, for any file system Hadoop knows (plain
+    paths, ``file:`` URIs and cluster storage alike)."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete ``path`` through Hadoop's file system API, so it
     works for local and cluster storage alike."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

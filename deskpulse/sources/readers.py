@@ -9,13 +9,13 @@ the library includes ``source_relation``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.session import path_exists
 from deskpulse.settings import PassthroughColumn
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
 
@@ -24,15 +24,6 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -65,7 +56,7 @@ def read_source(spark: SparkSession, folder: str, table: str, extra_columns: tup
             schema.fields + [T.StructField(c, T.StringType(), True) for c in extra_columns if c not in declared]
         )
     path = table_path(folder, table)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -11,8 +11,6 @@ the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +18,11 @@ from deskpulse.operators import history
 from deskpulse.plans.model import HelpdeskModel
 from deskpulse.plans.publish import write_partitioned_by_day
 from deskpulse.plans.refresh import refresh_daily_field_history
+from deskpulse.session import path_exists
 from deskpulse.settings import Settings
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -53,7 +44,7 @@ def process_batch(
     seen = spark.read.parquet(seen_path).filter(F.col("batch_id") <= int(batch_id)).drop("batch_id")
     model = HelpdeskModel(spark, source, settings.with_(stage_intermediates=False))
     model.src.override("ticket_field_history", seen)
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         rows = model.daily_field_history.select(*history.HISTORY_COLUMNS)
         write_partitioned_by_day(rows, table_path, files_per_day)
     else:
