@@ -8,11 +8,11 @@ WITH c AS (
     JOIN users u ON u.source_relation = c.source_relation AND u.id = c.user_id
 )
 SELECT source_relation, ticket_id, comment_id, created AT TIME ZONE 'UTC' AS created_at, is_public, commenter_role,
-       CASE WHEN is_public IS NOT TRUE THEN 'non_public_comment'
+       CASE WHEN is_public = false THEN 'non_public_comment'
             ELSE coalesce(last_value(CASE WHEN is_public THEN commenter_role END IGNORE NULLS) OVER (
                      PARTITION BY source_relation, ticket_id ORDER BY created, commenter_role, comment_id
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 'first_comment') END AS previous_commenter_role,
-       coalesce(count(*) FILTER (WHERE is_public IS NOT TRUE) OVER (
+       coalesce(count(*) FILTER (WHERE is_public = false) OVER (
            PARTITION BY source_relation, ticket_id ORDER BY created, commenter_role, comment_id
            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS previous_internal_comment_count,
        max(created) OVER (PARTITION BY source_relation, ticket_id) AT TIME ZONE 'UTC' AS last_comment_at

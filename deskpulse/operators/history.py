@@ -61,7 +61,9 @@ def ticket_days(
     ).otherwise(F.to_date(ts(as_of)))
     end = F.add_months(end, extension_months) if extension_months else end
     start = F.greatest(F.to_date("created_at"), F.lit(first_day))
-    stop = F.least(end, last_day)
+    # A closed ticket without an update time has no end day, hence no days
+    # (``least`` alone would skip the null and run to the spine's end).
+    stop = F.when(end.isNotNull(), F.least(end, last_day))
     d = tickets.select(*K, start.alias("_start"), stop.alias("_stop")).filter(F.col("_stop") >= F.col("_start"))
     return d.select(*K, F.explode(F.sequence("_start", "_stop")).alias("date_day"))
 

@@ -76,7 +76,11 @@ def sla_events(changes: DataFrame, tickets: DataFrame) -> DataFrame:
         "target",
         "in_business_hours",
         "sla_policy_name",
-        F.coalesce(F.col("_priority_change"), F.col("_ticket_priority")).alias("ticket_current_priority"),
+        # A clearing of the priority counts as a change: only a ticket with no
+        # priority change by then falls back to its current priority.
+        F.when(F.col("_priority_change_seen"), F.col("_priority_change"))
+        .otherwise(F.col("_ticket_priority"))
+        .alias("ticket_current_priority"),
         F.col("updated").alias("_changed_at"),
         F.col("value").alias("_value"),
         F.col("user_id").alias("_user_id"),
@@ -85,7 +89,8 @@ def sla_events(changes: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def _as_of_value(events: DataFrame, changes: DataFrame, field: str, at_col: str, out: str) -> DataFrame:
     """Attach the value of the last ``field`` change at or before
-    ``at_col`` (both truncated to seconds)."""
+    ``at_col`` (both truncated to seconds) as ``out``, and whether there is
+    such a change as ``<out>_seen``."""
     def sec(c: str) -> Column:
         return F.date_trunc("second", F.col(c))
 
@@ -113,8 +118,11 @@ def _as_of_value(events: DataFrame, changes: DataFrame, field: str, at_col: str,
         "_t", "_kind", "_c_updated", F.col("_c_value").isNotNull(), "_c_value", F.col("_c_user").isNotNull(), "_c_user"
     )
     u = with_last_non_null(u, K, order, order_struct, F.col("_carry"), "_found", bucket=F.to_date("_t"))
-    return u.filter(F.col("_kind") == 1).withColumn(out, F.col("_found.v")).drop(
-        "_t", "_kind", "_c_updated", "_c_value", "_c_user", "_carry", "_found"
+    return (
+        u.filter(F.col("_kind") == 1)
+        .withColumn(out, F.col("_found.v"))
+        .withColumn(f"{out}_seen", F.col("_found").isNotNull())
+        .drop("_t", "_kind", "_c_updated", "_c_value", "_c_user", "_carry", "_found")
     )
 
 

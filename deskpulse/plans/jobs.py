@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.operators import conversations, history, staging, validation
+import datetime as dt
+
+from deskpulse.functions.time import MICROS_PER_MINUTE, micros_of
+from deskpulse.operators import conversations, history, sla, staging, validation
+from deskpulse.operators.business_time import business_deadline
 from deskpulse.plans.model import HelpdeskModel
 from deskpulse.plans.publish import new_run_id, output_root, publish_table, write_partitioned_by_day
-from deskpulse.settings import PassthroughColumn, Settings
+from deskpulse.settings import PassthroughColumn, Settings, as_utc
 from deskpulse.sources.readers import union_sources as _union_sources
 
 K = ["source_relation", "ticket_id"]
@@ -242,14 +246,33 @@ def sla_events(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).sla_events.select(*SLA_EVENT_COLUMNS)
 
 
+DEADLINE_COLUMNS = [*K, "metric", "sla_applied_at", "target", "sla_breach_at"]
+
+
 def reply_deadline_calendar(spark, source, settings=None) -> DataFrame:
+    """Deadline of every calendar-hours reply SLA event, one row per event
+    row of the change log (exact repeats included)."""
     m = _model(spark, source, settings)
-    return m.reply_deadline_calendar.select(*K, "metric", "sla_applied_at", "target", "sla_breach_at")
+    return sla.reply_deadline_calendar(m.sla_events).select(*DEADLINE_COLUMNS)
 
 
 def reply_deadline_business(spark, source, settings=None) -> DataFrame:
+    """Deadline of every business-hours reply SLA event, one row per event
+    row of the change log. Each distinct (event, target) is solved once on
+    the business clock and joined back to its rows."""
     m = _model(spark, source, settings)
-    return m.reply_deadline_business.select(*K, "metric", "sla_applied_at", "target", "sla_breach_at")
+    events = m.sla_events.filter(
+        F.col("metric").isin("first_reply_time", "next_reply_time")
+        & (F.col("in_business_hours") == F.lit(True))
+        & F.col("target").isNotNull()
+    ).select(*K, "metric", "sla_applied_at", "target")
+    distinct = events.distinct()
+    horizon = micros_of(as_utc(m.settings.as_of) + dt.timedelta(weeks=m.settings.max_ticket_length_weeks))
+    solved = business_deadline(
+        distinct, [*sla.EVENT_KEY, "target"], "sla_applied_at", F.col("target") * F.lit(MICROS_PER_MINUTE),
+        m.ticket_schedule_intervals, m.clock, "reply", horizon, out="sla_breach_at",
+    )
+    return events.join(solved, [*sla.EVENT_KEY, "target"], "left").select(*DEADLINE_COLUMNS)
 
 
 def reply_sla_outcomes(spark, source, settings=None) -> DataFrame:
@@ -257,9 +280,11 @@ def reply_sla_outcomes(spark, source, settings=None) -> DataFrame:
 
 
 def sla_running_intervals(spark, source, settings=None) -> DataFrame:
-    from deskpulse.operators.sla import RUNNING_COLUMNS
-
-    return _model(spark, source, settings).sla_running_intervals.select(*RUNNING_COLUMNS)
+    """Running spells of every agent-work and requester-wait SLA event row
+    (exact repeats included)."""
+    m = _model(spark, source, settings)
+    running = sla.sla_running_intervals(m.sla_events, m.status_intervals, m.settings.as_of)
+    return running.select(*sla.RUNNING_COLUMNS)
 
 
 def pausable_sla_calendar(spark, source, settings=None) -> DataFrame:
