@@ -16,7 +16,7 @@ import datetime as dt
 
 from deskpulse.functions.time import MICROS_PER_MINUTE, micros_of
 from deskpulse.operators import conversations, history, sla, staging, validation
-from deskpulse.operators.business_time import business_deadline
+from deskpulse.operators import business_time
 from deskpulse.plans.model import HelpdeskModel
 from deskpulse.plans.publish import new_run_id, output_root, publish_table, write_partitioned_by_day
 from deskpulse.settings import PassthroughColumn, Settings, as_utc
@@ -268,7 +268,7 @@ def reply_deadline_business(spark, source, settings=None) -> DataFrame:
     ).select(*K, "metric", "sla_applied_at", "target")
     distinct = events.distinct()
     horizon = micros_of(as_utc(m.settings.as_of) + dt.timedelta(weeks=m.settings.max_ticket_length_weeks))
-    solved = business_deadline(
+    solved = business_time.business_deadline(
         distinct, [*sla.EVENT_KEY, "target"], "sla_applied_at", F.col("target") * F.lit(MICROS_PER_MINUTE),
         m.ticket_schedule_intervals, m.clock, "reply", horizon, out="sla_breach_at",
     )

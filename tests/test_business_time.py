@@ -139,3 +139,25 @@ def test_deadline_skips_weekend_and_holiday(spark, office_folder):
     out = jobs.business_deadline(spark, office_folder, requests, "pausable").collect()
     # 30 minutes on Friday, Monday is a holiday, 60 minutes on Tuesday.
     assert out[0]["deadline"] == dt.datetime(2024, 1, 16, 10, 0)
+
+
+def test_reply_deadlines_spend_exactly_the_target(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from deskpulse.operators.business_time import interval_business_minutes
+    from deskpulse.plans.model import HelpdeskModel
+
+    folder = os.path.join(data_dir, "sf0.001")
+    deadlines = jobs.reply_deadline_business(spark, folder)
+    assert deadlines.count() == jobs.sla_events(spark, folder).filter(
+        F.col("metric").isin("first_reply_time", "next_reply_time") & F.col("in_business_hours") & F.col("target").isNotNull()
+    ).count()
+    found = deadlines.filter(F.col("sla_breach_at").isNotNull()).dropDuplicates()
+    m = HelpdeskModel(spark, folder)
+    keys = ["source_relation", "ticket_id", "metric", "sla_applied_at", "target"]
+    spent = interval_business_minutes(found, keys, "sla_applied_at", "sla_breach_at", m.ticket_schedule_intervals, m.clock)
+    wrong = spent.filter(F.abs(F.col("business_minutes") - F.col("target")) > 1e-6)
+    assert found.count() > 0
+    assert wrong.count() == 0, wrong.limit(5).collect()
