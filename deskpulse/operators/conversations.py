@@ -3,11 +3,12 @@ replies that end them, and comment counts per ticket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import TICKET_KEY, is_true
 from deskpulse.functions.time import fractional_minutes
+from deskpulse.functions.windows import with_key_max, with_last_non_null, with_running_sum
 
 K = list(TICKET_KEY)
 
@@ -42,10 +43,32 @@ def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
         .withColumn("_public", is_true("is_public"))
         .withColumn("_private", F.coalesce(F.col("is_public") == F.lit(False), F.lit(False)))
     )
-    w = Window.partitionBy(*K).orderBy("created_at", "commenter_role", "comment_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_public = F.last(F.when(F.col("_public"), F.col("commenter_role")), ignorenulls=True).over(before)
-    d = d.select(
+    # Every per-ticket sequence runs in day buckets (see functions.windows),
+    # so a ticket with a very large share of all comments is still spread
+    # over many tasks.
+    day = F.to_date("created_at")
+    order = [F.col("created_at"), F.col("commenter_role"), F.col("comment_id")]
+    order_struct = F.struct("created_at", "commenter_role", "comment_id")
+    # The previous public commenter: every comment is a probe, and each
+    # public comment adds a candidate that sorts right after its own probe,
+    # so a comment sees only strictly earlier public comments.
+    probes = d.withColumn("_kind", F.lit(0)).withColumn("_carry", F.lit(None).cast("struct<r:string>"))
+    cands = d.filter(F.col("_public")).select(
+        *K, "created_at", "commenter_role", "comment_id", F.lit(1).alias("_kind"),
+        F.struct(F.col("commenter_role").alias("r")).alias("_carry"),
+    )
+    u = probes.unionByName(cands, allowMissingColumns=True)
+    u = with_last_non_null(
+        u, K, [*order, F.col("_kind")], F.struct("created_at", "commenter_role", "comment_id", "_kind"),
+        F.col("_carry"), "_prev", bucket=day,
+    )
+    d = u.filter(F.col("_kind") == 0).withColumn("_prev_public", F.col("_prev.r")).drop("_kind", "_carry", "_prev")
+    d = with_running_sum(
+        d, K, order, F.when(F.col("_private"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
+        "previous_internal_comment_count", bucket=day, include_current=False,
+    )
+    d = with_key_max(d, K, F.col("created_at"), "last_comment_at", bucket=day)
+    return d.select(
         *K,
         "comment_id",
         "user_id",
@@ -53,14 +76,11 @@ def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
         "is_public",
         "commenter_role",
         F.when(F.col("_private"), F.lit("non_public_comment"))
-        .otherwise(F.coalesce(prev_public, F.lit("first_comment")))
+        .otherwise(F.coalesce(F.col("_prev_public"), F.lit("first_comment")))
         .alias("previous_commenter_role"),
-        F.coalesce(F.sum(F.when(F.col("_private"), F.lit(1))).over(before), F.lit(0))
-        .cast("bigint")
-        .alias("previous_internal_comment_count"),
-        F.max("created_at").over(Window.partitionBy(*K)).alias("last_comment_at"),
+        "previous_internal_comment_count",
+        "last_comment_at",
     )
-    return d
 
 
 CLASSIFY_COLUMNS = [
@@ -84,16 +104,25 @@ def reply_pairs(classified: DataFrame, tickets: DataFrame) -> DataFrame:
         public & (F.col("commenter_role") == EXTERNAL) & (F.col("previous_commenter_role") != EXTERNAL)
     )
     reply_candidate = public & (F.col("commenter_role") == INTERNAL)
-    m = F.unix_micros("created_at")
-    # Rows sorted latest first; the frame ends one microsecond before the
-    # current time, so it holds strictly later comments only.
-    later = Window.partitionBy(*K).orderBy(m.desc()).rangeBetween(Window.unboundedPreceding, -1)
-    d = classified.withColumn("_m", m).withColumn(
-        "_next_reply_m", F.min(F.when(reply_candidate, F.col("_m"))).over(later)
-    )
-    d = d.filter(opens)
+    # The earliest public internal comment strictly after each opening: an
+    # as-of look-up in reverse time order, in day buckets. Candidates sort
+    # before openings at equal times, so in reverse order an opening sees
+    # only strictly later candidates.
+    probes = classified.filter(opens).select(
+        *K, "created_at", "commenter_role", "previous_commenter_role", "previous_internal_comment_count", "is_public",
+        F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("struct<t:timestamp>").alias("_carry"),
+    )
+    cands = classified.filter(reply_candidate).select(
+        *K, F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), F.struct(F.col("created_at").alias("t")).alias("_carry"),
+    )
+    u = probes.unionByName(cands, allowMissingColumns=True)
+    u = with_last_non_null(
+        u, K, [F.col("_t"), F.col("_kind")], F.struct("_t", "_kind"), F.col("_carry"), "_next_reply",
+        bucket=F.to_date("_t"), descending=True,
+    )
+    d = u.filter(F.col("_kind") == 1)
     self_reply = is_first_public & (F.col("commenter_role") == INTERNAL) & (F.col("previous_internal_comment_count") > 0)
-    reply_at = F.when(self_reply, F.col("created_at")).otherwise(F.timestamp_micros(F.col("_next_reply_m")))
+    reply_at = F.when(self_reply, F.col("created_at")).otherwise(F.col("_next_reply.t"))
     d = d.select(
         *K,
         F.col("created_at").alias("end_user_comment_created_at"),

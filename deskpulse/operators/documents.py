@@ -8,10 +8,11 @@ comments and the work of deleted users are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import TICKET_KEY, is_not_true, is_true
+from deskpulse.functions.windows import with_running_sum
 
 K = list(TICKET_KEY)
 
@@ -103,8 +104,8 @@ def assign_chunks(passages: DataFrame, tickets: DataFrame, max_tokens: int = 500
     never below 0."""
     live = tickets.filter(is_not_true("is_deleted")).select(*K)
     d = passages.join(live, K, "left_semi")
-    w = Window.partitionBy(*K).orderBy("created_at", "comment_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_running", F.sum("comment_tokens").over(w))
+    order = [F.col("created_at"), F.col("comment_id")]
+    d = with_running_sum(d, K, order, F.col("comment_tokens"), "_running", bucket=F.to_date("created_at"))
     return d.withColumn(
         "chunk_index", F.greatest(F.floor((F.col("_running") - 1) / F.lit(max_tokens)), F.lit(0)).cast("bigint")
     ).drop("_running")
