@@ -210,6 +210,9 @@ def business_calendar(
     per_schedule = shifts.groupBy("source_relation", "schedule_id").agg(
         F.min("time_zone").alias("time_zone"), F.array_sort(F.collect_set("shift")).alias("local_shifts")
     )
+    # Broadcast sizes here are bounded by reference dimensions that do not
+    # grow with ticket volume: one row per time zone, one per zone and year
+    # of daylight time, and one per holiday week of a schedule.
     std = zone_standard_offsets(time_zones)
     weeks = per_schedule.join(F.broadcast(std), "time_zone", "inner").withColumn(
         "week_start_us",
@@ -335,6 +338,7 @@ def ticket_schedule_intervals(
     )
     defaults = (
         t.join(early, K, "left_anti")
+        # One row per account.
         .join(F.broadcast(oldest), "source_relation", "inner")
         .select(*K, F.col("default_schedule_id").alias("schedule_id"), F.col("created_at").alias("start"))
     )
