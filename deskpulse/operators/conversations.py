@@ -18,8 +18,9 @@ UNKNOWN = "unknown"
 
 
 def user_roles(users: DataFrame) -> DataFrame:
-    """One row per (source_relation, user_id) with the staged role."""
-    return users.select("source_relation", "user_id", "role").dropDuplicates(["source_relation", "user_id"])
+    """The staged role of each user (``users`` holds one row per
+    (source_relation, user_id), as the staged user context does)."""
+    return users.select("source_relation", "user_id", "role")
 
 
 def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:

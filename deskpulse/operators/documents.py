@@ -46,7 +46,7 @@ def _live_users(users: DataFrame, prefix: str) -> DataFrame:
         F.col("name").alias(f"{prefix}_name"),
         F.col("email").alias(f"{prefix}_email"),
         F.col("is_deleted").alias(f"{prefix}_deleted"),
-    ).dropDuplicates(["source_relation", f"{prefix}_id"])
+    )
 
 
 def ticket_headers(tickets: DataFrame, users: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def updater_attributes(changes: DataFrame, users: DataFrame, organizations: Data
         F.col("organization_id").alias("_org"),
         F.col("is_active").alias("_active"),
         F.lit(True).alias("_found"),
-    ).dropDuplicates(["source_relation", "_uid"])
+    )
     d = changes.join(u, (changes["source_relation"] == u["source_relation"]) & (changes["user_id"] == u["_uid"]), "left").drop(
         u["source_relation"]
     )
@@ -215,7 +215,7 @@ def ticket_backlog(history: DataFrame, tickets: DataFrame, users: DataFrame) ->
     t = tickets.select(*K, "created_channel")
     names = users.select(
         "source_relation", F.col("user_id").alias("_assignee"), F.col("name").alias("assignee_name")
-    ).dropDuplicates(["source_relation", "_assignee"])
+    )
     d = d.withColumn("_assignee", F.expr("try_cast(assignee_id as bigint)"))
     d = d.join(t, K, "left").join(names, ["source_relation", "_assignee"], "left")
     return d.select(*K, "date_day", "status", "created_channel", "assignee_name", "priority")

@@ -127,9 +127,7 @@ def ticket_aging(tickets: DataFrame, users: DataFrame, as_of: dt.datetime) -> Da
     """Minutes since creation and last update of unsolved tickets, and since
     the last login of active requesters and assignees."""
     now = ts(as_of)
-    logins = users.select("source_relation", F.col("user_id").alias("_uid"), "is_active", "last_login_at").dropDuplicates(
-        ["source_relation", "_uid"]
-    )
+    logins = users.select("source_relation", F.col("user_id").alias("_uid"), "is_active", "last_login_at")
     req = logins.select("source_relation", F.col("_uid").alias("requester_id"),
                         F.when(is_true("is_active"), whole_minutes("last_login_at", now)).alias("requester_minutes_since_last_login"))
     asg = logins.select("source_relation", F.col("_uid").alias("assignee_id"),

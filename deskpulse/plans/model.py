@@ -9,6 +9,7 @@ roles, ...) once, and Spark reuses the scans and exchanges underneath.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class HelpdeskModel:
         self.src = SourceTables(spark, source, self.settings)
         self.spark = self.src.spark
         self._stage: str | None = None
+        self._sources_staged = False
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Store an intermediate that several outputs share as a table in
@@ -43,6 +45,52 @@ class HelpdeskModel:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_sources(self) -> None:
+        """Store the de-duplicated ticket and user contexts once, so the many
+        jobs that join them read a stored table instead of repeating the
+        de-duplication. Call it before building outputs."""
+        if not self.settings.stage_intermediates or self._sources_staged:
+            return
+        self._sources_staged = True
+        if self._stage is None:
+            self._stage = f"{stage_root(self.spark, self.settings.output_dir)}/{new_run_id()}"
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            tickets = pool.submit(self._keep, self.src.tickets, "tickets")
+            users = pool.submit(self._keep, self.src.users, "users")
+            self.src.use("tickets", tickets.result())
+            self.src.use("users", users.result())
+
+    def prepare(self, *chains: tuple[str, ...]) -> None:
+        """Materialize independent stage tables at the same time.
+
+        Each chain is a sequence of attribute names built in order in one
+        thread; chains run concurrently, so the cluster works on several
+        stage tables at once instead of one after another. Chains must not
+        share attributes. Without stage tables this does nothing, since
+        nothing would be computed ahead.
+        """
+        if not self.settings.stage_intermediates or not chains:
+            return
+        self.stage_sources()
+        _ = (self.src.comments, self.src.changes)
+
+        def build(chain: tuple[str, ...]) -> None:
+            for name in chain:
+                getattr(self, name)
+
+        with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+            for future in [pool.submit(build, chain) for chain in chains]:
+                future.result()
+
+    # Stage tables most outputs need: change-log intervals and status spells,
+    # comment roles, the business calendar and the schedule spells.
+    CORE_STAGES = (
+        ("field_intervals", "status_intervals"),
+        ("classified_comments",),
+        ("clock",),
+        ("ticket_schedule_intervals",),
+    )
+
     def release(self) -> None:
         """Delete the stage folder this model wrote; frames read from it must
         not be used afterwards."""
@@ -309,6 +357,7 @@ class HelpdeskModel:
 
     @cached_property
     def sla_results(self) -> DataFrame:
+        self.prepare(("field_intervals", "status_intervals"), ("sla_event_rows",), ("clock",), ("ticket_schedule_intervals",))
         results = sla.sla_results(
             self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business, self.settings.as_of
         )
@@ -354,6 +403,7 @@ class HelpdeskModel:
     # Marts ---------------------------------------------------------------
     @cached_property
     def ticket_enriched(self) -> DataFrame:
+        self.stage_sources()
         return marts.ticket_enriched(
             self.src.tickets,
             self.ticket_attributes,
@@ -375,6 +425,7 @@ class HelpdeskModel:
 
     @cached_property
     def ticket_metrics(self) -> DataFrame:
+        self.prepare(*self.CORE_STAGES)
         last_comment = self.classified_comments.groupBy(*K).agg(F.max("last_comment_at").alias("last_comment_at"))
         return marts.ticket_metrics(
             self.ticket_enriched,
@@ -426,4 +477,5 @@ class HelpdeskModel:
 
     @cached_property
     def ticket_documents(self) -> DataFrame:
+        self.stage_sources()
         return documents.ticket_documents(self.ticket_headers, self.chunked_passages)

@@ -37,6 +37,11 @@ class SourceTables:
             self._cache.pop(derived, None)
         return self
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve the derived frame ``name`` (tickets, users, comments or
+        organizations) from ``df``, for example a stored copy of it."""
+        self._cache[name] = df
+
     def _memo(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
