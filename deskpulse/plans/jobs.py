@@ -186,10 +186,11 @@ def role_history(spark, source, settings=None) -> DataFrame:
 
 
 def schedule_history(spark, source, settings=None) -> DataFrame:
-    """Weekly schedule versions: the live shifts of each schedule with the
-    validity they hold in the calendar (past versions come from the audit
-    log, when landed)."""
-    return _model(spark, source, settings).live_schedules
+    """Every version of each live schedule's weekly shifts with its validity:
+    past versions rebuilt from audit-log workweek edits (one per day, valid
+    until the next edit) followed by the live shifts. Without an audit log
+    each schedule has its live shifts only."""
+    return _model(spark, source, settings).schedule_history
 
 
 # Calendars and business time --------------------------------------------------

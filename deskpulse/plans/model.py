@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from deskpulse.functions.ordering import TICKET_KEY as K
 from deskpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_WEEK, micros_of
 from deskpulse.operators import business_time as business
-from deskpulse.operators import calendars, conversations, documents, history, lifecycle, marts, people, sla, staging
+from deskpulse.operators import (
+    calendars, conversations, documents, history, lifecycle, marts, people, schedule_history, sla, staging,
+)
 from deskpulse.operators.business_time import Clock
 from deskpulse.plans.publish import new_run_id
 from deskpulse.plans.tables import SourceTables
@@ -261,6 +263,12 @@ class HelpdeskModel:
     def live_schedules(self) -> DataFrame:
         return calendars.live_schedules(self.src.raw("schedule"), self.settings.as_of)
 
+    @cached_property
+    def schedule_history(self) -> DataFrame:
+        shifts = schedule_history.schedule_change_shifts(self.src.raw("audit_log"))
+        versions = schedule_history.schedule_versions(shifts)
+        return schedule_history.consolidate_schedules(versions, self.src.raw("schedule"), self.settings.as_of)
+
     @cached_property
     def holiday_weeks(self) -> DataFrame:
         return calendars.holiday_weeks(self.src.raw("schedule_holiday"))
