@@ -332,7 +332,7 @@ def build_daily_field_history(spark, source, settings=None, path: str | None = N
     """Build the dense daily history and write it partitioned by date_day."""
     m = _model(spark, source, settings)
     path = path or f"{output_root(spark, m.settings)}/daily_field_history/run_id={new_run_id()}"
-    write_partitioned_by_day(m.daily_field_history.select(*history.HISTORY_COLUMNS), path)
+    write_partitioned_by_day(m.daily_field_history.select(*history.HISTORY_COLUMNS), path, m.settings.history_rows_per_file)
     return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
 
 
@@ -438,7 +438,7 @@ def run_all_outputs(spark, source, settings=None, outputs: tuple[str, ...] = OUT
             df = getattr(m, name)
             if name == "daily_field_history":
                 path = f"{root}/{name}/run_id={run_id}"
-                write_partitioned_by_day(df.select(*history.HISTORY_COLUMNS), path)
+                write_partitioned_by_day(df.select(*history.HISTORY_COLUMNS), path, m.settings.history_rows_per_file)
             else:
                 path = publish_table(df, root, name, run_id)
             written.append((name, path, spark.read.parquet(path).count()))

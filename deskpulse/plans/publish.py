@@ -39,15 +39,21 @@ def publish_table(df: DataFrame, root: str, name: str, run_id: str, partition_by
     return path
 
 
-def write_partitioned_by_day(df: DataFrame, path: str, files_per_day: int = 1, mode: str = "errorifexists") -> None:
-    """Write a table partitioned by ``date_day``. Rows are spread over
-    ``files_per_day`` files per day by a hash of the ticket key, so one busy
-    day does not land in a single task."""
-    salt = F.pmod(F.xxhash64("source_relation", "ticket_id"), F.lit(max(files_per_day, 1)))
+def write_partitioned_by_day(
+    df: DataFrame, path: str, rows_per_file: int = 2_000_000, mode: str = "errorifexists"
+) -> None:
+    """Write a table partitioned by ``date_day``.
+
+    A rebalance on the day lets adaptive execution split a busy day over
+    several tasks and merge quiet days, and no file holds more than
+    ``rows_per_file`` rows. Overwrites replace only the days present in
+    ``df``.
+    """
     (
-        df.repartition("date_day", salt)
+        df.hint("rebalance", "date_day")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max(int(rows_per_file), 1))
         .partitionBy("date_day")
         .parquet(path)
     )

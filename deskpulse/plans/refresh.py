@@ -55,7 +55,6 @@ def refresh_daily_field_history(
     changes: DataFrame,
     tickets: DataFrame,
     settings: Settings,
-    files_per_day: int = 1,
 ) -> DataFrame:
     """Refresh the stored table at ``table_path`` in place and return it."""
     log = progress_path(table_path)
@@ -74,6 +73,6 @@ def refresh_daily_field_history(
         )
     spine_first = history.spine_first_day(tickets, settings.as_of, settings.lookback_years)
     rows = recompute_from(changes, tickets, settings, start, spine_first)
-    write_partitioned_by_day(rows, table_path, files_per_day, mode="overwrite")
+    write_partitioned_by_day(rows, table_path, settings.history_rows_per_file, mode="overwrite")
     append_progress(spark, log, {"attempt": attempt, "state": "done", "from_day": start.isoformat(), "at": dt.datetime.now(dt.timezone.utc).isoformat()})
     return spark.read.parquet(table_path).select(*history.HISTORY_COLUMNS)

@@ -72,6 +72,8 @@ class Settings:
     # computed once, later plans start from a scan instead of the whole
     # lineage, and a lost executor's work is recomputed from the table.
     stage_intermediates: bool = True
+    # Most rows per file of the daily history.
+    history_rows_per_file: int = 2_000_000
     # Freshness thresholds, in hours.
     freshness_warn_hours: float = 72.0
     freshness_error_hours: float = 168.0

@@ -31,7 +31,6 @@ def process_batch(
     table_path: str,
     seen_path: str,
     settings: Settings,
-    files_per_day: int = 1,
 ) -> None:
     """Record one batch of changes and bring the stored history up to date."""
     (
@@ -46,9 +45,9 @@ def process_batch(
     model.src.override("ticket_field_history", seen)
     if not path_exists(spark, table_path):
         rows = model.daily_field_history.select(*history.HISTORY_COLUMNS)
-        write_partitioned_by_day(rows, table_path, files_per_day)
+        write_partitioned_by_day(rows, table_path, settings.history_rows_per_file)
     else:
-        refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings, files_per_day)
+        refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings)
 
 
 def run_field_history_stream(

@@ -46,3 +46,21 @@ def test_refresh_equals_full_build_from_the_latest_stored_day(spark, data_dir, s
 
     again = _rows(refresh_daily_field_history(spark, path, new.src.changes, new.src.tickets, new.settings))
     assert again == refreshed
+
+
+def test_busy_days_are_spread_over_several_files(spark, data_dir, scratch):
+    import glob
+
+    from deskpulse.plans import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="history-", dir=scratch)
+    one = jobs.build_daily_field_history(spark, source, path=os.path.join(root, "one"))
+    spread = jobs.build_daily_field_history(
+        spark, source, Settings(history_rows_per_file=50), path=os.path.join(root, "spread")
+    )
+    assert _rows(one) == _rows(spread)
+    per_day = {}
+    for f in glob.glob(os.path.join(root, "spread", "date_day=*", "*.parquet")):
+        per_day.setdefault(os.path.basename(os.path.dirname(f)), []).append(f)
+    assert max(len(v) for v in per_day.values()) > 1
