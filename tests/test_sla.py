@@ -65,3 +65,32 @@ def test_reply_sla_met_by_the_first_agent_reply(spark, paused_ticket):
     assert reply["sla_breach_at"] == dt.datetime(2024, 1, 8, 9, 30)
     assert reply["is_sla_breach"] is False
     assert reply["sla_elapsed_time"] == pytest.approx(20.0)
+
+
+def test_business_hours_pausable_sla_runs_only_in_working_time(spark, scratch):
+    # Office hours Monday to Friday 09:00-17:00 UTC; the SLA applies on a
+    # Friday at 16:30 with 60 working minutes: 30 on Friday, 30 on Monday.
+    changes = [
+        ("status", "new", "2024-01-05 16:30"),
+        ("agent_work_time", '{"minutes": 60, "in_business_hours": true}', "2024-01-05 16:30"),
+        ("status", "open", "2024-01-06 10:00"),
+        ("status", "solved", "2024-01-08 12:00"),
+    ]
+    folder = write_tables(spark, scratch, {
+        "ticket": [{"id": 6, "source_relation": ACCOUNT, "created_at": t("2024-01-05 16:30"), "status": "solved",
+                    "priority": "normal"}],
+        "ticket_field_history": [
+            {"ticket_id": 6, "source_relation": ACCOUNT, "field_name": f, "value": v, "updated": t(at)}
+            for f, v, at in changes
+        ],
+        "schedule": weekday_shifts(1, 540, 1020),
+        "time_zone": UTC_ZONE,
+    })
+    work = {r["metric"]: r for r in jobs.build_sla_results(spark, folder).collect()}["agent_work_time"]
+    assert work["sla_breach_at"] == dt.datetime(2024, 1, 8, 9, 30)
+    assert work["is_sla_breach"] is True
+    # Working minutes while the clock ran: Friday 16:30-17:00 and Monday 09:00-12:00.
+    assert work["sla_elapsed_time"] == pytest.approx(210.0)
+    spells = jobs.pausable_sla_business(spark, folder).collect()
+    # Both running spells are kept, including the one that starts on a Saturday.
+    assert any(r["start_time"] == dt.datetime(2024, 1, 6, 10, 0) for r in spells)
