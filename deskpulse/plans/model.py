@@ -87,7 +87,8 @@ class HelpdeskModel:
     # Stage tables most outputs need: change-log intervals and status spells,
     # comment roles, the business calendar and the schedule spells.
     CORE_STAGES = (
-        ("field_intervals", "status_intervals"),
+        ("field_intervals",),
+        ("status_intervals",),
         ("classified_comments",),
         ("clock",),
         ("ticket_schedule_intervals",),
@@ -107,7 +108,11 @@ class HelpdeskModel:
 
     @cached_property
     def status_intervals(self) -> DataFrame:
-        return self._keep(lifecycle.status_intervals(self.field_intervals, self.settings.as_of), "status_intervals")
+        # Status spells need only the status rows of the change log; the
+        # filter reaches the scan, so the other fields are never sorted.
+        status_changes = self.src.changes.filter(F.col("field_name") == "status")
+        spells = lifecycle.status_intervals(lifecycle.field_intervals(status_changes), self.settings.as_of)
+        return self._keep(spells, "status_intervals")
 
     @cached_property
     def status_time_calendar(self) -> DataFrame:
@@ -365,7 +370,7 @@ class HelpdeskModel:
 
     @cached_property
     def sla_results(self) -> DataFrame:
-        self.prepare(("field_intervals", "status_intervals"), ("sla_event_rows",), ("clock",), ("ticket_schedule_intervals",))
+        self.prepare(("status_intervals",), ("sla_event_rows",), ("clock",), ("ticket_schedule_intervals",))
         results = sla.sla_results(
             self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business, self.settings.as_of
         )
