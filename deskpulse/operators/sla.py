@@ -18,7 +18,7 @@ from deskpulse import settings as S
 from deskpulse.functions.keys import surrogate_key_ts
 from deskpulse.functions.ordering import TICKET_KEY, change_order_struct
 from deskpulse.functions.time import MICROS_PER_MINUTE, fractional_minutes, micros_of, ts, whole_minutes
-from deskpulse.functions.windows import with_last_non_null
+from deskpulse.functions.windows import with_key_max, with_last_non_null, with_running_sum
 from deskpulse.operators.business_time import Clock, business_deadline, interval_business_minutes
 
 K = list(TICKET_KEY)
@@ -302,6 +302,18 @@ RUNNING_COLUMNS = [
 ]
 
 
+def _running(d: DataFrame, amount: str, out: str = "running_total_minutes") -> DataFrame:
+    """Add the running total of ``amount`` over an SLA event's spells in
+    time order (``out``) and the spell's position (``_spell_number``), in
+    day buckets so that one event with very many spells is spread over many
+    tasks. Spells of one event do not overlap, so the previous spell's
+    total is this total minus this spell."""
+    order = [F.col("start_time")]
+    day = F.to_date("start_time")
+    d = with_running_sum(d, EVENT_KEY, order, F.col(amount), out, bucket=day)
+    return with_running_sum(d, EVENT_KEY, order, F.lit(1).cast("bigint"), "_spell_number", bucket=day)
+
+
 def pausable_sla_calendar(running: DataFrame) -> DataFrame:
     """Calendar-hours pausable SLAs, per spell: running whole minutes, the
     budget left at the spell's start, whether the total first strictly
@@ -309,13 +321,12 @@ def pausable_sla_calendar(running: DataFrame) -> DataFrame:
     (spell start + budget left)."""
     d = running.filter(~(F.col("in_business_hours") == F.lit(True)) & (F.col("end_time") > F.col("start_time")))
     d = d.withColumn("spell_minutes", whole_minutes("start_time", "end_time"))
-    w = Window.partitionBy(*EVENT_KEY).orderBy("start_time")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("running_total_minutes", F.sum("spell_minutes").over(upto))
+    d = _running(d, "spell_minutes")
     d = d.withColumn("remaining_target_minutes", F.col("target") - (F.col("running_total_minutes") - F.col("spell_minutes")))
     exceeded = F.col("running_total_minutes") > F.col("target")
-    prev_exceeded = F.coalesce(F.lag(exceeded).over(w), F.lit(False))
-    d = d.withColumn("is_breached_during_schedule", exceeded & ~prev_exceeded)
+    before = F.col("running_total_minutes") - F.col("spell_minutes")
+    prev_exceeded = (F.col("_spell_number") > 1) & F.coalesce(before > F.col("target"), F.lit(False))
+    d = d.withColumn("is_breached_during_schedule", exceeded & ~prev_exceeded).drop("_spell_number")
     d = d.withColumn(
         "sla_breach_at",
         F.timestamp_micros(F.unix_micros("start_time") + F.col("remaining_target_minutes") * F.lit(MICROS_PER_MINUTE)),
@@ -333,17 +344,20 @@ def pausable_sla_business(running: DataFrame, spells: DataFrame, clock: Clock, a
     spell_key = [*EVENT_KEY, "start_time"]
     d = running.filter((F.col("in_business_hours") == F.lit(True)) & (F.col("end_time") > F.col("start_time")))
     d = interval_business_minutes(d, spell_key, "start_time", "end_time", spells, clock, out="spell_business_minutes")
-    w = Window.partitionBy(*EVENT_KEY).orderBy("start_time")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("running_total_minutes", F.sum("spell_business_minutes").over(upto))
-    d = d.withColumn(
-        "remaining_target_minutes", F.col("target") - (F.col("running_total_minutes") - F.col("spell_business_minutes"))
-    )
-    reached = F.col("running_total_minutes") >= F.col("target")
-    prev_reached = F.coalesce(F.lag(reached).over(w), F.lit(False))
-    d = d.withColumn("is_breached_during_schedule", reached & ~prev_reached)
-    d = d.withColumn(
-        "_ever", F.max(F.col("is_breached_during_schedule").cast("int")).over(Window.partitionBy(*EVENT_KEY))
+    # Running totals in whole microseconds, so that reaching the target
+    # exactly is decided without rounding error.
+    per_minute = F.lit(MICROS_PER_MINUTE)
+    d = d.withColumn("_spell_us", F.round(F.col("spell_business_minutes") * per_minute).cast("bigint"))
+    d = _running(d, "_spell_us", "_running_us")
+    target_us = F.col("target") * per_minute
+    before_us = F.col("_running_us") - F.col("_spell_us")
+    d = d.withColumn("running_total_minutes", F.col("_running_us") / per_minute.cast("double"))
+    d = d.withColumn("remaining_target_minutes", (target_us - before_us) / per_minute.cast("double"))
+    reached = F.col("_running_us") >= target_us
+    prev_reached = (F.col("_spell_number") > 1) & F.coalesce(before_us >= target_us, F.lit(False))
+    d = d.withColumn("is_breached_during_schedule", reached & ~prev_reached).drop("_spell_number", "_spell_us", "_running_us")
+    d = with_key_max(
+        d, EVENT_KEY, F.col("is_breached_during_schedule").cast("int"), "_ever", bucket=F.to_date("start_time")
     )
     needs_deadline = F.col("is_breached_during_schedule") | ((F.col("_ever") == 0) & F.col("is_current_spell"))
     horizon_us = micros_of(as_of + dt.timedelta(weeks=horizon_weeks))
