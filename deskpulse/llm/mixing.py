@@ -85,9 +85,9 @@ def mix_sources(
     null texts have none). ``total_tokens`` defaults to the tokens of the input.
     ``epochs`` says how often a document is used: as often as its leaf is
     repeated in full, and once more if it lies in the leaf's last prefix, which
-    ends with the first document that reaches the budget. Rows with equal keys
-    keep one order by text hash. Documents without tokens are used in every
-    full epoch, and at least once if their leaf has a budget.
+    ends where the tokens come closest to the budget. Rows with equal keys
+    keep one order by a hash of all columns. Nulls in level columns are names
+    of their own.
     """
     count = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
     names = [f"level_{i}" for i in range(1, len(levels) + 1)]
@@ -104,14 +104,14 @@ def mix_sources(
     plan = _null_safe_join(plan, budgets, names)
     full = F.when(F.col("leaf_tokens") > 0, F.floor(F.col("budget") / F.col("leaf_tokens") + 1e-9)).otherwise(0)
     plan = plan.withColumn("full", full).withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("full") * F.col("leaf_tokens")))
-    plan = plan.select(*names, "slice", "before", "tokens", "full", "rest", (F.col("budget") > 0).alias("used"))
+    plan = plan.select(*names, "slice", "before", "tokens", "full", "rest")
     rows = _null_safe_join(rows, plan, [*names, "slice"])
     # Only the slice where a leaf's prefix ends has to be put in order.
     whole = F.col("before") + F.col("tokens") <= F.col("rest")
     cut = ~whole & (F.col("before") < F.col("rest"))
     settled = rows.where(~cut).withColumn("more", (whole & (F.col("rest") > 0)).cast("int"))
     so_far = F.sum("n_tokens").over(Window.partitionBy(*names, "slice").orderBy("draw", "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
-    ending = rows.where(cut).withColumn("more", (F.col("before") + so_far < F.col("rest")).cast("int"))
+    ending = rows.where(cut).withColumn("more", (F.col("before") + so_far + F.col("n_tokens") / 2 <= F.col("rest")).cast("int"))
     used = settled.unionByName(ending).withColumn("epochs", (F.col("full") + F.col("more")).cast("int")).where("epochs > 0")
     own = [F.col(f"row.`{c}`") for c in documents.columns]
     return used.select(*own, *[F.col(n).alias(c) for n, c in zip(names, levels) if c not in documents.columns], "n_tokens", "epochs")
