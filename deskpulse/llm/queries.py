@@ -10,7 +10,9 @@ from deskpulse.llm.chat_format import format_turns, read_back
 from deskpulse.llm.decontamination import find_benchmark_passages
 from deskpulse.llm.language_id import held_out, identify_language, train_language_model
 from deskpulse.llm.mixing import mix_sources
+from deskpulse.llm.ngram_join import near_duplicate_components
 from deskpulse.llm.shared import new_folder
+from deskpulse.llm.suffix_dedup import remove_repeated_passages
 from deskpulse.llm.toxicity import score_toxicity, train_toxicity_model
 from deskpulse.llm.vector_search import quantize, top_k_inner_products
 from deskpulse.llm.warc import assemble_captures, read_records, write_archives
@@ -20,6 +22,19 @@ def table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are nine tenths
+    alike, directly or through others."""
+    return near_duplicate_components(table(spark, source, "documents"), n=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document once every string of 100 bytes that also
+    starts earlier is gone."""
+    found = remove_repeated_passages(table(spark, source, "documents"), min_bytes=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The five vectors nearest to each query (ids divisible by 50) by the
     inner product of the integer vectors ``floor(256 * x)``."""
