@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.chat_format import format_turns, read_back
 from deskpulse.llm.decontamination import find_benchmark_passages
+from deskpulse.llm.html_extraction import extract_main_text, train_extraction_model
 from deskpulse.llm.language_id import held_out, identify_language, train_language_model
 from deskpulse.llm.mixing import mix_sources
 from deskpulse.llm.ngram_join import near_duplicate_components
@@ -111,3 +112,8 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format conversations for instruction tuning and read the result back."""
     return read_back(format_turns(conversations))
+
+
+def main_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Main text of every page, by a model trained on labelled pages."""
+    return extract_main_text(pages, train_extraction_model(labelled))
