@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     which nothing but white space is left go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
     cut = remove_repeated_passages(docs, whole_characters=True, keep=others)
-    text = F.decode("kept", F.lit("UTF-8"))
+    text = F.decode("kept", "UTF-8")
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).where("text rlike '\\\\S'").select(*docs.columns)
 
 
