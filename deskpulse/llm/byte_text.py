@@ -72,6 +72,18 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((prefix[end] - prefix[start]) * _power("down", len(prefix))[start] + (end - start).astype(np.uint64))
 
 
+def rolling_hash(prefix: np.ndarray, width: int) -> np.ndarray:
+    """``span_hash`` of every ``width`` consecutive bytes, by their start."""
+    count = max(0, len(prefix) - width)
+    return mix((prefix[width:] - prefix[:count]) * _power("down", len(prefix))[:count] + np.uint64(width))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into slices of about ``limit`` bytes."""
     if isinstance(column, pa.ChunkedArray):

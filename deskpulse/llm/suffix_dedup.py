@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from deskpulse.llm.byte_text import TextSlice, mix, slices, sliding_minimum, span_hash
+from deskpulse.llm.byte_text import TextSlice, mix, rolling_hash, slices, sliding_minimum, span_hash
 from deskpulse.llm.shared import stored
 
 ANCHOR_BYTES = 32
@@ -58,8 +59,7 @@ def segments(texts: TextSlice, min_bytes: int) -> tuple[np.ndarray, ...]:
     if starts <= 0:
         return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64))
     prefix = texts.prefix_hash()
-    at = np.arange(len(texts.data) - ANCHOR_BYTES + 1)
-    hashes = span_hash(prefix, at, at + ANCHOR_BYTES)
+    hashes = rolling_hash(prefix, ANCHOR_BYTES)
     anchor = _anchor_positions(hashes, min_bytes - ANCHOR_BYTES + 1)
     inside = np.zeros(starts + 1, int)
     length = np.diff(texts.offsets)
@@ -77,7 +77,7 @@ def segments(texts: TextSlice, min_bytes: int) -> tuple[np.ndarray, ...]:
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.ones(len(keys), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
     rank = np.empty(len(keys), np.int64)
@@ -113,24 +113,20 @@ def common_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     by_symbol = np.argsort(front, kind="stable")  # row of each suffix without its first symbol
     border = np.zeros(n, bool)
     border[block[:-1][counts > 0]] = True
-    symbols = np.flatnonzero(counts)
+    place = np.empty(n, np.int64)
+    place[by_symbol] = np.arange(n)  # row of each suffix with the symbol before it put in front
     fresh = np.flatnonzero(border)
     for _ in range(1, length):
         if not len(fresh):
             break
-        if len(fresh) * len(symbols) > n:
-            part = np.cumsum(border)[by_symbol]
-            reached = np.flatnonzero((np.append(True, part[1:] != part[:-1])) & ~border)
-        else:
-            reached = []
-            for c in symbols:
-                rows = by_symbol[block[c] : block[c + 1]]
-                before = np.searchsorted(rows, fresh)
-                reached.append(block[c] + before[(before > 0) & (before < len(rows))])
-            reached = np.unique(np.concatenate(reached))
-            reached = reached[~border[reached]]
-        border[reached] = True
-        fresh = reached
+        # Suffixes part anew where one comes from behind a fresh border and the
+        # one before it, with the same first symbol, from the other side.
+        borders = np.append(np.flatnonzero(border), n)
+        size = borders[np.searchsorted(borders, fresh, "right")] - fresh
+        behind = np.repeat(fresh, size)
+        rows = place[behind + np.arange(len(behind)) - np.repeat(np.cumsum(size) - size, size)]
+        fresh = np.sort(rows[~border[rows] & (by_symbol[rows - 1] < behind)])
+        border[fresh] = True
     return order, border
 
 
@@ -235,20 +231,25 @@ def _find_repeats(rows: DataFrame, min_bytes: int) -> DataFrame:
     return repeats.unionByName(strings.join(earliest, "string").where(F.struct("id", "start") > F.col("first")).select("id", "start", F.lit(1).cast("long").alias("strings")))
 
 
-def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = 100) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str = "doc_id", min_bytes: int = 100, whole_characters: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` bytes that also
     starts earlier: in a document with a smaller id, or earlier in the same one.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept`` for every row;
+    Returns the columns ``keep`` and ``doc_id, n_bytes, n_removed, n_spans,
+    kept`` for every row;
     ``kept`` has the remaining bytes, end to end, and ``n_spans`` counts the
     maximal removed runs. Strings never cross documents and are judged on the
-    input, so copies of a removed passage go as well. Null texts are empty.
+    input, so copies of a removed passage go as well. With
+    ``whole_characters`` a character stays unless all of its bytes go, and
+    ``kept`` is valid UTF-8. Null texts are empty.
     Rows with a null id are kept whole and remove nothing. Rows with equal ids
     count as one document. Other columns are ignored.
     """
     if min_bytes <= ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be over {ANCHOR_BYTES}")
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows_columns = [F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")]
+    rows = documents.select(*rows_columns)
+    others = F.struct(F.lit(0).alias("_"), *keep).alias("others")
     repeats = _find_repeats(rows.where("id is not null"), min_bytes)
     spans = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
 
@@ -266,8 +267,13 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str
                 np.add.at(change, np.minimum(start, len(data)), 1)
                 np.add.at(change, np.minimum(start + strings + min_bytes - 1, len(data)), -1)
                 gone = np.cumsum(change)[:-1] > 0
+                if whole_characters and len(data):
+                    first = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(data))))
                 rows.append((len(data), int(gone.sum()), int((np.diff(np.append(0, gone.astype(np.int8))) == 1).sum()), data[~gone].tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds))], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), *(pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds))], names=["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = documents.select(*rows_columns, others).join(spans, "id", "left").select("id", "text", "spans", "others")
+    result = T.StructType([T.StructField("doc_id", T.LongType()), joined.schema["others"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
+    return joined.mapInArrow(remove, result).select("doc_id", *[F.col(f"others.`{c}`") for c in keep], "n_bytes", "n_removed", "n_spans", "kept")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.llm.byte_text import TextSlice, slices
+from deskpulse.llm.byte_text import TextSlice, distinct, slices
 from deskpulse.llm.char_grams import CharGrams
 from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 
@@ -40,7 +40,7 @@ def _present(texts: TextSlice, lengths: tuple[int, ...], bits: int, feature: np.
             whole = whole & (bucket >= 0)
         at = np.flatnonzero(whole)
         keys.append(((np.searchsorted(grams.first, at, "right") - 1) << bits) + bucket[at])
-    keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, int)
+    keys = distinct(np.concatenate(keys))
     return keys >> bits, keys & ((1 << bits) - 1)
 
 
