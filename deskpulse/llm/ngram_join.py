@@ -28,9 +28,10 @@ from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 
 # Words are what white space (space, tab to carriage return) separates.
 WORD_BYTES = byte_class([(0x20, 0x20), (0x09, 0x0D)])
-_BITS = 20
-_RANGES = 64
+_BITS = 22
+_RANGES = 256
 _CELL_ROWS = 4096
+_PAIRS = 500_000
 _PROFILE = "id long, n_shingles long, set_a long, set_b long, prefix array<long>, ranges binary"
 
 
@@ -58,11 +59,15 @@ def _frequencies(documents: DataFrame, n: int) -> np.ndarray:
     """How often the shingles of each of ``2 ** _BITS`` hash buckets occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _BITS, np.int64)
+        total, held = np.zeros(1 << _BITS, np.int64), []
         for batch in batches:
             for texts in slices(batch.column(0)):
-                grams = gram_hashes(Words(texts, WORD_BYTES).hashes, n)
-                total += np.bincount((grams >> np.uint64(64 - _BITS)).astype(np.int64), minlength=1 << _BITS)
+                held.append((gram_hashes(Words(texts, WORD_BYTES).hashes, n) >> np.uint64(64 - _BITS)).astype(np.int32))
+                if sum(map(len, held)) > 1 << _BITS:
+                    total += np.bincount(np.concatenate(held), minlength=1 << _BITS)
+                    held = []
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=1 << _BITS)
         yield from vector_batches({"all": total})
 
     found = sum_vectors(documents.select("text").mapInArrow(count, VECTOR_SCHEMA))
@@ -87,7 +92,7 @@ def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
                         prefix = found[near[np.argsort(rarity[near], kind="stable")[:keep]]]
                     else:
                         prefix = found[np.argsort(rarity, kind="stable")[:keep]]
-                    ranges = np.bincount((mix(found) >> np.uint64(58)).astype(np.int64), minlength=_RANGES).astype(np.int32)
+                    ranges = np.minimum(np.bincount((mix(found) >> np.uint64(56)).astype(np.int64), minlength=_RANGES), 255).astype(np.uint8)
                     identity = [int(x) for x in np.array([found.sum(dtype=np.uint64), mix(found ^ np.uint64(n)).sum(dtype=np.uint64)]).view(np.int64)]
                     rows.append((size, *identity, prefix.view(np.int64), ranges.tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
@@ -121,29 +126,57 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
     return sided.mapInArrow(compare, "a long, b long")
 
 
+def _alike(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose range counts allow enough common shingles."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, _RANGES).astype(np.int16) for i in (3, 5))
+            sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
+            fits = (100 + percent) * (sizes - np.abs(one - two).sum(axis=1)) >= 2 * percent * sizes
+            yield batch.select([0, 1]).filter(pa.array(fits))
+
+    known = profiles.select("id", "n_shingles", "ranges").dropDuplicates(["id"])
+    sided = pairs.join(known.toDF("a", "size_a", "ranges_a"), "a").join(known.toDF("b", "size_b", "ranges_b"), "b")
+    return sided.select("a", "b", "size_a", "ranges_a", "size_b", "ranges_b").mapInArrow(compare, "a long, b long")
+
+
 def _apart(cells: DataFrame, percent: int) -> DataFrame:
     """Pairs of still separate documents that pass all filters, from rows
     sorted by cell."""
-    names = ["a", "b"]
-
-    def pairs_of(cell: dict[str, np.ndarray]) -> pa.RecordBatch:
-        left = np.flatnonzero(cell["asks"])
-        right = np.flatnonzero(~cell["asks"])
-        found = []
-        for i in left:
-            size, position = cell["size"][i], cell["position"][i]
-            others = right[cell["component"][right] != cell["component"][i]]
-            least, most = np.minimum(cell["size"][others], size), np.maximum(cell["size"][others], size)
-            others = others[100 * least >= percent * most]
-            needed = _needed(cell["size"][others], size, percent)
-            reach = np.minimum(cell["position"][others], position) + np.minimum(cell["size"][others] - cell["position"][others], size - position)
-            fits = (100 + percent) * reach >= needed
-            others, needed = others[fits], needed[fits]
-            distance = np.abs(cell["ranges"][others] - cell["ranges"][i]).sum(axis=1)
-            others = others[(100 + percent) * (cell["size"][others] + size - distance) >= 2 * needed]
-            found.append(np.stack([np.minimum(cell["id"][others], cell["id"][i]), np.maximum(cell["id"][others], cell["id"][i])], axis=1))
-        both = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], names=names)
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        """Compare what the rows of whole cells ask with what the others tell."""
+        column = {c: rows[c].to_numpy() for c in ("gram", "row", "column", "id", "size", "position", "component", "asks")}
+        ranges = np.frombuffer(b"".join(rows["ranges"].to_pylist()), np.uint8).reshape(-1, _RANGES).astype(np.int16)
+        keys = np.stack([column[c] for c in ("gram", "row", "column")])
+        cell = np.cumsum(np.append(False, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        asks, tells = np.flatnonzero(column["asks"]), np.flatnonzero(~column["asks"])
+        first, last = np.searchsorted(cell[tells], cell[asks], "left"), np.searchsorted(cell[tells], cell[asks], "right")
+        until = np.cumsum(last - first)
+        found, start = [np.zeros((0, 2), np.int64)], 0
+        while start < len(asks):
+            end = max(start + 1, int(np.searchsorted(until, (until[start - 1] if start else 0) + _PAIRS, "right")))
+            count = (last - first)[start:end]
+            one = np.repeat(asks[start:end], count)
+            two = tells[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first[start:end], count)]
+            start = end
+            sizes, places = column["size"], column["position"]
+            fits = (column["component"][one] != column["component"][two]) & (100 * np.minimum(sizes[one], sizes[two]) >= percent * np.maximum(sizes[one], sizes[two]))
+            one, two = one[fits], two[fits]
+            reach = np.minimum(places[one], places[two]) + np.minimum(sizes[one] - places[one], sizes[two] - places[two])
+            fits = (100 + percent) * reach >= _needed(sizes[one], sizes[two], percent)
+            one, two = one[fits], two[fits]
+            ids = np.stack([np.minimum(column["id"][one], column["id"][two]), np.maximum(column["id"][one], column["id"][two])])
+            order = np.lexsort(ids)
+            order = order[np.append(True, (np.diff(ids[:, order], axis=1) != 0).any(axis=0))[: len(order)]]
+            for part in np.array_split(order, len(order) // 50_000 + 1):
+                i, j = one[part], two[part]
+                distance = np.abs(ranges[i] - ranges[j]).sum(axis=1)
+                fits = (100 + percent) * (sizes[i] + sizes[j] - distance) >= 2 * _needed(sizes[i], sizes[j], percent)
+                found.append(ids[:, part[fits]].T)
+        both = np.concatenate(found)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -151,18 +184,11 @@ def _apart(cells: DataFrame, percent: int) -> DataFrame:
             held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             keys = np.stack([held[c].to_numpy() for c in ("gram", "row", "column")])
             cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            if len(cuts):
-                yield from split(held.slice(0, cuts[-1]), cuts[:-1])
+            if len(cuts):  # the last cell may go on in the next batch
+                yield compare(held.slice(0, cuts[-1]))
                 held = held.slice(cuts[-1])
         if held is not None and len(held):
-            yield from split(held, np.zeros(0, int))
-
-    def split(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        columns = {c: table[c].to_numpy() for c in ("id", "size", "position", "component", "asks")}
-        columns["ranges"] = np.frombuffer(b"".join(table["ranges"].to_pylist()), np.int32).reshape(-1, _RANGES)
-        edges = [0, *cuts.tolist(), len(table)]
-        for start, end in zip(edges, edges[1:]):
-            yield pairs_of({k: v[start:end] for k, v in columns.items()})
+            yield compare(held)
 
     return cells.mapInArrow(run, "a long, b long").distinct()
 
@@ -189,12 +215,14 @@ def near_duplicate_components(documents: DataFrame, text: str = "text", key: str
     shared = met.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("position", "id", "size")).alias("centre")).where("n > 1")
     met = stored(met.join(shared, "gram"), "postings")
     # First every document is compared with the most central one it meets:
-    # the one with the fewest n-grams that are rarer than the shared one.
+    # the one with the fewest n-grams that are rarer than the shared one, in
+    # most of the postings.
     low, high = F.least("size", "centre.size"), F.greatest("size", "centre.size")
     reach = F.least("position", "centre.position") + F.least(F.col("size") - F.col("position"), F.col("centre.size") - F.col("centre.position"))
     near = met.where(F.col("id") != F.col("centre.id")).where(100 * low >= percent * high).where((100 + percent) * reach >= _needed(F.col("size"), F.col("centre.size"), percent))
-    best = near.groupBy("id").agg(F.min(F.struct("centre.position", "position", "centre.id")).alias("best"))
-    stars = stored(_verified(stored(best.select(F.col("id").alias("a"), F.col("best.id").alias("b")), "pairs"), rows, n, percent), "stars")
+    often = near.groupBy("id", F.col("centre.id").alias("centre_id")).agg(F.count("*").alias("often"))
+    best = often.groupBy("id").agg(F.max(F.struct("often", "centre_id")).alias("best")).select(F.col("id").alias("a"), F.col("best.centre_id").alias("b"))
+    stars = stored(_verified(stored(_alike(best, usable, percent), "pairs"), rows, n, percent), "stars")
     groups = stored(connected_components(stars), "groups")
     # Then, where documents of several groups meet, all that are not in the
     # largest group there are compared with all others.

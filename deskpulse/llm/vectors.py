@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VECTOR_SCHEMA = "name string, part int, counts binary"
-_PART = 1 << 15
+_PART = 1 << 17
 
 
 def vector_batches(named: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """A task's vectors in ``VECTOR_SCHEMA``, cut into parts of equal length."""
     for name, counts in named.items():
-        parts = [counts[i : i + _PART].astype(np.int64).tobytes() for i in range(0, len(counts), _PART)]
+        parts = [zlib.compress(counts[i : i + _PART].astype(np.int64).tobytes(), 1) for i in range(0, len(counts), _PART)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([name] * len(parts), pa.string()), pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
             names=["name", "part", "counts"],
@@ -25,10 +26,8 @@ def vector_batches(named: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_group(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(len(rows["counts"].iloc[0]) // 8, np.int64)
-    for counts in rows["counts"]:
-        total += np.frombuffer(counts, np.int64)
-    return pd.DataFrame({"name": rows["name"].iloc[:1], "part": rows["part"].iloc[:1], "counts": [total.tobytes()]})
+    total = sum(np.frombuffer(zlib.decompress(counts), np.int64) for counts in rows["counts"])
+    return pd.DataFrame({"name": rows["name"].iloc[:1], "part": rows["part"].iloc[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
 
 
 def sum_vectors(vectors: DataFrame) -> dict[str, np.ndarray]:
@@ -43,5 +42,5 @@ def sum_vectors(vectors: DataFrame) -> dict[str, np.ndarray]:
     parts = partial.groupBy("name", "part").applyInPandas(_sum_group, VECTOR_SCHEMA).collect()
     out: dict[str, list] = {}
     for row in sorted(parts, key=lambda r: (r["name"], r["part"])):
-        out.setdefault(row["name"], []).append(np.frombuffer(row["counts"], np.int64))
+        out.setdefault(row["name"], []).append(np.frombuffer(zlib.decompress(row["counts"]), np.int64))
     return {name: np.concatenate(pieces) for name, pieces in out.items()}
