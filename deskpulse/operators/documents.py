@@ -11,23 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.ordering import TICKET_KEY, is_not_true, is_true
+from deskpulse.functions.ordering import TICKET_KEY, is_not_true
 from deskpulse.functions.windows import with_running_sum
 
 K = list(TICKET_KEY)
 
-# Markdown layout of a ticket document, and the separators between its
-# parts; the token estimate is characters / 4.
-HEADER_TITLE = "# Ticket : "
-HEADER_CREATED_BY = "Created By : "
-HEADER_CREATED_ON = "Created On : "
-HEADER_STATUS = "Status : "
-HEADER_PRIORITY = "Priority : "
-COMMENT_FROM = "### message from "
-COMMENT_SENT = "##### sent @ "
-PASSAGE_SEPARATOR = "\n\n---\n\n"
-COMMENTS_HEADING = "\n\n## COMMENTS\n\n"
-UNKNOWN = "UNKNOWN"
+PASSAGE_BREAK = "\n\n"
 CHARS_PER_TOKEN = 4
 
 
@@ -49,29 +38,40 @@ def _live_users(users: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def _person(name: str, email: str) -> Column:
+    """``name <email>``, as far as known."""
+    address = F.concat(F.lit("<"), F.col(email), F.lit(">"))
+    return F.coalesce(F.nullif(F.concat_ws(" ", F.col(name), address), F.lit("")), F.lit("someone unknown"))
+
+
 def ticket_headers(tickets: DataFrame, users: DataFrame) -> DataFrame:
-    """Per live ticket whose requester is not deleted: the markdown header
-    and its token estimate. A missing name, email, status or priority reads
-    UNKNOWN; a missing subject reads as empty text."""
+    """Per live ticket whose requester is not deleted: a short introduction
+    for search, and its token estimate. It has the subject as its heading and
+    one sentence with requester, opening time, priority and status; what is
+    null is left out."""
     req = _live_users(users, "requester")
     d = tickets.filter(is_not_true("is_deleted")).join(req, ["source_relation", "requester_id"], "left")
     d = d.filter(is_not_true("requester_deleted"))
-    markdown = F.concat(
-        F.lit(HEADER_TITLE), F.coalesce("subject", F.lit("")), F.lit("\n\n"),
-        F.lit(HEADER_CREATED_BY), F.coalesce("requester_name", F.lit(UNKNOWN)), F.lit(" ("),
-        F.coalesce("requester_email", F.lit(UNKNOWN)), F.lit(")\n"),
-        F.lit(HEADER_CREATED_ON), F.coalesce(_text_time("created_at"), F.lit("")), F.lit("\n"),
-        F.lit(HEADER_STATUS), F.coalesce("status", F.lit(UNKNOWN)), F.lit("\n"),
-        F.lit(HEADER_PRIORITY), F.coalesce("priority", F.lit(UNKNOWN)),
+    facts = F.concat_ws(
+        ", ",
+        F.concat(F.lit("Opened by "), _person("requester_name", "requester_email")),
+        F.concat(F.lit("on "), _text_time("created_at")),
+        F.concat(F.col("priority"), F.lit(" priority")),
+        F.concat(F.lit("now "), F.col("status")),
     )
+    markdown = F.concat(F.lit("## "), F.coalesce("subject", F.lit("(no subject)")), F.lit("\n"), facts, F.lit("."))
     return d.select(*K, markdown.alias("ticket_markdown")).withColumn("ticket_tokens", _tokens(F.col("ticket_markdown")))
 
 
+def _piece(said: Column, text: Column) -> Column:
+    return F.struct(F.concat(said, text).alias("markdown"), _tokens(text).alias("tokens"))
+
+
 def comment_passages(comments: DataFrame, users: DataFrame, max_tokens: int = 5000) -> DataFrame:
     """Per live comment whose author is not a deleted user: body length,
     token estimate (characters / 4, at most ``max_tokens``), whether the body
-    is longer than the limit, and the passage markdown with the body cut to
-    ``4 * max_tokens`` characters."""
+    is longer than that, and ``pieces``: the whole body as markdown passages of
+    up to ``4 * max_tokens`` characters."""
     au = _live_users(users, "author")
     d = comments.filter(is_not_true("is_deleted")).join(
         au, (comments["source_relation"] == au["source_relation"]) & (comments["user_id"] == au["author_id"]), "left"
@@ -80,13 +80,9 @@ def comment_passages(comments: DataFrame, users: DataFrame, max_tokens: int = 50
     body = F.coalesce(F.col("body"), F.lit(""))
     limit = CHARS_PER_TOKEN * max_tokens
     length = F.char_length(body).cast("bigint")
-    text = F.when(length > limit, F.substring(body, 1, limit)).otherwise(body)
-    markdown = F.concat(
-        F.lit(COMMENT_FROM), F.coalesce("author_name", F.lit(UNKNOWN)), F.lit(" ("),
-        F.coalesce("author_email", F.lit(UNKNOWN)), F.lit(")\n"),
-        F.lit(COMMENT_SENT), F.coalesce(_text_time("created_at"), F.lit("")), F.lit("\n"),
-        text,
-    )
+    said = F.concat(F.lit("**"), _person("author_name", "author_email"), F.lit("**, "), F.coalesce(_text_time("created_at"), F.lit("at an unknown time")), F.lit(":\n"))
+    starts = F.sequence(F.lit(1), F.greatest(length, F.lit(1)), F.lit(limit).cast("bigint"))
+    pieces = F.transform(starts, lambda start: _piece(said, F.substring(body, start.cast("int"), F.lit(limit))))
     return d.select(
         *K,
         "comment_id",
@@ -94,7 +90,7 @@ def comment_passages(comments: DataFrame, users: DataFrame, max_tokens: int = 50
         length.alias("body_length"),
         F.least(length / F.lit(float(CHARS_PER_TOKEN)), F.lit(float(max_tokens))).alias("comment_tokens"),
         (length > limit).alias("is_truncated"),
-        markdown.alias("comment_markdown"),
+        pieces.alias("pieces"),
     )
 
 
@@ -104,7 +100,7 @@ def assign_chunks(passages: DataFrame, tickets: DataFrame, max_tokens: int = 500
     never below 0."""
     live = tickets.filter(is_not_true("is_deleted")).select(*K)
     d = passages.join(live, K, "left_semi")
-    order = [F.col("created_at"), F.col("comment_id")]
+    order = [F.col(c) for c in ("created_at", "comment_id", "piece") if c in passages.columns]
     d = with_running_sum(d, K, order, F.col("comment_tokens"), "_running", bucket=F.to_date("created_at"))
     return d.withColumn(
         "chunk_index", F.greatest(F.floor((F.col("_running") - 1) / F.lit(max_tokens)), F.lit(0)).cast("bigint")
@@ -118,24 +114,26 @@ def document_chunks(chunked: DataFrame) -> DataFrame:
     )
 
 
+def split_passages(passages: DataFrame) -> DataFrame:
+    """One row per piece of a comment, each with its own tokens, so that a
+    comment over the limit fills several chunks and loses no text."""
+    pieces = passages.select(*K, "comment_id", "created_at", F.posexplode("pieces").alias("piece", "_p"))
+    return pieces.select(*K, "comment_id", "created_at", "piece", F.col("_p.markdown").alias("comment_markdown"), F.col("_p.tokens").alias("comment_tokens"))
+
+
 def ticket_documents(headers: DataFrame, chunked: DataFrame) -> DataFrame:
-    """The document chunks: header, a comments heading and the chunk's
-    passages in time order, joined by a rule. Tickets without comments
-    yield no chunks."""
+    """The document chunks: the ticket's header and the chunk's passages in
+    time order. Tickets without comments yield no chunks."""
     grouped = chunked.groupBy(*K, "chunk_index").agg(
-        F.sort_array(F.collect_list(F.struct("created_at", "comment_id", "comment_markdown"))).alias("_p"),
+        F.sort_array(F.collect_list(F.struct("created_at", "comment_id", "piece", "comment_markdown"))).alias("_p"),
         F.sum("comment_tokens").alias("chunk_tokens_approximate"),
     )
-    text = F.array_join(F.transform("_p", lambda p: p["comment_markdown"]), PASSAGE_SEPARATOR)
+    text = F.array_join(F.transform("_p", lambda p: p["comment_markdown"]), PASSAGE_BREAK)
     d = grouped.join(headers, K, "inner")
     return d.select(
         "source_relation",
         F.col("ticket_id").cast("string").alias("document_id"),
         "chunk_index",
         "chunk_tokens_approximate",
-        F.concat(F.col("ticket_markdown"), F.lit(COMMENTS_HEADING), text).alias("chunk"),
+        F.concat(F.col("ticket_markdown"), F.lit(PASSAGE_BREAK), text).alias("chunk"),
     )
-
-
-def is_public_passage(col: str = "is_public") -> Column:
-    return is_true(col)

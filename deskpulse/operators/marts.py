@@ -330,7 +330,7 @@ def ticket_summary(metrics: DataFrame, users: DataFrame) -> DataFrame:
         n(st == "pending").alias("pending_ticket_count"),
         n(st.isin(*SOLVED)).alias("solved_ticket_count"),
         n(F.col("type") == "problem").alias("problem_ticket_count"),
-        n(~F.col("first_assignee_id").eqNullSafe(F.col("last_assignee_id"))).alias("reassigned_ticket_count"),
+        n(F.col("first_assignee_id") != F.col("last_assignee_id")).alias("reassigned_ticket_count"),
         n(F.col("count_reopens") > 0).alias("reopened_ticket_count"),
         n(F.col("ticket_satisfaction_score").isin("offered", "good", "bad")).alias("surveyed_satisfaction_ticket_count"),
         n(F.col("assignee_id").isNull() & unsolved).alias("unassigned_unsolved_ticket_count"),

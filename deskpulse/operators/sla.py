@@ -385,7 +385,8 @@ def sla_results(
 
     Pausable SLAs collapse their spells: the total elapsed minutes, the real
     breach instant when the budget ran out, else the current spell's
-    projection. ``is_active_sla`` = breach instant after ``as_of``;
+    projection. ``is_active_sla`` = breach instant after ``as_of``, and
+    for a reply SLA neither a reply nor a solve yet;
     ``is_sla_breach`` is null while active.
     """
     now = ts(as_of)
@@ -393,6 +394,7 @@ def sla_results(
         *EVENT_KEY, "target", "in_business_hours", "sla_breach_at",
         F.col("sla_elapsed_time").cast("double").alias("sla_elapsed_time"),
         F.col("is_breached").alias("_breached"),
+        (F.col("agent_reply_at").isNotNull() | F.col("ticket_solved_at").isNotNull()).alias("_ended"),
     )
 
     def collapse(df: DataFrame, minutes: str) -> DataFrame:
@@ -405,12 +407,13 @@ def sla_results(
             ).alias("sla_breach_at"),
             F.sum(minutes).cast("double").alias("sla_elapsed_time"),
             F.bool_or("is_breached_during_schedule").alias("_breached"),
+            F.lit(False).alias("_ended"),
         )
 
     pc = collapse(pausable_calendar, "spell_minutes")
     pb = collapse(pausable_business, "spell_business_minutes")
     d = replies.unionByName(pc).unionByName(pb)
-    active = F.coalesce(F.col("sla_breach_at") > now, F.lit(False))
+    active = F.coalesce(F.col("sla_breach_at") > now, F.lit(False)) & ~F.col("_ended")
     return d.select(
         surrogate_key_ts(("source_relation", "s"), ("ticket_id", "s"), ("metric", "s"), ("sla_applied_at", "ts")).alias(
             "sla_event_id"

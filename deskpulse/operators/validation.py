@@ -133,20 +133,19 @@ def snapshot_diff(
     cutoff: dt.datetime | dt.date | None = None,
 ) -> DataFrame:
     """Rows in one build but not the other (distinct, both ways), ignoring
-    ``ignored_columns`` and rows whose ``cutoff_column`` is after ``cutoff``.
+    ``ignored_columns`` and rows whose ``cutoff_column`` is after ``cutoff``. Rows without
+    a date there are compared.
     ``side`` says which build holds the row."""
 
     def prep(df: DataFrame) -> DataFrame:
         if cutoff_column is not None and cutoff is not None:
             lit: Column = ts(cutoff) if isinstance(cutoff, dt.datetime) else F.lit(cutoff)
-            df = df.filter(F.col(cutoff_column) <= lit)
+            df = df.filter(F.col(cutoff_column).isNull() | (F.col(cutoff_column) <= lit))
         return df.drop(*ignored_columns)
 
     a, b = prep(old), prep(new)
     b = b.select(*a.columns)
-    return a.exceptAll(b).distinct().withColumn("side", F.lit("old")).unionByName(
-        b.exceptAll(a).distinct().withColumn("side", F.lit("new"))
-    )
+    return a.subtract(b).withColumn("side", F.lit("old")).unionByName(b.subtract(a).withColumn("side", F.lit("new")))
 
 
 def metric_drift(

@@ -377,7 +377,7 @@ def ticket_headers(spark, source, settings=None) -> DataFrame:
 
 
 def comment_passages(spark, source, settings=None) -> DataFrame:
-    return _model(spark, source, settings).comment_passages.drop("comment_markdown")
+    return _model(spark, source, settings).comment_passages.drop("pieces")
 
 
 def document_chunks(spark, source, settings=None) -> DataFrame:

@@ -491,4 +491,6 @@ class HelpdeskModel:
     @cached_property
     def ticket_documents(self) -> DataFrame:
         self.stage_sources()
-        return documents.ticket_documents(self.ticket_headers, self.chunked_passages)
+        pieces = documents.split_passages(self.comment_passages)
+        chunked = documents.assign_chunks(pieces, self.src.tickets, self.settings.max_tokens)
+        return documents.ticket_documents(self.ticket_headers, chunked)

@@ -84,3 +84,14 @@ def test_long_comment_is_cut_to_the_token_limit(spark, scratch):
     assert row["body_length"] == 50
     assert row["comment_tokens"] == pytest.approx(10.0)
     assert row["is_truncated"]
+
+
+def test_documents_keep_the_whole_text_of_long_comments(spark, scratch):
+    body = "".join(chr(97 + k % 26) for k in range(95))
+    folder = write_tables(spark, scratch, {
+        "ticket": [{"id": 14, "source_relation": ACCOUNT, "created_at": t("2024-01-04 08:00"), "status": "open", "subject": "Printer", "requester_id": 1}],
+        "users": USERS,
+        "ticket_comment": [comment(1, 14, 1, "2024-01-04 09:00", body=body)],
+    })
+    docs = jobs.build_ticket_documents(spark, folder, Settings(max_tokens=10)).orderBy("chunk_index").collect()
+    assert "".join(p.split(":\n")[-1] for r in docs for p in r["chunk"].split("\n\n")[1:]) == body
