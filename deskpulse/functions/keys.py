@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,3 +28,15 @@ def surrogate_key_ts(*cols: tuple[str, str]) -> Column:
         col = F.unix_micros(F.col(name)) if kind == "ts" else F.col(name)
         parts.append(F.coalesce(col.cast(T.StringType()), F.lit("")))
     return F.md5(F.concat_ws("-", *parts))
+
+
+def with_lookup(df: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+    """Add the columns of ``table``, which has one row per
+    ``source_relation`` and ``id_column``; null where the id is null or
+    unknown. Rows without an id are spread over all tasks of the join."""
+    added = [c for c in table.columns if c not in ("source_relation", id_column)]
+    no_id = F.lit(-1) - F.pmod(F.xxhash64("source_relation", "ticket_id"), F.lit(4096))
+    found = df.withColumn("_lookup", F.coalesce(F.col(id_column), no_id)).join(
+        table.withColumnRenamed(id_column, "_lookup"), ["source_relation", "_lookup"], "left"
+    )
+    return found.select(*df.columns, *[F.when(F.col(id_column).isNotNull(), F.col(c)).alias(c) for c in added])

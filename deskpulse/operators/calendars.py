@@ -182,6 +182,7 @@ def business_calendar(
     daylight: DataFrame,
     first_week_micros: int,
     last_week_micros: int,
+    past_workweeks: DataFrame | None = None,
 ) -> DataFrame:
     """The cumulative clock: one row per live schedule and UTC week.
 
@@ -194,6 +195,8 @@ def business_calendar(
 
     Deleted schedules and schedules whose zone is unknown have no rows, so
     they give no working time. Zone names match case-insensitively.
+    With ``past_workweeks``, a week uses the shifts that were in force on its
+    Saturday instead of today's.
     """
     shifts = (
         schedules.filter(is_not_true("is_deleted"))
@@ -218,6 +221,14 @@ def business_calendar(
         "week_start_us",
         F.explode(F.sequence(F.lit(first_week_micros), F.lit(last_week_micros), F.lit(MICROS_PER_WEEK))),
     )
+    if past_workweeks is not None:
+        saturday = F.date_add(F.to_date(F.timestamp_micros("week_start_us")), 6)
+        in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= saturday)) & (F.col("valid_until") > saturday)
+        past = past_workweeks.select(
+            F.col("source_relation").alias("_account"), F.col("schedule_id").alias("_schedule"), "valid_from", "valid_until", "past_shifts"
+        )
+        same = (F.col("source_relation") == F.col("_account")) & (F.col("schedule_id") == F.col("_schedule"))
+        weeks = weeks.join(past, same & in_force, "left").withColumn("local_shifts", F.coalesce("past_shifts", "local_shifts"))
     # Offset in force at the end of the week: the daylight period, if any,
     # that holds the week's last instant.
     dl = zone_daylight_periods(daylight).select(

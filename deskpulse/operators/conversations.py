@@ -3,12 +3,14 @@ replies that end them, and comment counts per ticket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.keys import with_lookup
 from deskpulse.functions.ordering import TICKET_KEY, is_true
 from deskpulse.functions.time import fractional_minutes
 from deskpulse.functions.windows import with_key_max, with_last_non_null, with_running_sum
+from deskpulse.operators.people import role_at
 
 K = list(TICKET_KEY)
 
@@ -24,13 +26,9 @@ def user_roles(users: DataFrame) -> DataFrame:
 
 
 def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
-    """Label each comment by its author's role and attach the role of the
-    previous public commenter.
-
-    Authors are looked up in the same account; comments of unknown authors
-    are dropped. Within a ticket, comments are ordered by time, then role,
-    then id.
-    """
+    """Label each comment by its author's current role, then put it in
+    sequence. Authors are looked up in the same account; comments of unknown
+    authors are dropped."""
     roles = user_roles(users).withColumnRenamed("role", "author_role")
     d = comments.join(roles, ["source_relation", "user_id"], "inner")
     role = F.col("author_role")
@@ -39,10 +37,27 @@ def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
         .when(role.isin("agent", "admin"), F.lit(INTERNAL))
         .otherwise(F.lit(UNKNOWN))
     )
-    d = (
-        d.withColumn("commenter_role", commenter_role)
-        .withColumn("_public", is_true("is_public"))
-        .withColumn("_private", F.coalesce(F.col("is_public") == F.lit(False), F.lit(False)))
+    return sequence_comments(d.withColumn("commenter_role", commenter_role))
+
+
+def label_by_past_role(comments: DataFrame, roles: DataFrame) -> DataFrame:
+    """As :func:`classify_comments`, by the role the author had when they
+    wrote the comment (``roles`` from ``people.role_logs``). Every role but
+    those of customers is internal then, such as that of light agents."""
+    d = with_lookup(comments, roles, "user_id").filter(F.col("role_log").isNotNull())
+    role = role_at("created_at")
+    label = (
+        F.when(role.isNull(), F.lit(UNKNOWN)).when(role.isin("end-user", "not set"), F.lit(EXTERNAL)).otherwise(F.lit(INTERNAL))
+    )
+    return sequence_comments(d.withColumn("commenter_role", label))
+
+
+def sequence_comments(labelled: DataFrame) -> DataFrame:
+    """Attach the role of the previous public commenter to comments labelled
+    with ``commenter_role``. Within a ticket, comments are ordered by time,
+    then role, then id."""
+    d = labelled.withColumn("_public", is_true("is_public")).withColumn(
+        "_private", F.coalesce(F.col("is_public") == F.lit(False), F.lit(False))
     )
     # Every per-ticket sequence runs in day buckets (see functions.windows),
     # so a ticket with a very large share of all comments is still spread
@@ -153,6 +168,10 @@ def reply_time_calendar(pairs: DataFrame) -> DataFrame:
 
 def comment_counts(classified: DataFrame) -> DataFrame:
     """Seven comment counts per ticket."""
+    return classified.groupBy(*K).agg(*_seven_counts())
+
+
+def _seven_counts() -> list[Column]:
     public = is_true("is_public")
     private = F.col("is_public") == F.lit(False)
     internal = F.col("commenter_role") == INTERNAL
@@ -161,7 +180,7 @@ def comment_counts(classified: DataFrame) -> DataFrame:
     def n(cond):
         return F.count_if(F.coalesce(cond, F.lit(False)))
 
-    return classified.groupBy(*K).agg(
+    return [
         n(public & internal).alias("count_public_agent_comments"),
         n(internal).alias("count_agent_comments"),
         n(external).alias("count_end_user_comments"),
@@ -169,7 +188,7 @@ def comment_counts(classified: DataFrame) -> DataFrame:
         n(private).alias("count_internal_comments"),
         F.count(F.lit(1)).alias("total_comments"),
         n(public & internal & (F.col("previous_commenter_role") != "first_comment")).alias("count_agent_replies"),
-    )
+    ]
 
 
 def conversation_metrics(classified_with_authors: DataFrame) -> DataFrame:
@@ -235,3 +254,45 @@ def chat_session_counts(messages: DataFrame, users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_comments"),
         F.count_if("_has_agent").alias("count_agent_replies"),
     )
+
+
+def with_chat_messages(comments: DataFrame, chat_events: DataFrame) -> DataFrame:
+    """Comments and the messages of live chats as one feed.
+
+    Messages count as public comments of the actor, whose id may follow
+    ``agent:``; other actors are nobody. ``comment_id`` becomes a struct that
+    puts comments before messages of the same instant, and messages in the
+    order of their chat. Messages of chats without a ticket are left out.
+    """
+    actor = F.expr("try_cast(regexp_replace(actor_id, '^agent:', '') as bigint)")
+    messages = chat_events.filter((F.lower("type") == "chatmessage") & F.col("ticket_id").isNotNull()).select(
+        *K, F.struct("chat_id", F.col("chat_index").cast("bigint").alias("position")).alias("comment_id"),
+        actor.alias("user_id"), "created_at", F.lit(True).alias("is_public"),
+    )
+    plain = comments.select(
+        *K, F.struct(F.lit(None).cast("bigint").alias("chat_id"), F.col("comment_id").alias("position")).alias("comment_id"),
+        "user_id", "created_at", "is_public",
+    )
+    return plain.unionByName(messages)
+
+
+def chat_comment_metrics(classified: DataFrame) -> DataFrame:
+    """Comment counts, handoffs and touch flags over the feed of
+    :func:`with_chat_messages`, once classified. A chat counts once in each
+    count that any of its messages falls under."""
+    chat = F.col("comment_id.chat_id")
+    parts = classified.groupBy(*K, chat.alias("_chat")).agg(*_seven_counts(), F.max("created_at").alias("_last"))
+    names = [c for c in parts.columns if c not in (*K, "_chat", "_last")]
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("_chat").isNull(), F.col(name)).otherwise(F.least(F.col(name), F.lit(1)))).alias(name)
+
+    counts = parts.groupBy(*K).agg(*[total(c) for c in names], F.max("_last").alias("last_comment_at"))
+    handoffs = classified.groupBy(*K).agg(
+        F.countDistinct(F.when(F.col("commenter_role") == INTERNAL, F.col("user_id"))).alias("count_ticket_handoffs")
+    )
+    touches = F.col("count_public_agent_comments")
+    return counts.join(handoffs, K).select(
+        *K, *names, "count_ticket_handoffs", "last_comment_at",
+        (touches == 1).alias("is_one_touch_resolution"), (touches == 2).alias("is_two_touch_resolution"),
+    )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.keys import surrogate_key
+from deskpulse.functions.keys import surrogate_key, with_lookup
 from deskpulse.functions.ordering import TICKET_KEY, change_order_struct
 from deskpulse.functions.time import ts
 from deskpulse.settings import as_utc
@@ -47,23 +47,25 @@ def spine_first_day(tickets: DataFrame, as_of: dt.datetime, lookback_years: int
 def ticket_days(
     tickets: DataFrame,
     as_of: dt.datetime,
-    first_day: dt.date,
+    first_day: dt.date | None,
     extension_months: int = 0,
 ) -> DataFrame:
     """One row per ticket per day it exists in daily history: from its
     creation date through its end day (the last update for closed tickets
     or a null status, ``as_of`` otherwise, plus the extension), both
-    inclusive and clipped to the spine."""
+    inclusive and clipped to the spine, or not clipped if ``first_day`` is
+    None."""
     as_of = as_utc(as_of)
     last_day = F.date_add(F.to_date(ts(as_of)), 7)
     end = F.when(
         F.col("status").isNull() | (F.col("status") == "closed"), F.to_date("updated_at")
     ).otherwise(F.to_date(ts(as_of)))
     end = F.add_months(end, extension_months) if extension_months else end
-    start = F.greatest(F.to_date("created_at"), F.lit(first_day))
+    created = F.to_date("created_at")
+    start = created if first_day is None else F.greatest(created, F.lit(first_day))
     # A closed ticket without an update time has no end day, hence no days
     # (``least`` alone would skip the null and run to the spine's end).
-    stop = F.when(end.isNotNull(), F.least(end, last_day))
+    stop = end if first_day is None else F.when(end.isNotNull(), F.least(end, last_day))
     d = tickets.select(*K, start.alias("_start"), stop.alias("_stop")).filter(F.col("_stop") >= F.col("_start"))
     return d.select(*K, F.explode(F.sequence("_start", "_stop")).alias("date_day"))
 
@@ -83,9 +85,7 @@ def updater_attributes(changes: DataFrame, users: DataFrame, organizations: Data
         F.col("is_active").alias("_active"),
         F.lit(True).alias("_found"),
     )
-    d = changes.join(u, (changes["source_relation"] == u["source_relation"]) & (changes["user_id"] == u["_uid"]), "left").drop(
-        u["source_relation"]
-    )
+    d = with_lookup(changes, u.withColumn("user_id", F.col("_uid")), "user_id")
     known = F.coalesce(F.col("_found"), F.lit(False))
 
     def label(value: str, attr: str) -> Column:
@@ -93,17 +93,12 @@ def updater_attributes(changes: DataFrame, users: DataFrame, organizations: Data
 
     org = F.col("_org")
     if organizations is not None:
-        orgs = organizations.select("source_relation", F.col("organization_id").alias("_org_id")).distinct()
-        d = d.join(orgs, (d["source_relation"] == orgs["source_relation"]) & (d["_org"] == orgs["_org_id"]), "left").drop(
-            orgs["source_relation"]
-        )
+        orgs = organizations.select("source_relation", F.col("organization_id").alias("_org")).distinct()
+        d = with_lookup(d, orgs.withColumn("_org_id", F.col("_org")), "_org")
         org = F.col("_org_id")
     return d.select(
-        *K,
-        "field_name",
-        "value",
-        "updated",
-        "user_id",
+        *changes.columns,
+        F.coalesce("_uid", F.lit(-1)).alias("updater_user_id"),
         label("_name", "name").alias("updater_name"),
         label("_role", "role").alias("updater_role"),
         label("_email", "email").alias("updater_email"),
@@ -146,7 +141,12 @@ def change_snapshots(pivot: DataFrame, fields: Sequence[str]) -> DataFrame:
     return pivot.select(*out)
 
 
-HISTORY_COLUMNS = ["source_relation", "ticket_id", "date_day", "status", "assignee_id", "priority", "ticket_day_id"]
+def history_columns(fields: Sequence[str]) -> list[str]:
+    """The columns of the daily history of ``fields``."""
+    return [*K, "date_day", *fields, "ticket_day_id"]
+
+
+HISTORY_COLUMNS = history_columns(("status", "assignee_id", "priority"))
 
 
 def daily_field_history(
@@ -192,6 +192,43 @@ def daily_field_history(
     return d.withColumn("ticket_day_id", surrogate_key("source_relation", "ticket_id", "date_day"))
 
 
+def tracked_field_history(
+    days: DataFrame,
+    changes: DataFrame,
+    users: DataFrame,
+    organizations: DataFrame,
+    fields: Sequence[str],
+    attributes: Sequence[str],
+    as_of: dt.datetime,
+) -> DataFrame:
+    """End-of-day value of any ``fields`` on each ticket day, with who made
+    the change in force.
+
+    Field names match in any case; a field that was never logged is null
+    throughout. Each field is followed by one column per attribute of
+    :func:`updater_attributes`, named ``<field>_<attribute>``. They describe
+    the user of the same change, also when it cleared the field, and are null
+    before the field's first change.
+    """
+    name = F.lower("field_name")
+    rows = changes.filter(name.isin(*[f.lower() for f in fields]) & (F.col("updated") < ts(as_of)))
+    # One row per ticket, field and day before the users are looked up.
+    last = rows.groupBy(*K, name.alias("field_name"), F.to_date("updated").alias("date_day")).agg(
+        F.max_by(F.struct("value", "user_id"), change_order_struct()).alias("_c")
+    ).select(*K, "field_name", "date_day", "_c.*")
+    cell = F.struct("value", *attributes)
+    made = updater_attributes(last, users, organizations).groupBy(*K, "date_day").agg(
+        *[F.max(F.when(F.col("field_name") == f.lower(), cell)).alias(f"_{f}") for f in fields]
+    )
+    both = days.withColumn("_is_day", F.lit(True)).unionByName(made.withColumn("_is_day", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*K).orderBy("date_day", "_is_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = both.select(*K, "date_day", "_is_day", *[F.last(f"_{f}", ignorenulls=True).over(so_far).alias(f"_{f}") for f in fields])
+    columns = []
+    for f in fields:
+        columns += [F.col(f"_{f}.value").alias(f), *[F.col(f"_{f}.{a}").alias(f"{f}_{a}") for a in attributes]]
+    return filled.filter("_is_day").select(*K, "date_day", *columns)
+
+
 def state_before(changes: DataFrame, fields: Sequence[str], before: dt.date, as_of: dt.datetime) -> DataFrame:
     """Each ticket's value of every tracked field at the start of day
     ``before`` (the last change before it, null if none or cleared)."""
@@ -219,3 +256,21 @@ def ticket_backlog(history: DataFrame, tickets: DataFrame, users: DataFrame) ->
     d = d.withColumn("_assignee", F.expr("try_cast(assignee_id as bigint)"))
     d = d.join(t, K, "left").join(names, ["source_relation", "_assignee"], "left")
     return d.select(*K, "date_day", "status", "created_channel", "assignee_name", "priority")
+
+
+def named_backlog(
+    backlog: DataFrame, days: DataFrame, tickets: DataFrame, names: dict[str, DataFrame]
+) -> DataFrame:
+    """The backlog with the names to filter it by.
+
+    ``days`` holds each day's ``group_id`` as text. ``names`` maps an id
+    column (``group_id`` or a column of ``tickets``) to a table of that id and
+    one name. Ids that are null or unknown give null names.
+    """
+    current = tickets.select(*K, *[c for c in names if c != "group_id"])
+    for column, table in names.items():
+        if column != "group_id":
+            current = with_lookup(current, table, column)
+    groups = days.select(*K, "date_day", F.expr("try_cast(group_id as bigint)").alias("group_id"))
+    d = with_lookup(backlog.join(groups, [*K, "date_day"], "left"), names["group_id"], "group_id")
+    return d.join(current, K, "left").drop(*names)

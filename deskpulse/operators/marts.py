@@ -8,8 +8,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.keys import with_lookup
 from deskpulse.functions.ordering import TICKET_KEY, is_true
 from deskpulse.functions.time import ts, whole_minutes
+from deskpulse.functions.windows import with_running_sum
 
 K = list(TICKET_KEY)
 SOLVED = ("solved", "closed")
@@ -342,3 +344,73 @@ def ticket_summary(metrics: DataFrame, users: DataFrame) -> DataFrame:
         n(F.col("total_ticket_recoveries") > 0).alias("recovered_ticket_count"),
     )
     return user_status_counts(users).join(tickets, "source_relation", "full_outer").na.fill(0)
+
+
+CONTEXT_IDS = ("requester_id", "organization_id", "brand_id", "ticket_form_id")
+
+
+def ticket_context(tickets: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Tickets (their key, the ids of ``CONTEXT_IDS`` and any extra columns)
+    with the columns of each look-up table, which holds one of those ids. Ids
+    that are null or unknown give nulls."""
+    d = tickets
+    for table in lookups:
+        d = with_lookup(d, table, next(c for c in CONTEXT_IDS if c in table.columns))
+    return d.drop(*CONTEXT_IDS)
+
+
+def _exact_median(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """The exact median of ``column`` (minutes) per ``keys``, which hold no
+    nulls. Values are counted first and the counts summed up in buckets of a
+    day, so that no task holds a whole group."""
+    counts = df.filter(F.col(column).isNotNull()).groupBy(*keys, F.col(column).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    ranked = with_running_sum(counts, keys, [F.col("_v")], F.col("_n"), "_upto", bucket=F.floor(F.col("_v") / 1440)).join(totals, keys)
+    lower = F.min(F.when(2 * F.col("_upto") >= F.col("_total"), F.col("_v")))
+    upper = F.min(F.when(2 * F.col("_upto") > F.col("_total"), F.col("_v")))
+    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(name))
+
+
+def team_scorecard(
+    tickets: DataFrame,
+    groups: DataFrame,
+    resolutions: DataFrame,
+    reply_times: DataFrame,
+    resolution_times: DataFrame,
+    status_times: DataFrame,
+    satisfaction: DataFrame,
+) -> DataFrame:
+    """Volume, speed, work, reopens and satisfaction per support group and
+    month of creation. Tickets without a group form a team of their own;
+    deleted groups keep their name."""
+    d = tickets.select(*K, "group_id", "status", F.to_date(F.date_trunc("month", "created_at")).alias("created_month"))
+    for part, column in (
+        (resolutions, "count_reopens"), (reply_times, "first_reply_time_calendar_minutes"),
+        (resolution_times, "final_resolution_calendar_minutes"), (status_times, "agent_work_time_in_minutes"),
+        (satisfaction, "latest_satisfaction_score"),
+    ):
+        d = d.join(part.select(*K, column), K, "left")
+    # A text key, as joins on a null group would lose it.
+    d = d.withColumn("_team", F.coalesce(F.col("group_id").cast("string"), F.lit("")))
+    team = ["source_relation", "_team", "created_month"]
+    sums = d.groupBy(*team).agg(
+        F.max("group_id").alias("group_id"),
+        F.count(F.lit(1)).alias("ticket_count"),
+        F.count_if(F.col("status").isin("solved", "closed")).alias("solved_count"),
+        F.count_if(F.col("count_reopens") > 0).alias("reopened_count"),
+        F.sum("agent_work_time_in_minutes").cast("double").alias("_work"),
+        F.count_if(F.col("latest_satisfaction_score") == "good").alias("good_count"),
+        F.count_if(F.col("latest_satisfaction_score") == "bad").alias("bad_count"),
+    )
+    replies = _exact_median(d, team, "first_reply_time_calendar_minutes", "median_first_reply_minutes")
+    solves = _exact_median(d, team, "final_resolution_calendar_minutes", "median_resolution_minutes")
+    names = groups.select("source_relation", F.col("id").alias("group_id"), F.col("name").alias("group_name"))
+    good, bad = F.col("good_count").cast("double"), F.col("bad_count").cast("double")
+    return sums.join(replies, team, "left").join(solves, team, "left").join(names, ["source_relation", "group_id"], "left").select(
+        "source_relation", "group_id", "created_month", "group_name", "ticket_count", "solved_count", "reopened_count",
+        "median_first_reply_minutes", "median_resolution_minutes",
+        (F.coalesce("_work", F.lit(0.0)) / F.col("ticket_count")).alias("agent_work_minutes_per_ticket"),
+        "good_count", "bad_count", F.try_divide(good, good + bad).alias("satisfaction_rate"),
+    )

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.functions.keys import with_lookup
 from deskpulse.functions.ordering import TICKET_KEY, is_not_true
 from deskpulse.functions.time import ts
 
@@ -159,3 +160,59 @@ def role_history(
     else:
         internal = F.coalesce(~F.col("role").isin("end-user", "not set"), F.lit(False))
     return spans.withColumn("is_internal_role", internal).drop(*(["_match"] if criteria else []))
+
+
+def role_logs(users: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Per user, ``role_log``: the current role and the logged changes of the
+    support role in order (a handful per user), for :func:`role_at`. One entry
+    can report several changes, one per line; lines end at a line break or at
+    the characters ``\\n``."""
+    lines = audit_log.filter(F.col("source_type") == "user").select(
+        "source_relation", F.col("source_id").alias("user_id"), "created_at", "id",
+        F.posexplode(F.split(F.lower("change_description"), r"\r?\n|\\n")).alias("line", "_text"),
+    )
+    pattern = r"support role changed from (.*?) to (.*)"
+    old, new = (F.trim(F.regexp_extract("_text", pattern, i)) for i in (1, 2))
+    changes = (
+        lines.filter(F.col("_text").rlike(pattern) & (old != new))
+        .groupBy("source_relation", "user_id")
+        .agg(F.array_sort(F.collect_list(F.struct("created_at", "id", "line", old.alias("old"), new.alias("new")))).alias("changes"))
+    )
+    return users.select("source_relation", "user_id", "role").join(changes, ["source_relation", "user_id"], "left").select(
+        "source_relation", "user_id", F.struct("role", "changes").alias("role_log")
+    )
+
+
+def role_at(time: str, role_log: str = "role_log") -> Column:
+    """The role at ``time``: that of the last change by then, before the first
+    change the role it replaced, and without changes the current role."""
+    changes = F.col(f"{role_log}.changes")
+    made = F.filter(changes, lambda c: c["created_at"] <= F.col(time))
+    return (
+        F.when(changes.isNull(), F.col(f"{role_log}.role"))
+        .when(F.size(made) > 0, F.try_element_at(made, F.lit(-1))["new"])
+        .otherwise(changes[0]["old"])
+    )
+
+
+def roles_at_creation(tickets: DataFrame, logs: DataFrame) -> DataFrame:
+    """Roles of each ticket's requester, submitter and assignee when the
+    ticket was created; null for unknown users."""
+    d = tickets.select(*K, "created_at", "requester_id", "submitter_id", "assignee_id")
+    for person in ("requester", "submitter", "assignee"):
+        d = with_lookup(d, logs.withColumnRenamed("user_id", f"{person}_id"), f"{person}_id")
+        d = d.withColumn(f"{person}_role", role_at("created_at")).drop("role_log")
+    return d.select(*K, "requester_role", "submitter_role", "assignee_role")
+
+
+def joined_labels(labels: DataFrame, kind: str, id_column: str, name: str) -> DataFrame:
+    """The live labels of one kind (tags or mail domains) per user or
+    organization, sorted and joined into one string."""
+    live = labels.filter((F.col("kind") == kind) & is_not_true("is_deleted"))
+    return live.groupBy("source_relation", id_column).agg(_joined_sorted("label").alias(name))
+
+
+def newest_labels(labels: DataFrame, kind: str, name: str) -> DataFrame:
+    """The newest live name of each brand or ticket form (``kind``)."""
+    live = labels.filter((F.col("kind") == kind) & is_not_true("is_deleted"))
+    return live.groupBy("source_relation", f"{kind}_id").agg(F.max_by("label", F.struct("updated_at", "id")).alias(name))

@@ -187,6 +187,34 @@ def sla_effective_targets(events: DataFrame, applied_policies: DataFrame, versio
     ).drop("_v_src", "_v_policy", "_v_metric", "_v_priority", "_v_target", "_v_from", "_v_to")
 
 
+def with_policy_targets(events: DataFrame, policy_history: DataFrame) -> DataFrame:
+    """Give each event the target that its policy had for its metric and
+    priority when it was applied; without one the logged target stays. Names
+    match in any case. ``logged_target`` keeps what the change log says."""
+    def plain(column: str) -> Column:
+        return F.lower(F.trim(F.col(column)))
+
+    key = ["source_relation", "_policy", "_metric", "_priority"]
+    versions = policy_history.groupBy(
+        "source_relation", plain("sla_policy_name").alias("_policy"), F.lower("metric").alias("_metric"),
+        F.lower("priority").alias("_priority"), F.col("sla_policy_updated_at").alias("_from"),
+    ).agg(F.max("target").alias("_target"))
+    versions = versions.withColumn("_until", F.lead("_from").over(Window.partitionBy(*key).orderBy("_from")))
+    e = events.withColumns({
+        "_policy": plain("sla_policy_name"), "_metric": F.lower("metric"), "_priority": F.lower("ticket_current_priority"),
+    }).alias("e")
+    v = versions.alias("v")
+    in_force = (F.col("v._from") <= F.col("e.sla_applied_at")) & (
+        F.col("v._until").isNull() | (F.col("v._until") > F.col("e.sla_applied_at"))
+    )
+    for c in key:
+        in_force = in_force & (F.col(f"e.{c}") == F.col(f"v.{c}"))
+    return e.join(v, in_force, "left").select(
+        *[F.coalesce("v._target", "e.target").alias(c) if c == "target" else F.col(f"e.{c}") for c in events.columns],
+        F.col("e.target").alias("logged_target"),
+    )
+
+
 def reply_deadline_calendar(events: DataFrame) -> DataFrame:
     """Calendar-hours reply SLAs: deadline = applied time + target."""
     d = events.filter(
@@ -375,13 +403,33 @@ def pausable_sla_business(running: DataFrame, spells: DataFrame, clock: Clock, a
     return d.join(found.select(*spell_key, "sla_breach_at"), spell_key, "left").drop("_ever")
 
 
+def sla_compliance(results: DataFrame) -> DataFrame:
+    """SLAs, active and breached ones per account, month applied, policy,
+    metric and hours mode. The breach rate leaves active SLAs out; it is null
+    if all are active."""
+    groups = results.groupBy(
+        "source_relation", F.to_date(F.date_trunc("month", "sla_applied_at")).alias("applied_month"),
+        F.lower(F.trim("sla_policy_name")).alias("sla_policy_name"), "metric", "in_business_hours",
+    ).agg(
+        F.count(F.lit(1)).alias("sla_count"),
+        F.count_if("is_active_sla").alias("active_count"),
+        F.count_if(F.coalesce("is_sla_breach", F.lit(False))).alias("breached_count"),
+        F.count_if(~F.col("target").eqNullSafe(F.col("logged_target"))).alias("changed_target_count"),
+    )
+    judged = F.col("sla_count") - F.col("active_count")
+    return groups.withColumn("breach_rate", F.try_divide(F.col("breached_count").cast("double"), judged.cast("double")))
+
+
 def sla_results(
+    events: DataFrame,
     reply_outcomes: DataFrame,
     pausable_calendar: DataFrame,
     pausable_business: DataFrame,
     as_of: dt.datetime,
 ) -> DataFrame:
-    """One row per ticket, metric and applied time.
+    """One row per event (ticket, metric and applied time), with the policy
+    and the priority in force. An event without a target or hours mode is
+    neither active nor breached, as is a pausable SLA whose clock never ran.
 
     Pausable SLAs collapse their spells: the total elapsed minutes, the real
     breach instant when the budget ran out, else the current spell's
@@ -412,7 +460,12 @@ def sla_results(
 
     pc = collapse(pausable_calendar, "spell_minutes")
     pb = collapse(pausable_business, "spell_business_minutes")
-    d = replies.unionByName(pc).unionByName(pb)
+    found = replies.unionByName(pc).unionByName(pb).drop("target", "in_business_hours")
+    d = events.join(found, EVENT_KEY, "left")
+    never_ran = F.when(~F.col("metric").isin(*S.REPLY_METRICS), F.lit(0.0))
+    d = d.withColumn("sla_elapsed_time", F.coalesce("sla_elapsed_time", never_ran)).withColumn(
+        "_ended", F.coalesce("_ended", F.lit(False))
+    )
     active = F.coalesce(F.col("sla_breach_at") > now, F.lit(False)) & ~F.col("_ended")
     return d.select(
         surrogate_key_ts(("source_relation", "s"), ("ticket_id", "s"), ("metric", "s"), ("sla_applied_at", "ts")).alias(
@@ -427,4 +480,7 @@ def sla_results(
         F.when(active, F.lit(None).cast("boolean")).otherwise(F.coalesce(F.col("_breached"), F.lit(False))).alias(
             "is_sla_breach"
         ),
+        "sla_policy_name",
+        F.col("ticket_current_priority").alias("priority_applied"),
+        *[c for c in events.columns if c == "logged_target"],
     )

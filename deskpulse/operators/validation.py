@@ -108,12 +108,11 @@ def reconcile_sla_minutes(
 ) -> DataFrame:
     """Business-hours SLA events whose elapsed time disagrees with the
     matching ticket metric: by ``tolerance_minutes`` or more, or for first
-    reply by ``first_reply_tolerance`` rounded minutes or more. Only tickets
-    with a single event of the metric are compared, since a ticket metric
-    covers the whole ticket."""
+    reply by ``first_reply_tolerance`` rounded minutes or more. A ticket
+    metric covers the whole ticket, so an SLA applied anew later can differ
+    for that reason; ``event_count`` tells such tickets apart."""
     r = results.filter((F.col("in_business_hours") == F.lit(True)) & F.col("metric").isin(*SLA_METRIC_COLUMNS))
-    single = r.groupBy(*K, "metric").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") == 1).drop("_n")
-    r = r.join(single, [*K, "metric"], "left_semi")
+    r = r.join(r.groupBy(*K, "metric").agg(F.count(F.lit(1)).alias("event_count")), [*K, "metric"])
     cols = [F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("ticket_metric_minutes")) for m, c in SLA_METRIC_COLUMNS.items()]
     m = metrics.select(*K, F.explode(F.array(*cols)).alias("_m")).select(*K, "_m.*")
     d = r.join(m, [*K, "metric"], "inner")

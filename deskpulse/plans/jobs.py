@@ -306,6 +306,13 @@ def build_sla_results(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).sla_results.select(*SLA_RESULT_COLUMNS)
 
 
+def build_sla_compliance(spark, source, settings=None) -> DataFrame:
+    """SLA compliance per account, month, policy and metric, judged by the
+    targets the policies had when they were applied."""
+    settings = (settings or Settings()).with_(policy_targets=True)
+    return sla.sla_compliance(_model(spark, source, settings).sla_results)
+
+
 # History -------------------------------------------------------------------
 
 def date_spine(spark, source, settings=None) -> DataFrame:
@@ -317,7 +324,10 @@ def ticket_days(spark, source, settings=None) -> DataFrame:
 
 
 def updater_attributes(spark, source, settings=None) -> DataFrame:
-    return _model(spark, source, settings).updater_attributes.drop("value")
+    return _model(spark, source, settings).updater_attributes.select(
+        *K, "field_name", "updated", "user_id", "updater_name", "updater_role", "updater_email", "updater_time_zone",
+        "updater_organization_id", "updater_is_active",
+    )
 
 
 def daily_change_pivot(spark, source, settings=None) -> DataFrame:
@@ -332,16 +342,74 @@ def build_daily_field_history(spark, source, settings=None, path: str | None = N
     """Build the dense daily history and write it partitioned by date_day."""
     m = _model(spark, source, settings)
     path = path or f"{output_root(spark, m.settings)}/daily_field_history/run_id={new_run_id()}"
-    write_partitioned_by_day(m.daily_field_history.select(*history.HISTORY_COLUMNS), path, m.settings.history_rows_per_file)
-    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+    columns = history.history_columns(m.settings.tracked_fields)
+    write_partitioned_by_day(m.daily_field_history.select(*columns), path, m.settings.history_rows_per_file)
+    return spark.read.parquet(path).select(*columns)
+
+
+def build_tracked_field_history(
+    spark, source, settings=None,
+    fields: tuple[str, ...] = ("status", "group_id", "custom_linked_reports"),
+    attributes: tuple[str, ...] = ("updater_user_id", "updater_is_active"),
+) -> DataFrame:
+    """Build the daily history of chosen fields, with attributes of who made
+    the change in force, and write it partitioned by date_day."""
+    m = _model(spark, source, settings)
+    rows = m.tracked_field_history(fields, attributes)
+    path = f"{output_root(spark, m.settings)}/tracked_field_history/run_id={new_run_id()}"
+    write_partitioned_by_day(rows, path, m.settings.history_rows_per_file)
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def build_ticket_backlog(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).ticket_backlog
 
 
+def build_named_backlog(spark, source, settings=None) -> DataFrame:
+    """The daily backlog with the names a support lead filters by."""
+    return _model(spark, source, settings).named_backlog.select(
+        *K, "date_day", "status", "priority", "created_channel", "assignee_name", "requester_name", "group_name",
+        "organization_name", "brand_name", "ticket_form_name",
+    )
+
+
 # Marts ---------------------------------------------------------------------
 
+CONTEXT_COLUMNS = {
+    "ticket_passthrough": RECIPIENT_PASSTHROUGH[1:],
+    "user_passthrough": (PassthroughColumn("phone", alias="requester_phone"),),
+    "organization_passthrough": (PassthroughColumn("details", alias="organization_details"),),
+}
+
+
+def build_ticket_context(spark, source, settings=None) -> DataFrame:
+    """Tickets with the configured extra columns of ticket, requester and
+    organization (by default the recipient, phone and details), tags, mail
+    domains, brand and form names."""
+    settings = settings or Settings(**CONTEXT_COLUMNS)
+    return _model(spark, source, settings).ticket_context
+
+
+def build_team_scorecard(spark, source, settings=None) -> DataFrame:
+    """Monthly scorecard per support group."""
+    return _model(spark, source, settings).team_scorecard
+
+
+def build_chat_comment_metrics(spark, source, settings=None) -> DataFrame:
+    """Comment metrics over comments and live chats together."""
+    return _model(spark, source, settings).chat_comment_metrics
+
+
+def build_past_role_metrics(spark, source, settings=None) -> DataFrame:
+    """Reply metrics and roles as they were at the time."""
+    return _model(spark, source, settings).past_role_metrics
+
+
+def build_past_schedule_times(spark, source, settings=None) -> DataFrame:
+    """Business minutes per status group under the working hours of the time."""
+    return _model(spark, source, settings).past_schedule_times
+
+
 def build_ticket_enriched(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).ticket_enriched
 
@@ -438,7 +506,7 @@ def run_all_outputs(spark, source, settings=None, outputs: tuple[str, ...] = OUT
             df = getattr(m, name)
             if name == "daily_field_history":
                 path = f"{root}/{name}/run_id={run_id}"
-                write_partitioned_by_day(df.select(*history.HISTORY_COLUMNS), path, m.settings.history_rows_per_file)
+                write_partitioned_by_day(df.select(*history.history_columns(m.settings.tracked_fields)), path, m.settings.history_rows_per_file)
             else:
                 path = publish_table(df, root, name, run_id)
             written.append((name, path, spark.read.parquet(path).count()))

@@ -26,6 +26,7 @@ from deskpulse.plans.publish import new_run_id
 from deskpulse.plans.tables import SourceTables
 from deskpulse.session import delete_path, stage_root
 from deskpulse.settings import Settings, as_utc
+from deskpulse.sources.readers import apply_passthrough
 
 
 class HelpdeskModel:
@@ -175,6 +176,23 @@ class HelpdeskModel:
     def conversation_metrics(self) -> DataFrame:
         return conversations.conversation_metrics(self.classified_comments)
 
+    @cached_property
+    def chat_comment_metrics(self) -> DataFrame:
+        feed = conversations.with_chat_messages(self.src.comments, self.src.raw("ticket_chat_event"))
+        return conversations.chat_comment_metrics(
+            self._keep(conversations.classify_comments(feed, self.src.users), "classified_chats")
+        )
+
+    @cached_property
+    def past_role_metrics(self) -> DataFrame:
+        """Reply metrics and roles per ticket, by the roles people had at the time."""
+        logs = self._keep(people.role_logs(self.src.users, self.src.raw("audit_log")), "role_logs")
+        comments = self._keep(conversations.label_by_past_role(self.src.comments, logs), "comments_by_past_role")
+        counts = conversations.comment_counts(comments)
+        times = conversations.reply_time_calendar(conversations.reply_pairs(comments, self.src.tickets))
+        d = people.roles_at_creation(self.src.tickets, logs).join(counts, [*K], "left").join(times, [*K], "left")
+        return d.fillna(0, [c for c in counts.columns if c not in K])
+
     @cached_property
     def agent_replies(self) -> DataFrame:
         return conversations.agent_replies(self.src.comments, self.src.users)
@@ -239,6 +257,14 @@ class HelpdeskModel:
 
     @cached_property
     def clock(self) -> Clock:
+        return self._clock("business_calendar")
+
+    @cached_property
+    def past_clock(self) -> Clock:
+        """The clock under the working hours in force at the time."""
+        return self._clock("past_business_calendar", schedule_history.past_workweeks(self.src.raw("audit_log")))
+
+    def _clock(self, name: str, past_workweeks: DataFrame | None = None) -> Clock:
         as_of = as_utc(self.settings.as_of)
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -257,8 +283,9 @@ class HelpdeskModel:
             self.src.raw("daylight_time"),
             first,
             last,
+            past_workweeks,
         )
-        return Clock(self._keep(cal, "business_calendar"), self._bounds["schedules"] * weeks)
+        return Clock(self._keep(cal, name), self._bounds["schedules"] * weeks)
 
     @cached_property
     def zone_offset_periods(self) -> DataFrame:
@@ -308,6 +335,13 @@ class HelpdeskModel:
     def status_time_business(self) -> DataFrame:
         return business.status_time_business(self.business_minutes)
 
+    @cached_property
+    def past_schedule_times(self) -> DataFrame:
+        minutes = business.status_business_minutes(
+            self.status_intervals, self.ticket_schedule_intervals, self.past_clock, self.settings.as_of
+        )
+        return business.status_time_business(minutes)
+
     @cached_property
     def first_reply_business(self) -> DataFrame:
         return business.first_reply_business(self.reply_pairs, self.ticket_schedule_intervals, self.clock)
@@ -331,7 +365,10 @@ class HelpdeskModel:
 
     @cached_property
     def sla_event_rows(self) -> DataFrame:
-        return self._keep(sla.distinct_events(self.sla_events), "sla_events")
+        events = sla.distinct_events(self.sla_events)
+        if self.settings.policy_targets:
+            events = sla.with_policy_targets(events, self.src.raw("sla_policy_metric_history"))
+        return self._keep(events, "sla_events")
 
     @cached_property
     def reply_deadline_calendar(self) -> DataFrame:
@@ -371,11 +408,10 @@ class HelpdeskModel:
     @cached_property
     def sla_results(self) -> DataFrame:
         self.prepare(("status_intervals",), ("sla_event_rows",), ("clock",), ("ticket_schedule_intervals",))
-        results = sla.sla_results(
-            self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business, self.settings.as_of
+        return sla.sla_results(
+            self.sla_event_rows, self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business,
+            self.settings.as_of,
         )
-        names = self.sla_event_rows.select(*sla.EVENT_KEY, "sla_policy_name", F.col("ticket_current_priority").alias("priority_applied"))
-        return results.join(names, sla.EVENT_KEY, "left")
 
     # Daily history -------------------------------------------------------
     @cached_property
@@ -404,14 +440,43 @@ class HelpdeskModel:
     def change_snapshots(self) -> DataFrame:
         return history.change_snapshots(self.daily_change_pivot, self.settings.tracked_fields)
 
+    @property
+    def _history_days(self) -> DataFrame:
+        return history.ticket_days(self.src.tickets, self.settings.as_of, None, self.settings.extension_months)
+
+    def _history_of(self, fields: tuple[str, ...]) -> DataFrame:
+        pivot = history.daily_change_pivot(self.src.changes, fields, self.settings.as_of)
+        return history.daily_field_history(self._history_days, pivot, fields)
+
     @cached_property
     def daily_field_history(self) -> DataFrame:
-        pivot = history.daily_change_pivot(self.src.changes, self.settings.tracked_fields, self.settings.as_of)
-        return history.daily_field_history(self.ticket_days, pivot, self.settings.tracked_fields)
+        return self._history_of(self.settings.tracked_fields)
 
     @cached_property
     def ticket_backlog(self) -> DataFrame:
-        return history.ticket_backlog(self.daily_field_history, self.src.tickets, self.src.users)
+        return history.ticket_backlog(self._history_of(("status", "assignee_id", "priority")), self.src.tickets, self.src.users)
+
+    @cached_property
+    def named_backlog(self) -> DataFrame:
+        def named(table: DataFrame, id_column: str, column: str, name: str) -> DataFrame:
+            return table.select("source_relation", F.col(id_column).alias(column), F.col(name).alias(column.replace("_id", "_name")))
+
+        labels = self.src.raw("record_label")
+        names = {
+            "requester_id": named(self.src.users, "user_id", "requester_id", "name"),
+            "group_id": self.live_groups,
+            "organization_id": named(self.src.organizations, "organization_id", "organization_id", "organization_name"),
+            "brand_id": people.newest_labels(labels, "brand", "brand_name"),
+            "ticket_form_id": people.newest_labels(labels, "ticket_form", "ticket_form_name"),
+        }
+        days = self._history_of(("status", "assignee_id", "priority", "group_id"))
+        backlog = history.ticket_backlog(days, self.src.tickets, self.src.users)
+        return history.named_backlog(backlog, days, self.src.tickets, names)
+
+    def tracked_field_history(self, fields: tuple[str, ...], attributes: tuple[str, ...]) -> DataFrame:
+        return history.tracked_field_history(
+            self._history_days, self.src.changes, self.src.users, self.src.organizations, fields, attributes, self.settings.as_of
+        )
 
     # Marts ---------------------------------------------------------------
     @cached_property
@@ -428,6 +493,32 @@ class HelpdeskModel:
             self.latest_forms,
         )
 
+    @cached_property
+    def ticket_context(self) -> DataFrame:
+        s = self.settings
+        labels = self.src.raw("record_label")
+        return marts.ticket_context(
+            apply_passthrough(
+                self.src.raw("ticket"), ["source_relation", F.col("id").alias("ticket_id"), *marts.CONTEXT_IDS], s.ticket_passthrough
+            ),
+            apply_passthrough(self.src.raw("users"), ["source_relation", F.col("id").alias("requester_id")], s.user_passthrough),
+            apply_passthrough(
+                self.src.raw("organization"), ["source_relation", F.col("id").alias("organization_id")], s.organization_passthrough
+            ),
+            people.joined_labels(labels, "user_tag", "user_id", "requester_tags").withColumnRenamed("user_id", "requester_id"),
+            people.joined_labels(labels, "organization_tag", "organization_id", "organization_tags"),
+            people.joined_labels(labels, "domain_name", "organization_id", "organization_domain_names"),
+            people.newest_labels(labels, "brand", "brand_name"),
+            people.newest_labels(labels, "ticket_form", "ticket_form_name"),
+        )
+
+    @cached_property
+    def team_scorecard(self) -> DataFrame:
+        return marts.team_scorecard(
+            self.src.tickets, self.src.raw("agent_group"), self.resolution_events, self.reply_time_calendar,
+            self.resolution_time_calendar, self.status_time_calendar, self.satisfaction_history,
+        )
+
     @cached_property
     def ticket_aging(self) -> DataFrame:
         return marts.ticket_aging(self.src.tickets, self.src.users, self.settings.as_of)

@@ -33,20 +33,20 @@ def latest_stored_day(spark: SparkSession, table_path: str) -> dt.date | None:
 
 
 def recompute_from(
-    changes: DataFrame, tickets: DataFrame, settings: Settings, first_day: dt.date, spine_first: dt.date
+    changes: DataFrame, tickets: DataFrame, settings: Settings, first_day: dt.date
 ) -> DataFrame:
     """Daily history rows with ``date_day >= first_day``, equal to a full
     build: the state at the start of ``first_day`` comes from the change log
     (so late-landed older changes are included) and later days are filled
     forward from it."""
     fields = settings.tracked_fields
-    days = history.ticket_days(tickets, settings.as_of, spine_first, settings.extension_months).filter(
+    days = history.ticket_days(tickets, settings.as_of, None, settings.extension_months).filter(
         F.col("date_day") >= F.lit(first_day)
     )
     recent = changes.filter(F.to_date("updated") >= F.lit(first_day))
     pivot = history.daily_change_pivot(recent, fields, settings.as_of)
     seed = history.state_before(changes, fields, first_day, settings.as_of)
-    return history.daily_field_history(days, pivot, fields, seed=seed).select(*history.HISTORY_COLUMNS)
+    return history.daily_field_history(days, pivot, fields, seed=seed).select(*history.history_columns(fields))
 
 
 def refresh_daily_field_history(
@@ -71,8 +71,7 @@ def refresh_daily_field_history(
         append_progress(
             spark, log, {"attempt": attempt, "state": "started", "from_day": start.isoformat(), "at": dt.datetime.now(dt.timezone.utc).isoformat()}
         )
-    spine_first = history.spine_first_day(tickets, settings.as_of, settings.lookback_years)
-    rows = recompute_from(changes, tickets, settings, start, spine_first)
+    rows = recompute_from(changes, tickets, settings, start)
     write_partitioned_by_day(rows, table_path, settings.history_rows_per_file, mode="overwrite")
     append_progress(spark, log, {"attempt": attempt, "state": "done", "from_day": start.isoformat(), "at": dt.datetime.now(dt.timezone.utc).isoformat()})
-    return spark.read.parquet(table_path).select(*history.HISTORY_COLUMNS)
+    return spark.read.parquet(table_path).select(*history.history_columns(settings.tracked_fields))

@@ -64,6 +64,8 @@ class Settings:
     schedule_grace_seconds: int = 5
     # How long the last schedule spell of a ticket lasts beyond as_of.
     schedule_horizon_hours: int = 1000
+    # Judge SLAs by the targets of the policy history instead of the logged ones.
+    policy_targets: bool = False
     # Where published tables go; None means "<spark.sql.warehouse.dir>/deskpulse".
     output_dir: str | None = None
     # Store intermediates shared by several outputs (change-log intervals,

@@ -92,6 +92,12 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("source_relation", _S), ("name", _S), ("brand_url", _S),
         ("subdomain", _S), ("active", _B), ("is_deleted", _B), ("synced_at", _TS),
     ),
+    # Tags and mail domains, brand names and form versions in one table.
+    "record_label": _schema(
+        ("id", _L), ("source_relation", _S), ("kind", _S), ("user_id", _L), ("organization_id", _L),
+        ("brand_id", _L), ("ticket_form_id", _L), ("label", _S), ("updated_at", _TS),
+        ("is_deleted", _B), ("synced_at", _TS),
+    ),
     "ticket_form_history": _schema(
         ("id", _L), ("source_relation", _S), ("name", _S), ("display_name", _S),
         ("active", _B), ("created_at", _TS), ("updated_at", _TS), ("is_deleted", _B),
@@ -103,16 +109,17 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("source_label", _S), ("source_type", _S), ("synced_at", _TS),
     ),
     "ticket_chat": _schema(
-        ("chat_id", _S), ("source_relation", _S), ("ticket_id", _L), ("created_at", _TS),
+        ("chat_id", _L), ("source_relation", _S), ("ticket_id", _L), ("created_at", _TS),
         ("synced_at", _TS),
     ),
     "ticket_chat_event": _schema(
-        ("chat_id", _S), ("source_relation", _S), ("actor_id", _S), ("created_at", _TS),
-        ("type", _S), ("message", _S), ("synced_at", _TS),
+        ("chat_id", _L), ("source_relation", _S), ("ticket_id", _L), ("chat_index", _I),
+        ("created_at", _TS), ("actor_id", _S), ("type", _S), ("message", _S), ("synced_at", _TS),
     ),
     "sla_policy_metric_history": _schema(
-        ("sla_policy_id", _L), ("source_relation", _S), ("metric", _S), ("priority", _S),
-        ("target", _L), ("business_hours", _B), ("updated_at", _TS), ("synced_at", _TS),
+        ("sla_policy_id", _L), ("source_relation", _S), ("sla_policy_name", _S),
+        ("sla_policy_updated_at", _TS), ("metric", _S), ("priority", _S), ("target", _L),
+        ("business_hours", _B), ("synced_at", _TS),
     ),
     "ticket_sla_policy": _schema(
         ("ticket_id", _L), ("sla_policy_id", _L), ("source_relation", _S), ("policy_applied_at", _TS),

@@ -44,7 +44,7 @@ def process_batch(
     model = HelpdeskModel(spark, source, settings.with_(stage_intermediates=False))
     model.src.override("ticket_field_history", seen)
     if not path_exists(spark, table_path):
-        rows = model.daily_field_history.select(*history.HISTORY_COLUMNS)
+        rows = model.daily_field_history.select(*history.history_columns(settings.tracked_fields))
         write_partitioned_by_day(rows, table_path, settings.history_rows_per_file)
     else:
         refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings)
@@ -79,4 +79,4 @@ def run_field_history_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path).select(*history.HISTORY_COLUMNS)
+    return spark.read.parquet(table_path).select(*history.history_columns(settings.tracked_fields))
