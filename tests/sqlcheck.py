@@ -17,6 +17,7 @@ SQL_DIR = Path(__file__).resolve().parent.parent / "deskpulse" / "operators"
 TABLES = (
     "ticket", "ticket_field_history", "ticket_comment", "ticket_tag", "ticket_schedule", "users",
     "organization", "agent_group", "schedule", "schedule_holiday", "time_zone", "daylight_time",
+    "ticket_chat_event", "audit_log", "record_label",
 )
 
 
