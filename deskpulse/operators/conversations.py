@@ -215,15 +215,13 @@ def agent_replies(comments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def chat_messages(chats: DataFrame, chat_events: DataFrame) -> DataFrame:
+def chat_messages(chat_events: DataFrame) -> DataFrame:
     """Chat messages attached to their ticket, shaped like public comments.
 
     ``chat_events`` are staged events (human actors only). Only events of
-    type ``chatmessage`` (any case) count.
+    type ``chatmessage`` (any case) count, and only in chats with a ticket.
     """
-    msgs = chat_events.filter(F.lower("type") == "chatmessage")
-    d = msgs.join(chats.select("source_relation", "chat_id", "ticket_id"), ["source_relation", "chat_id"], "inner")
-    return d.select(
+    return chat_events.filter((F.lower("type") == "chatmessage") & F.col("ticket_id").isNotNull()).select(
         "source_relation",
         "ticket_id",
         "chat_id",

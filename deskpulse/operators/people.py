@@ -71,112 +71,65 @@ def organization_profiles(
 
 
 def latest_forms(form_history: DataFrame) -> DataFrame:
-    """The newest live version of each ticket form, by update time."""
+    """The newest live version of each ticket form, by update time. Forms
+    whose versions are all deleted are left out."""
     live = form_history.filter(is_not_true("is_deleted"))
-    return (
-        live.groupBy("source_relation", F.col("id").alias("ticket_form_id"))
-        .agg(F.max_by(F.struct("name", "display_name", "active", "created_at", "updated_at"), "updated_at").alias("_f"))
-        .select("source_relation", "ticket_form_id", F.col("_f.name").alias("ticket_form_name"),
-                F.col("_f.display_name").alias("display_name"), F.col("_f.active").alias("is_active"),
-                F.col("_f.created_at").alias("created_at"), F.col("_f.updated_at").alias("updated_at"))
-    )
-
-
-ROLE_CHANGE_PATTERN = r"support role changed from (.+?) to (.+?)(?:\\n|\n|$)"
+    newest = live.groupBy("source_relation", "ticket_form_id").agg(F.max(F.struct("updated_at", "name")).alias("_f"))
+    return newest.select("source_relation", "ticket_form_id", F.col("_f.name").alias("ticket_form_name"), "_f.updated_at")
 
 
 def role_change_events(audit_log: DataFrame) -> DataFrame:
-    """Support-role changes recorded in the audit log: user, time, from and
-    to role (lower-cased, trimmed). Changes to the same role and repeats are
-    dropped. Real and escaped newlines both end a line."""
-    d = audit_log.filter(F.col("source_type") == "user").select(
-        "source_relation",
-        F.col("source_id").alias("user_id"),
-        "created_at",
-        F.lower("change_description").alias("_text"),
-    )
-    d = d.select(
-        "source_relation",
-        "user_id",
-        "created_at",
-        F.trim(F.regexp_extract("_text", ROLE_CHANGE_PATTERN, 1)).alias("from_role"),
-        F.trim(F.regexp_extract("_text", ROLE_CHANGE_PATTERN, 2)).alias("to_role"),
+    """Changes of users' support roles in the audit log: ``old`` and ``new``,
+    lower-cased. One entry can report several, one per line; lines end at a
+    line break or at the characters ``\\n``. ``created_at, id, line`` is their
+    order. Lines that change nothing are left out."""
+    lines = audit_log.filter(F.col("source_type") == "user").select(
+        "source_relation", F.col("source_id").alias("user_id"), "created_at", "id",
+        F.posexplode(F.split(F.lower("change_description"), r"\r?\n|\\n")).alias("line", "_text"),
     )
-    return d.filter((F.col("from_role") != "") & (F.col("to_role") != "") & (F.col("from_role") != F.col("to_role"))).distinct()
+    pattern = r"support role changed from (.*?) to (.*)"
+    old, new = (F.trim(F.regexp_extract("_text", pattern, i)) for i in (1, 2))
+    changes = lines.filter(F.col("_text").rlike(pattern) & (old != new))
+    return changes.select("source_relation", "user_id", "created_at", "id", "line", old.alias("old"), new.alias("new"))
 
 
 def role_history(
-    users: DataFrame,
-    role_changes: DataFrame | None,
-    as_of: dt.datetime,
-    criteria: str | None = None,
+    users: DataFrame, role_changes: DataFrame, as_of: dt.datetime, internal_users: DataFrame | None = None
 ) -> DataFrame:
     """Each user's role over time.
 
-    The first change's "from" role runs from the user's creation (or
-    1970-01-01); each "to" role runs to the next change or ``as_of``. Users
-    with no recorded change keep their current role over one interval.
-    Internal means neither 'end-user' nor 'not set' (with ``criteria``:
-    admin, agent or a criteria match).
+    The role before the first change runs from the user's creation (or
+    1970-01-01), each new role to the next change or ``as_of``. Of changes at
+    one instant the last counts. Users without a change keep their current
+    role. Internal means neither 'end-user' nor 'not set'; where a rule names
+    further ``internal_users``, it means agent, admin or one of them.
     """
-    epoch = ts(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
-    now = ts(as_of)
-    u = users.select("source_relation", "user_id", "role", "created_at", *(
-        [F.expr(criteria).alias("_match")] if criteria else []
-    ))
-    if role_changes is None:
-        spans = u.select(
-            "source_relation", "user_id", "role",
-            F.coalesce("created_at", epoch).alias("valid_starting_at"), now.alias("valid_ending_at"),
-            *(["_match"] if criteria else []),
-        )
-    else:
-        w = Window.partitionBy("source_relation", "user_id").orderBy("created_at")
-        ch = role_changes.select(
-            "source_relation", "user_id", F.col("created_at").alias("changed_at"), "from_role", "to_role"
-        )
-        ch = ch.withColumn("_rn", F.row_number().over(w.orderBy("changed_at"))).withColumn(
-            "_next", F.lead("changed_at").over(w.orderBy("changed_at"))
-        )
-        created = u.select("source_relation", "user_id", "created_at", *(["_match"] if criteria else []))
-        first = ch.filter(F.col("_rn") == 1).join(created, ["source_relation", "user_id"], "left").select(
-            "source_relation", "user_id", F.col("from_role").alias("role"),
-            F.coalesce("created_at", epoch).alias("valid_starting_at"), F.col("changed_at").alias("valid_ending_at"),
-            *(["_match"] if criteria else []),
-        )
-        later = ch.join(created, ["source_relation", "user_id"], "left").select(
-            "source_relation", "user_id", F.col("to_role").alias("role"),
-            F.col("changed_at").alias("valid_starting_at"), F.coalesce("_next", now).alias("valid_ending_at"),
-            *(["_match"] if criteria else []),
-        )
-        unchanged = u.join(ch.select("source_relation", "user_id").distinct(), ["source_relation", "user_id"], "left_anti").select(
-            "source_relation", "user_id", "role",
-            F.coalesce("created_at", epoch).alias("valid_starting_at"), now.alias("valid_ending_at"),
-            *(["_match"] if criteria else []),
-        )
-        spans = first.unionByName(later).unionByName(unchanged)
-    if criteria:
-        internal = F.coalesce(F.col("role").isin(*INTERNAL_ROLES), F.lit(False)) | F.coalesce(F.col("_match"), F.lit(False))
-    else:
-        internal = F.coalesce(~F.col("role").isin("end-user", "not set"), F.lit(False))
-    return spans.withColumn("is_internal_role", internal).drop(*(["_match"] if criteria else []))
+    keys = ["source_relation", "user_id"]
+    epoch, now = ts(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)), ts(as_of)
+    order = Window.partitionBy(*keys).orderBy("created_at", "id", "line")
+    changes = role_changes.select(
+        *keys, "old", F.col("new").alias("role"), F.col("created_at").alias("valid_starting_at"),
+        F.row_number().over(order).alias("_n"), F.lead("created_at").over(order).alias("_next"),
+    )
+    first = changes.filter(F.col("_n") == 1).select(*keys, "old", F.col("valid_starting_at").alias("_changed_at"))
+    spans = users.select(*keys, "role", "created_at").join(first, keys, "full").select(
+        *keys, F.when(F.col("_changed_at").isNull(), F.col("role")).otherwise(F.col("old")).alias("role"),
+        F.coalesce("created_at", epoch).alias("valid_starting_at"), F.coalesce("_changed_at", now).alias("valid_ending_at"),
+    )
+    later = changes.filter(F.col("_next").isNull() | (F.col("_next") > F.col("valid_starting_at")))
+    spans = spans.unionByName(later.select(*keys, "role", "valid_starting_at", F.coalesce("_next", now).alias("valid_ending_at")))
+    if internal_users is None:
+        return spans.withColumn("is_internal_role", F.coalesce(~F.col("role").isin("end-user", "not set"), F.lit(False)))
+    named = internal_users.select(*keys, F.lit(True).alias("_named")).distinct()
+    internal = F.coalesce(F.col("role").isin(*INTERNAL_ROLES), F.lit(False)) | F.col("_named").isNotNull()
+    return spans.join(named, keys, "left").withColumn("is_internal_role", internal).drop("_named")
 
 
 def role_logs(users: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Per user, ``role_log``: the current role and the logged changes of the
-    support role in order (a handful per user), for :func:`role_at`. One entry
-    can report several changes, one per line; lines end at a line break or at
-    the characters ``\\n``."""
-    lines = audit_log.filter(F.col("source_type") == "user").select(
-        "source_relation", F.col("source_id").alias("user_id"), "created_at", "id",
-        F.posexplode(F.split(F.lower("change_description"), r"\r?\n|\\n")).alias("line", "_text"),
-    )
-    pattern = r"support role changed from (.*?) to (.*)"
-    old, new = (F.trim(F.regexp_extract("_text", pattern, i)) for i in (1, 2))
-    changes = (
-        lines.filter(F.col("_text").rlike(pattern) & (old != new))
-        .groupBy("source_relation", "user_id")
-        .agg(F.array_sort(F.collect_list(F.struct("created_at", "id", "line", old.alias("old"), new.alias("new")))).alias("changes"))
+    support role in order (a handful per user), for :func:`role_at`."""
+    changes = role_change_events(audit_log).groupBy("source_relation", "user_id").agg(
+        F.array_sort(F.collect_list(F.struct("created_at", "id", "line", "old", "new"))).alias("changes")
     )
     return users.select("source_relation", "user_id", "role").join(changes, ["source_relation", "user_id"], "left").select(
         "source_relation", "user_id", F.struct("role", "changes").alias("role_log")
@@ -205,14 +158,17 @@ def roles_at_creation(tickets: DataFrame, logs: DataFrame) -> DataFrame:
     return d.select(*K, "requester_role", "submitter_role", "assignee_role")
 
 
+def live_labels(labels: DataFrame, kind: str) -> DataFrame:
+    """The labels of one kind that are not soft-deleted."""
+    return labels.filter((F.col("kind") == kind) & is_not_true("is_deleted"))
+
+
 def joined_labels(labels: DataFrame, kind: str, id_column: str, name: str) -> DataFrame:
     """The live labels of one kind (tags or mail domains) per user or
     organization, sorted and joined into one string."""
-    live = labels.filter((F.col("kind") == kind) & is_not_true("is_deleted"))
-    return live.groupBy("source_relation", id_column).agg(_joined_sorted("label").alias(name))
+    return live_labels(labels, kind).groupBy("source_relation", id_column).agg(_joined_sorted("label").alias(name))
 
 
 def newest_labels(labels: DataFrame, kind: str, name: str) -> DataFrame:
     """The newest live name of each brand or ticket form (``kind``)."""
-    live = labels.filter((F.col("kind") == kind) & is_not_true("is_deleted"))
-    return live.groupBy("source_relation", f"{kind}_id").agg(F.max_by("label", F.struct("updated_at", "id")).alias(name))
+    return live_labels(labels, kind).groupBy("source_relation", f"{kind}_id").agg(F.max_by("label", F.struct("updated_at", "id")).alias(name))

@@ -145,48 +145,18 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def sla_target_versions(policy_history: DataFrame) -> DataFrame:
     """Versioned policy targets: metric and priority lower-cased, each
     target valid until the next update of the same policy, metric and
-    priority; the newest is flagged."""
-    d = policy_history.select(
-        "source_relation",
-        "sla_policy_id",
-        F.lower("metric").alias("metric"),
-        F.lower("priority").alias("priority"),
-        "target",
-        F.col("business_hours").alias("in_business_hours"),
-        F.col("updated_at").alias("valid_starting_at"),
-    )
-    w = Window.partitionBy("source_relation", "sla_policy_id", "metric", "priority").orderBy("valid_starting_at")
-    return d.withColumn("valid_ending_at", F.lead("valid_starting_at").over(w)).withColumn(
+    priority; the newest is flagged. Copies of a version count once."""
+    key = ["source_relation", "sla_policy_id", "metric", "priority"]
+    d = policy_history.groupBy(
+        "source_relation", "sla_policy_id", F.lower("metric").alias("metric"), F.lower("priority").alias("priority"),
+        F.col("sla_policy_updated_at").alias("valid_starting_at"),
+    ).agg(F.max(F.struct("target", F.col("business_hours").alias("in_business_hours"), "sla_policy_name")).alias("_v"))
+    until = F.lead("valid_starting_at").over(Window.partitionBy(*key).orderBy("valid_starting_at"))
+    return d.select(*key, "_v.*", "valid_starting_at", until.alias("valid_ending_at")).withColumn(
         "is_most_recent_record", F.col("valid_ending_at").isNull()
     )
 
 
-def sla_effective_targets(events: DataFrame, applied_policies: DataFrame, versions: DataFrame) -> DataFrame:
-    """Replace each event's JSON target with the target of the policy
-    applied to the ticket at exactly ``sla_applied_at``, when one exists
-    (for the event's metric and priority, valid at that instant). The
-    business-hours flag is kept from the event."""
-    ap = applied_policies.select(*K, "sla_policy_id", F.col("policy_applied_at").alias("sla_applied_at"))
-    d = events.join(ap, [*K, "sla_applied_at"], "left")
-    v = versions.select(
-        F.col("source_relation").alias("_v_src"), F.col("sla_policy_id").alias("_v_policy"),
-        F.col("metric").alias("_v_metric"), F.col("priority").alias("_v_priority"),
-        F.col("target").alias("_v_target"), F.col("valid_starting_at").alias("_v_from"), F.col("valid_ending_at").alias("_v_to"),
-    )
-    cond = (
-        (d["source_relation"] == v["_v_src"])
-        & (d["sla_policy_id"] == v["_v_policy"])
-        & (d["metric"] == v["_v_metric"])
-        & (F.lower(d["ticket_current_priority"]) == v["_v_priority"])
-        & (v["_v_from"] <= d["sla_applied_at"])
-        & (F.coalesce(v["_v_to"], ts(dt.datetime(9999, 1, 1))) > d["sla_applied_at"])
-    )
-    out = d.join(v, cond, "left")
-    return out.withColumn("json_target", F.col("target")).withColumn(
-        "target", F.coalesce(F.col("_v_target"), F.col("target"))
-    ).drop("_v_src", "_v_policy", "_v_metric", "_v_priority", "_v_target", "_v_from", "_v_to")
-
-
 def with_policy_targets(events: DataFrame, policy_history: DataFrame) -> DataFrame:
     """Give each event the target that its policy had for its metric and
     priority when it was applied; without one the logged target stays. Names

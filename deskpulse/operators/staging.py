@@ -157,26 +157,6 @@ def live_brands(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_ticket_tags(raw: DataFrame) -> DataFrame:
-    return raw.select("source_relation", "ticket_id", F.col("tag").alias("tags"))
-
-
-def stage_ticket_schedules(raw: DataFrame) -> DataFrame:
-    return raw.select("source_relation", "ticket_id", "schedule_id", "created_at")
-
-
-def stage_holidays(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "source_relation",
-        F.col("id").alias("holiday_id"),
-        "schedule_id",
-        F.col("name").alias("holiday_name"),
-        F.col("start_date").alias("holiday_start_date"),
-        F.col("end_date").alias("holiday_end_date"),
-        is_true("is_deleted").alias("is_deleted"),
-    )
-
-
 def stage_chat_events(raw: DataFrame) -> DataFrame:
     """Chat events with a human actor: trigger and system actors, bare
     ``agent:`` prefixes and empty actors are dropped, and the ``agent:``
@@ -190,6 +170,7 @@ def stage_chat_events(raw: DataFrame) -> DataFrame:
     return raw.filter(keep).select(
         "source_relation",
         "chat_id",
+        "ticket_id",
         F.expr("try_cast(regexp_replace(actor_id, '^agent:', '') as bigint)").alias("actor_id"),
         "created_at",
         "type",

@@ -158,9 +158,9 @@ def agent_replies(spark, source, settings=None) -> DataFrame:
 
 
 def chat_comments(spark, source, settings=None) -> DataFrame:
-    """Chat messages attached to tickets as public comments (from the chat
-    tables, when landed)."""
-    return _model(spark, source, settings).chat_messages
+    """Chat messages attached to tickets as public comments, with the number
+    of chats per ticket."""
+    return _model(spark, source, settings).chat_comments
 
 
 # Dimensions ----------------------------------------------------------------
@@ -181,6 +181,10 @@ def organization_profiles(spark, source, settings=None) -> DataFrame:
     )
 
 
+def latest_forms(spark, source, settings=None) -> DataFrame:
+    return _model(spark, source, settings).latest_forms
+
+
 def role_history(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).role_history
 
@@ -247,6 +251,17 @@ def sla_events(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).sla_events.select(*SLA_EVENT_COLUMNS)
 
 
+def sla_target_versions(spark, source, settings=None) -> DataFrame:
+    """Targets of the SLA policies per metric and priority, each with the time it was valid."""
+    return sla.sla_target_versions(_model(spark, source, settings).src.raw("sla_policy_metric_history"))
+
+
+def sla_effective_targets(spark, source, settings=None) -> DataFrame:
+    """SLA events with the target their policy had when it was applied; the
+    logged target stays where the policy has none."""
+    return _model(spark, source, (settings or Settings()).with_(policy_targets=True)).sla_event_rows
+
+
 DEADLINE_COLUMNS = [*K, "metric", "sla_applied_at", "target", "sla_breach_at"]
 
 

@@ -199,17 +199,35 @@ class HelpdeskModel:
 
     @cached_property
     def chat_messages(self) -> DataFrame:
-        events = staging.stage_chat_events(self.src.raw("ticket_chat_event"))
-        return conversations.chat_messages(self.src.raw("ticket_chat"), events)
+        return conversations.chat_messages(staging.stage_chat_events(self.src.raw("ticket_chat_event")))
 
     @cached_property
     def chat_session_counts(self) -> DataFrame:
         return conversations.chat_session_counts(self.chat_messages, self.src.users)
 
+    @cached_property
+    def chat_comments(self) -> DataFrame:
+        """Chat messages with how many chats of their ticket there were, and
+        in how many of them agents and end-users wrote."""
+        counts = self.chat_session_counts.select(
+            *K, F.col("count_public_comments").alias("chat_session_count"),
+            F.col("count_agent_comments").alias("agent_chat_session_count"),
+            F.col("count_end_user_comments").alias("end_user_chat_session_count"),
+        )
+        return self.chat_messages.join(counts, [*K], "left")
+
     # Dimensions --------------------------------------------------------
+    def _labels(self, kind: str, id_column: str, name: str) -> DataFrame:
+        """Tags or mail domains of one kind, whether they landed in a table
+        of their own or among the labels."""
+        labels = people.live_labels(self.src.raw("record_label"), kind)
+        own = self.src.raw(kind).select("source_relation", id_column, name)
+        return own.unionByName(labels.select("source_relation", id_column, F.col("label").alias(name)))
+
     @cached_property
     def ticket_attributes(self) -> DataFrame:
-        brands = staging.live_brands(self.src.raw("brand"))
+        brands = staging.live_brands(self.src.raw("brand")).select("source_relation", "brand_id", "brand_name")
+        brands = brands.unionByName(people.newest_labels(self.src.raw("record_label"), "brand", "brand_name"))
         return people.ticket_attributes(self.src.tickets, self.src.raw("ticket_tag"), brands)
 
     @cached_property
@@ -219,17 +237,24 @@ class HelpdeskModel:
     @cached_property
     def organization_profiles(self) -> DataFrame:
         return people.organization_profiles(
-            self.src.organizations, self.src.raw("organization_tag"), self.src.raw("domain_name")
+            self.src.organizations,
+            self._labels("organization_tag", "organization_id", "tag"),
+            self._labels("domain_name", "organization_id", "domain_name"),
         )
 
     @cached_property
     def latest_forms(self) -> DataFrame:
-        return people.latest_forms(self.src.raw("ticket_form_history"))
+        columns = ["source_relation", "ticket_form_id", "name", "updated_at", "is_deleted"]
+        own = self.src.raw("ticket_form_history").withColumnRenamed("id", "ticket_form_id").select(*columns)
+        labels = self.src.raw("record_label").filter(F.col("kind") == "ticket_form").withColumnRenamed("label", "name")
+        return people.latest_forms(own.unionByName(labels.select(*columns)))
 
     @cached_property
     def role_history(self) -> DataFrame:
         changes = people.role_change_events(self.src.raw("audit_log"))
-        return people.role_history(self.src.users, changes, self.settings.as_of, self.settings.internal_user_criteria)
+        rule = self.settings.internal_user_criteria
+        named = self.src.raw("users").filter(F.expr(rule)).withColumnRenamed("id", "user_id") if rule else None
+        return people.role_history(self.src.users, changes, self.settings.as_of, named)
 
     @cached_property
     def live_groups(self) -> DataFrame:
@@ -485,7 +510,7 @@ class HelpdeskModel:
         return marts.ticket_enriched(
             self.src.tickets,
             self.ticket_attributes,
-            self.user_profiles,
+            people.user_profiles(self.src.users, self._labels("user_tag", "user_id", "tag")),
             self.organization_profiles,
             self.live_groups,
             self.satisfaction_history,

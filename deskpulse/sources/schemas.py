@@ -108,10 +108,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("change_description", _S), ("created_at", _TS), ("source_id", _L),
         ("source_label", _S), ("source_type", _S), ("synced_at", _TS),
     ),
-    "ticket_chat": _schema(
-        ("chat_id", _L), ("source_relation", _S), ("ticket_id", _L), ("created_at", _TS),
-        ("synced_at", _TS),
-    ),
     "ticket_chat_event": _schema(
         ("chat_id", _L), ("source_relation", _S), ("ticket_id", _L), ("chat_index", _I),
         ("created_at", _TS), ("actor_id", _S), ("type", _S), ("message", _S), ("synced_at", _TS),
@@ -121,13 +117,6 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("sla_policy_updated_at", _TS), ("metric", _S), ("priority", _S), ("target", _L),
         ("business_hours", _B), ("synced_at", _TS),
     ),
-    "ticket_sla_policy": _schema(
-        ("ticket_id", _L), ("sla_policy_id", _L), ("source_relation", _S), ("policy_applied_at", _TS),
-        ("synced_at", _TS),
-    ),
-    "sla_policy": _schema(
-        ("id", _L), ("source_relation", _S), ("title", _S), ("synced_at", _TS),
-    ),
 }
 
 # Tables every connection is expected to land. The others are optional.
