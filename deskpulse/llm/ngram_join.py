@@ -108,7 +108,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.tobytes() for texts in slices(batch.column(1)) for s in _shingle_sets(texts, n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), *batch.columns[2:]], names=["id", "shingles", "is_a", "is_b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +120,14 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    full = stored(documents.join(wanted, "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, shingles binary"), "shingles")
-    sided = pairs.join(full.toDF("a", "one"), "a").join(full.toDF("b", "two"), "b").select("a", "b", "one", "two")
+    # Many documents are compared with few central ones, so the sets of each
+    # side are kept apart: a set is only shuffled for the side it stands on.
+    sides = pairs.select(F.col("a").alias("id"), F.lit(True).alias("is_a"), F.lit(False).alias("is_b"))
+    sides = sides.union(pairs.select("b", F.lit(False), F.lit(True))).groupBy("id").agg(F.max("is_a").alias("is_a"), F.max("is_b").alias("is_b"))
+    texts = documents.join(sides, "id").select("id", "text", "is_a", "is_b")
+    full = stored(texts.mapInArrow(sets, "id long, shingles binary, is_a boolean, is_b boolean"), "shingles")
+    one, two = (full.where(side).select("id", "shingles") for side in ("is_a", "is_b"))
+    sided = pairs.join(one.toDF("a", "one"), "a").join(two.toDF("b", "two"), "b").select("a", "b", "one", "two")
     return sided.mapInArrow(compare, "a long, b long")
 
 
