@@ -26,9 +26,23 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _PARTS = re.compile(r"[a-z]+")
 # Elements that don't end a block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 _HIDDEN = frozenset("head script style noscript template svg iframe object select textarea title".split())
+# What can stand in hidden elements that may lack an end tag: any other element ends them.
+_CONTENT = {
+    "head": frozenset("base basefont bgsound link meta noframes noscript script style template title".split()),
+    "object": frozenset(["param"]),
+    "select": frozenset("hr optgroup option script template".split()),
+    "svg": frozenset(
+        "a animate animatemotion animatetransform circle clippath defs desc ellipse feblend fecolormatrix fecomponenttransfer fecomposite"
+        " feconvolvematrix fediffuselighting fedisplacementmap fedistantlight fedropshadow feflood fefunca fefuncb fefuncg fefuncr"
+        " fegaussianblur feimage femerge femergenode femorphology feoffset fepointlight fespecularlighting fespotlight fetile feturbulence"
+        " filter foreignobject g image line lineargradient marker mask metadata mpath path pattern polygon polyline radialgradient rect"
+        " script set stop style svg switch symbol text textpath title tspan use view".split()
+    ),
+}
+_PAIRED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|iframe|noscript)\b.*?(?:</\1|\Z)|<(/?)(object|select|svg)(?=[\s/>])", re.I | re.S)
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
 
@@ -39,13 +53,31 @@ class Block:
     linked: int
 
 
+def _never_closed(page: str) -> set[int]:
+    """Where objects, selects and drawings start that have no end tag."""
+    starts: dict[str, list[int]] = {"object": [], "select": [], "svg": []}
+    for tag in _PAIRED.finditer(page):
+        if tag[3]:
+            same = starts[tag[3].lower()]
+            if not tag[2]:
+                same.append(tag.start())
+            elif same:
+                same.pop()
+    return {at for same in starts.values() for at in same}
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page: what stands between two tags of elements
     that aren't inline, with character references decoded and white space
-    turned into single spaces. Unclosed elements are closed by their parents."""
+    turned into single spaces. Unclosed elements are closed by their parents;
+    a head, and an object, select or drawing without an end tag, also by the
+    first thing that cannot stand in it."""
     blocks, pieces, linked = [], [], 0
     stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
     hidden = links = at = 0
+    # Depth of the hidden element that ends without an end tag, if one is open.
+    loose = 0
+    unclosed: set[int] | None = None
 
     def end_block() -> None:
         nonlocal linked
@@ -62,11 +94,19 @@ def page_blocks(page: str) -> list[Block]:
         name = match[2]
         if name is None:
             token = match[0]
+            if loose and hidden == 1 and stack[loose][0] in ("head", "object") and (token[0] != "<" or token == "<") and not token.isspace():
+                del stack[loose:]
+                hidden = loose = 0
+                path = stack[-1][1]
             if (token[0] != "<" or token == "<") and not hidden:
                 pieces.append(token)
                 linked += len(token) if links else 0
             continue
         name = name.lower()
+        if loose and hidden == 1 and not match[1] and name not in _CONTENT[stack[loose][0]]:
+            del stack[loose:]
+            hidden = loose = 0
+            path = stack[-1][1]
         if name in _INLINE:
             if name == "br":
                 pieces.append(" ")
@@ -79,17 +119,29 @@ def page_blocks(page: str) -> list[Block]:
             if depth:
                 hidden -= sum(t in _HIDDEN for t, _ in stack[depth:])
                 del stack[depth:]
+                loose = loose if loose < depth else 0
             links = 0
         elif name not in _VOID:
             if name in _RAW:
                 close = _RAW[name].search(page, at)
                 at = close.end() if close else len(page)
                 continue
+            ends_early = name == "head"
+            if name in _CONTENT and not ends_early:
+                if name == "svg" and match[3].endswith("/"):
+                    path = stack[-1][1]
+                    continue
+                unclosed = _never_closed(page) if unclosed is None else unclosed
+                ends_early = match.start() in unclosed
+            if ends_early and loose:
+                continue
             if stack[-1][0] == "p" or stack[-1][0] == name in ("li", "dt", "dd", "td", "th", "tr", "option"):
                 stack.pop()
             words = {w for m in _NAMES.findall(match[3]) for w in _PARTS.findall("".join(m).lower())} if match[3] else ()
             stack.append((name, (*stack[-1][1], name, *sorted("." + w for w in words))))
             hidden += name in _HIDDEN
+            if ends_early and hidden == 1:
+                loose = len(stack) - 1
         path = stack[-1][1]
     end_block()
     return blocks

@@ -58,3 +58,17 @@ def test_main_text_of_unseen_pages(spark):
     found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), model).collect()}
     assert {i: found[i] for i in range(100, 120)} == {i: page(i)[1] for i in range(100, 120)} and found[1] == found[2] == ""
     assert [b.text for b in page_blocks("<ul><li>a<li>b &lt;</ul>c<br>d<style>x</style>")] == ["a", "b <", "c d"]
+
+
+def test_elements_without_an_end_tag_hide_nothing_else():
+    def found(page):
+        return [b.text for b in page_blocks(page)]
+
+    closed = page_blocks("<html><head><meta charset=utf-8><title>T</title></head><body><p>a</body></html>")
+    assert page_blocks("<html><head><meta charset=utf-8><title>T</title><body><p>a</body></html>") == closed
+    assert found("<head><title>T</title><template><p>x</template><div>a</div>") == ["a"]
+    assert found("<head><title>T</title>a <b>b</b><p>c") == ["a b", "c"]
+    assert found("<div><svg><path d=''><text>x</text><p>a</p><svg/><p>b</p></div>") == ["a", "b"]
+    assert found("<div><select><option>x<option>y<p>a</p></div><select><option>z</select>") == ["a"]
+    assert found("<div><object data=d><param name=n>a<p>b</p></div>") == ["a", "b"]
+    assert found("<svg><foreignObject><p>x</p></foreignObject></svg><object><p>y</p></object><p>a") == ["a"]
