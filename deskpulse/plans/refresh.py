@@ -2,7 +2,8 @@
 
 A refresh reads the latest stored day ``L``, recomputes every day from ``L``
 on from the full change log, and upserts those rows by rewriting only the
-date partitions from ``L`` on. Days before ``L`` keep their stored values.
+date partitions from ``L`` on. Days before ``L`` keep their stored values. A
+caller that knows of changes to earlier days can have it start there.
 
 Restarts are safe: before writing, the refresh appends ``L`` to a progress
 log next to the table; a run that finds an unfinished attempt reuses that
@@ -55,8 +56,11 @@ def refresh_daily_field_history(
     changes: DataFrame,
     tickets: DataFrame,
     settings: Settings,
+    first_changed_day: dt.date | None = None,
 ) -> DataFrame:
-    """Refresh the stored table at ``table_path`` in place and return it."""
+    """Refresh the stored table at ``table_path`` in place and return it.
+    It starts at the latest stored day, or at ``first_changed_day`` if that
+    is earlier."""
     log = progress_path(table_path)
     records = read_progress(spark, log)
     pending = [r for r in records if r.get("state") == "started"]
@@ -65,8 +69,10 @@ def refresh_daily_field_history(
     if unfinished:
         attempt = unfinished[-1]["attempt"]
         start = dt.date.fromisoformat(unfinished[-1]["from_day"])
+        start = min(start, first_changed_day or start)
     else:
         start = latest_stored_day(spark, table_path)
+        start = min(start, first_changed_day or start)
         attempt = f"{as_utc(settings.as_of).isoformat()}|{start}|{len(records)}"
         append_progress(
             spark, log, {"attempt": attempt, "state": "started", "from_day": start.isoformat(), "at": dt.datetime.now(dt.timezone.utc).isoformat()}

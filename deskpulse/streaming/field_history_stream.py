@@ -3,7 +3,9 @@
 The change log arrives as Parquet files in sync order. Each micro-batch is
 first recorded in a "seen changes" table (partitioned by batch id, so a
 reprocessed batch rewrites only its own partition), then the stored daily
-history is refreshed from every change seen up to that batch. Structured
+history is refreshed from every change seen up to that batch, starting at the
+earliest day that the batch changes: open tickets have rows up to the present
+from the first batch on, so later changes fall on stored days. Structured
 Streaming's checkpoint records which files each batch consumed, so a
 restart resumes after the last committed batch and a replayed batch gives
 the same table.
@@ -47,7 +49,9 @@ def process_batch(
         rows = model.daily_field_history.select(*history.history_columns(settings.tracked_fields))
         write_partitioned_by_day(rows, table_path, settings.history_rows_per_file)
     else:
-        refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings)
+        new = spark.read.parquet(seen_path).filter(F.col("batch_id") == int(batch_id))
+        first = new.filter(F.col("field_name").isin(*settings.tracked_fields)).agg(F.to_date(F.min("updated")).alias("d")).collect()[0]["d"]
+        refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings, first)
 
 
 def run_field_history_stream(

@@ -1,7 +1,6 @@
 """The streaming refresh of the daily history: consuming the whole change
-log in one batch gives the full build, consuming it in several batches
-gives the batch-by-batch refresh, and a restart after the last batch
-changes nothing."""
+log in one batch or in several gives the full build on every day, and a
+restart after the last batch changes nothing."""
 
 from __future__ import annotations
 
@@ -31,7 +30,7 @@ def test_one_batch_equals_full_build_and_restart_is_idempotent(spark, data_dir,
     assert _rows(run_field_history_stream(*args)) == streamed
 
 
-def test_batches_in_sync_order_keep_earlier_days(spark, data_dir, scratch):
+def test_batches_in_sync_order_equal_a_full_build(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     changes = spark.read.parquet(os.path.join(source, "ticket_field_history.parquet"))
@@ -43,7 +42,4 @@ def test_batches_in_sync_order_keep_earlier_days(spark, data_dir, scratch):
         spark, os.path.join(root, "in", "batch_*"), source, table, os.path.join(root, "checkpoint")
     ))
     full = _rows(HelpdeskModel(spark, source).daily_field_history)
-    # Keys are the same: the change log does not decide which ticket days exist.
-    assert [r[:3] for r in streamed] == [r[:3] for r in full]
-    latest_before_last_batch = max(r[2] for r in full)
-    assert [r for r in streamed if r[2] >= latest_before_last_batch] == [r for r in full if r[2] >= latest_before_last_batch]
+    assert streamed == full
