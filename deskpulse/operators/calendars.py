@@ -174,6 +174,22 @@ transform(_merged, (p, i) -> named_struct(
   'c', aggregate(slice(_merged, 1, i), 0L, (a, q) -> a + (q.e - q.s))))
 """
 
+# Of each version of a schedule, the shifts on the days it was in force. An
+# open end is null, which greatest and least pass over.
+_SHIFTS_IN_FORCE = f"""
+flatten(transform(
+  concat(
+    filter(
+      coalesce(_past, array()),
+      v -> v.until_us > week_start_us AND (v.from_us IS NULL OR v.from_us < week_start_us + {MICROS_PER_WEEK}L)),
+    array(named_struct('from_us', _live_from_us, 'until_us', cast(null as bigint), 'shifts', local_shifts))),
+  v -> filter(
+    transform(v.shifts, x -> named_struct(
+      's', greatest(x.s, (v.from_us - week_start_us) div {MICROS_PER_MINUTE}L),
+      'e', least(x.e, (v.until_us - week_start_us) div {MICROS_PER_MINUTE}L))),
+    x -> x.e > x.s)))
+"""
+
 
 def business_calendar(
     schedules: DataFrame,
@@ -195,8 +211,8 @@ def business_calendar(
 
     Deleted schedules and schedules whose zone is unknown have no rows, so
     they give no working time. Zone names match case-insensitively.
-    With ``past_workweeks``, a week uses the shifts that were in force on its
-    Saturday instead of today's.
+    With ``past_workweeks``, each day uses the shifts that were in force on
+    its date instead of today's.
     """
     shifts = (
         schedules.filter(is_not_true("is_deleted"))
@@ -222,13 +238,13 @@ def business_calendar(
         F.explode(F.sequence(F.lit(first_week_micros), F.lit(last_week_micros), F.lit(MICROS_PER_WEEK))),
     )
     if past_workweeks is not None:
-        saturday = F.date_add(F.to_date(F.timestamp_micros("week_start_us")), 6)
-        in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= saturday)) & (F.col("valid_until") > saturday)
-        past = past_workweeks.select(
-            F.col("source_relation").alias("_account"), F.col("schedule_id").alias("_schedule"), "valid_from", "valid_until", "past_shifts"
+        keys = ["source_relation", "schedule_id"]
+        from_us, until_us = (F.unix_date(c).cast("bigint") * MICROS_PER_DAY for c in ("valid_from", "valid_until"))
+        past = past_workweeks.groupBy(*keys).agg(
+            F.collect_list(F.struct(from_us.alias("from_us"), until_us.alias("until_us"), F.col("past_shifts").alias("shifts"))).alias("_past"),
+            F.max(until_us).alias("_live_from_us"),
         )
-        same = (F.col("source_relation") == F.col("_account")) & (F.col("schedule_id") == F.col("_schedule"))
-        weeks = weeks.join(past, same & in_force, "left").withColumn("local_shifts", F.coalesce("past_shifts", "local_shifts"))
+        weeks = weeks.join(past, keys, "left").withColumn("local_shifts", F.expr(_SHIFTS_IN_FORCE)).drop("_past", "_live_from_us")
     # Offset in force at the end of the week: the daylight period, if any,
     # that holds the week's last instant.
     dl = zone_daylight_periods(daylight).select(

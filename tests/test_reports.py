@@ -18,28 +18,44 @@ def test_exact_median(spark):
 
 def test_past_weeks_use_the_hours_of_the_time(spark, scratch):
     """Monday mornings had two working hours until the edit of 15 January."""
-    def edit(i, day, hours):
+    edits = (("2024-01-02", '{:mon=&gt;{"09:00"=&gt;"11:00"}}'), ("2024-01-15", '{:mon=&gt;{"09:00"=&gt;"17:00"}}'))
+    assert _past_minutes(spark, scratch, ("2024-01-08", "2024-01-22"), edits) == {1: 120.0, 2: 480.0}
+
+
+def test_an_edit_within_a_week_counts_from_its_day(spark, scratch):
+    """Two working hours a day, four from Wednesday and eight from Friday on."""
+    def week(close):
+        return "{%s}" % ", ".join(':%s=&gt;{"09:00"=&gt;"%s"}' % (d, close) for d in ("mon", "tue", "wed", "thu", "fri"))
+
+    days = ("2024-01-05", "2024-01-09", "2024-01-10", "2024-01-11", "2024-01-12", "2024-01-15")
+    edits = (("2024-01-02", week("11:00")), ("2024-01-10", week("13:00")), ("2024-01-12", week("17:00")))
+    assert _past_minutes(spark, scratch, days, edits) == {1: 120.0, 2: 120.0, 3: 240.0, 4: 240.0, 5: 480.0, 6: 480.0}
+
+
+def _past_minutes(spark, scratch, days, edits):
+    """Business minutes of one ticket for each day, open on that day."""
+    def edit(i, day, workweek):
         # Made-up audit entries in the format of the log.
         return {
             "id": i, "source_relation": "acme", "created_at": t(f"{day} 09:00"), "source_id": 1,
-            "source_type": "business_hours/workweek", "change_description": 'Workweek changed from {} to {:mon=&gt;{%s}}' % hours,
+            "source_type": "business_hours/workweek", "change_description": f"Workweek changed from {{}} to {workweek}",
         }
 
     spell = {"source_relation": "acme", "field_name": "status", "value": "open"}
     tables = {
-        "ticket": [{"id": i, "source_relation": "acme", "created_at": t(f"{day} 00:00"), "status": "solved"} for i, day in ((1, "2024-01-08"), (2, "2024-01-22"))],
+        "ticket": [{"id": i, "source_relation": "acme", "created_at": t(f"{day} 00:00"), "status": "solved"} for i, day in enumerate(days, 1)],
         "ticket_field_history": [
-            row for i, day in ((1, "2024-01-08"), (2, "2024-01-22")) for row in (
+            row for i, day in enumerate(days, 1) for row in (
                 {**spell, "ticket_id": i, "updated": t(f"{day} 00:00")},
                 {**spell, "ticket_id": i, "updated": t(f"{day} 23:00"), "value": "solved"},
             )
         ],
         "schedule": weekday_shifts(1, 540, 1020),
         "time_zone": UTC_ZONE,
-        "audit_log": [edit(1, "2024-01-02", '"09:00"=&gt;"11:00"'), edit(2, "2024-01-15", '"09:00"=&gt;"17:00"')],
+        "audit_log": [edit(i, *e) for i, e in enumerate(edits, 1)],
     }
     rows = jobs.build_past_schedule_times(spark, write_tables(spark, scratch, tables)).collect()
-    assert {r["ticket_id"]: r["open_status_duration_in_business_minutes"] for r in rows} == {1: 120.0, 2: 480.0}
+    return {r["ticket_id"]: r["open_status_duration_in_business_minutes"] for r in rows}
 
 
 def test_policy_target_replaces_the_logged_one(spark, scratch):
