@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_near_duplicate
 from deskpulse.llm.decontamination import find_benchmark_passages
 from deskpulse.llm.language_id import identify_language, train_language_model
 from deskpulse.llm.mixing import mix_sources
@@ -55,6 +56,13 @@ def test_near_duplicates_match_all_pairs(documents, texts, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_only_copies_leave_the_corpus(spark):
+    copies = " ".join(map(str, range(40)))
+    rows = [(3, copies), (2, copies), (5, "another text"), (None, copies), (None, "a text without an id"), (7, None)]
+    kept = keep_one_near_duplicate(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], *rows[2:]]))
+
+
 def test_repeated_passages_match_every_string(documents, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
