@@ -37,8 +37,9 @@ def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_
     with the largest id is written as a response; the others become revisit
     records that refer to it and carry no payload. A null payload is empty, a
     null address is written as ``about:blank``, and line breaks and spaces in
-    addresses are percent-encoded. Pages need an id; rows without one are
-    left out. Files are written by Spark's text writer, so ``path`` may lie in
+    addresses are percent-encoded. Pages need an id of their own: rows without
+    one are left out, and captures that share one can't be told apart when
+    they are read back. Files are written by Spark's text writer, so ``path`` may lie in
     any store that Spark reaches.
     """
     captures = pages.select(F.col(page_id).cast("long").alias("id"), F.coalesce(F.col(url), F.lit("about:blank")).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html")).where("id is not null")
@@ -116,7 +117,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         if rows:
             yield batch_of(rows)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(run, _RECORD)
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path).select("content").mapInArrow(run, _RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ def test_archives_give_pages_back(spark, scratch):
     assert all(r["request"] and f"page-id: {k}" in r["metadata"]["fields"] for k, r in found.items())
 
 
+def test_plain_archives_are_read(spark, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    # A made-up record.
+    with open(os.path.join(folder, "one.warc"), "wb") as file:
+        file.write(b"WARC/1.1\r\nWARC-Type: metadata\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n")
+    assert [(r["record_id"], r["fields"]) for r in read_records(spark, folder).collect()] == [("<urn:a>", "a: b")]
+
+
 def test_chat_texts_round_trip(spark):
     # Made-up turns that imitate the template's marks.
     texts = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "", None, "[ROLE]x[TEXT]", "[", "\\"]
