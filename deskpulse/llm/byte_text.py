@@ -62,13 +62,18 @@ class TextSlice:
 
     def prefix_hash(self, lower: bool = False) -> np.ndarray:
         """Cumulative polynomial hash of the bytes, for ``span_hash``."""
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _power("up", len(self.data)), out=out[1:])
-        return out
+        return prefix_hash((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data])
+
+
+def prefix_hash(values: np.ndarray) -> np.ndarray:
+    """Cumulative polynomial hash of a series of 64-bit values, for ``span_hash``."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("up", len(values)), out=out[1:])
+    return out
 
 
 def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of each byte span ``[start, end)``; equal bytes give equal hashes."""
+    """Hash of each span ``[start, end)``; equal contents give equal hashes."""
     return mix((prefix[end] - prefix[start]) * _power("down", len(prefix))[start] + (end - start).astype(np.uint64))
 
 
@@ -115,18 +120,18 @@ def byte_class(excluded: list[tuple[int, int]]) -> np.ndarray:
 class Words:
     """The words of a slice: maximal runs of word bytes within a document.
 
-    ``hashes`` are those of the words with A-Z lower-cased; words of document
-    ``i`` have the indexes ``first[i]`` to ``first[i + 1] - 1``.
+    ``hashes`` are those of the words, by default with A-Z lower-cased; words
+    of document ``i`` have the indexes ``first[i]`` to ``first[i + 1] - 1``.
     """
 
-    def __init__(self, texts: TextSlice, word_bytes: np.ndarray):
+    def __init__(self, texts: TextSlice, word_bytes: np.ndarray, lower: bool = True):
         inside = np.zeros(len(texts.data) + 2, bool)
         inside[1:-1] = word_bytes[texts.data]
         cut = np.zeros(len(texts.data) + 1, bool)
         cut[texts.offsets] = True
         self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
         self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-        self.hashes = span_hash(texts.prefix_hash(lower=True), self.start, self.end)
+        self.hashes = span_hash(texts.prefix_hash(lower), self.start, self.end)
         self.first = np.searchsorted(self.start, texts.offsets)
 
 

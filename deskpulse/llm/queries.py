@@ -10,8 +10,11 @@ from deskpulse.llm.chat_format import format_turns, read_back
 from deskpulse.llm.decontamination import find_benchmark_passages
 from deskpulse.llm.html_extraction import extract_main_text, train_extraction_model
 from deskpulse.llm.language_id import held_out, identify_language, train_language_model
+from deskpulse.llm.merkle_manifest import folded_root, membership_proofs, row_digest
 from deskpulse.llm.mixing import mix_sources
+from deskpulse.llm.nearest_neighbours import nearest_neighbours
 from deskpulse.llm.ngram_join import near_duplicate_components
+from deskpulse.llm.periodic_runs import find_periodic_runs
 from deskpulse.llm.shared import new_folder
 from deskpulse.llm.suffix_dedup import remove_repeated_passages
 from deskpulse.llm.toxicity import score_toxicity, train_toxicity_model
@@ -43,6 +46,13 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     return top_k_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def euclidean_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The ten vectors nearest to each query (ids divisible by 100) by Euclidean
+    distance."""
+    vectors = table(spark, source, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Write every page to WARC archives, read them back and report size,
     digest and record type of each capture."""
@@ -117,3 +127,36 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def main_texts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Main text of every page, by a model trained on labelled pages."""
     return extract_main_text(pages, train_extraction_model(labelled))
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Stretches of six or more words that hold the same words four times or
+    more in a row: their number, the longest one (the first, if several are)
+    and digests of all of them and of the text without the repeats."""
+    found = find_periodic_runs(documents, min_length=6, min_repeats=4)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def verified_copies(documents: DataFrame) -> DataFrame:
+    """Check a copy of the documents against their manifest.
+
+    ``copied_text`` is each document's text as found in the copy. A document is
+    verified if the manifest's root follows from its copy and its proof.
+    """
+    others = ("doc_id", "source", "lang", "n_chars")
+    rows = documents.select("doc_id", "source", row_digest(*others, "text").alias("leaf"), row_digest(*others, "copied_text").alias("copy"))
+    proofs = membership_proofs(rows, group="source", order="doc_id", digest="leaf", keep=("doc_id", "leaf", "copy"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proofs.withColumn("folded_root", folded_root("copy", "proof")).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
