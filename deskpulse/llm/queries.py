@@ -17,7 +17,7 @@ from deskpulse.llm.ngram_join import near_duplicate_components
 from deskpulse.llm.periodic_runs import find_periodic_runs
 from deskpulse.llm.shared import new_folder
 from deskpulse.llm.suffix_dedup import remove_repeated_passages
-from deskpulse.llm.toxicity import score_toxicity, train_toxicity_model
+from deskpulse.llm.toxicity import draw_labels, score_toxicity, train_toxicity_model
 from deskpulse.llm.vector_search import quantize, top_k_inner_products
 from deskpulse.llm.warc import assemble_captures, read_records, write_archives
 
@@ -106,7 +106,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     ids are never learned."""
     documents = table(spark, source, "documents").select("doc_id", "text")
     labels = table(spark, source, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = train_toxicity_model(documents.join(labels, "doc_id"))
+    model = train_toxicity_model(documents.join(F.broadcast(draw_labels(labels)), "doc_id"), max_rows=None)
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

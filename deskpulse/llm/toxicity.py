@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from deskpulse.llm.byte_text import TextSlice, distinct, slices
 from deskpulse.llm.char_grams import CharGrams
+from deskpulse.llm.shared import stored
 from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 
 
@@ -59,6 +60,14 @@ def _fit(documents: np.ndarray, features: np.ndarray, ratio: np.ndarray, labels:
     return weight[:-1] * ratio, float(weight[-1])
 
 
+def draw_labels(labels: DataFrame, key: str = "doc_id", max_rows: int = 40_000) -> DataFrame:
+    """About ``max_rows`` of the labels, or all if there are fewer, drawn by a
+    hash of ``key``; of a repeated key one row. Labels are small rows: joining
+    the drawn ones with the texts spares a shuffle of all texts."""
+    share = min(1.0, max_rows / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates([key])
+
+
 def train_toxicity_model(
     labelled: DataFrame,
     text: str = "text",
@@ -66,7 +75,7 @@ def train_toxicity_model(
     lengths: tuple[int, ...] = (4, 5),
     bits: int = 18,
     features: int = 2000,
-    max_rows: int = 40_000,
+    max_rows: int | None = 40_000,
     smoothing: float = 1.0,
     penalty: float = 1e-6,
     steps: int = 1500,
@@ -74,14 +83,17 @@ def train_toxicity_model(
     """Learn from texts labelled 1 (toxic) or 0.
 
     At most about ``max_rows`` labelled rows are used, drawn by a hash of their
-    text. Executors count in how many texts of each class a hash bucket occurs;
+    text; with None all are, which must then be few (see ``draw_labels``). Rows
+    with the same text and label count once. Executors count in how many texts of each class a hash bucket occurs;
     the ``features`` buckets that tell the classes apart best are kept, and the
     driver fits their weights on the sample's features. Rows without text or
     label teach nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    if max_rows is not None:
+        share = min(1.0, max_rows / max(1, rows.count()))
+        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = stored(rows.dropDuplicates(), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, (1 << bits) + 1), np.int64)
