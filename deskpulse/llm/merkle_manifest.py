@@ -189,7 +189,9 @@ def membership_proofs(rows: DataFrame, group: str, order: str, digest: str, keep
     are leaves of their own.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = _number(rows.select(tree.alias("tree"), F.struct(order, digest).alias("key"), F.col(digest).alias("digest"), F.struct(*keep).alias("row")))
+    leaves = rows.select(tree.alias("tree"), F.struct(order, digest).alias("key"), F.col(digest).alias("digest"), F.struct(*keep).alias("row"))
+    # Finding the ranges and sorting into them reads the leaves twice, so their digests are stored before.
+    leaves = _number(stored(leaves, "leaves"))
     log = write_log(leaves)
     subroots = _roots(log).select("tree", "digest")
     groups = _number(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest", F.struct(F.col("tree").alias("name"), F.col("digest").alias("subroot")).alias("row")))
