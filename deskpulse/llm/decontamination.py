@@ -4,8 +4,8 @@ A passage counts when ``window`` consecutive words of a benchmark item occur
 in a document; an item with fewer words counts as one window. Of the word
 ``gram``-grams in every such window the one with the smallest hash is kept as
 a fingerprint, on both sides. Equal windows therefore share a fingerprint, so
-joining the fingerprints and extending each hit word by word finds every
-shared window.
+joining the fingerprints and extending each hit to the windows around it finds
+every shared window.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.llm.byte_text import TextSlice, Words, byte_class, gram_hashes, slices, sliding_minimum
+from deskpulse.llm.byte_text import TextSlice, Words, byte_class, distinct, gram_hashes, slices, sliding_minimum
 
 # Words are runs of ASCII letters, digits and all non-ASCII characters.
 WORD_BYTES = byte_class([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)])
@@ -32,9 +32,7 @@ def _fingerprints(hashes: np.ndarray, first: np.ndarray, gram: int, window: int)
     """Positions of the fingerprints of texts whose words start at ``first``."""
     grams = gram_hashes(hashes, gram)
     width = window - gram + 1
-    start = np.arange(max(0, len(hashes) - window + 1))
-    inside = start + window <= first[np.searchsorted(first, start, "right")] if len(start) else np.zeros(0, bool)
-    start = start[inside]
+    start = _inside(first, len(hashes), window)
     if not len(start):
         return start
     least = sliding_minimum(grams, width)[start]
@@ -44,74 +42,78 @@ def _fingerprints(hashes: np.ndarray, first: np.ndarray, gram: int, window: int)
     return np.unique(chosen)
 
 
+def _inside(first: np.ndarray, words: int, length: int) -> np.ndarray:
+    """Starts of all series of ``length`` words that lie within one text."""
+    start = np.arange(max(0, words - length + 1))
+    return start[start + length <= first[np.searchsorted(first, start, "right")]] if len(start) else start
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    found = np.flatnonzero(keys[at] == wanted) if len(keys) else np.zeros(0, int)
+    return found, at[found]
+
+
 class BenchmarkIndex:
-    """Fingerprints of a block of benchmark items."""
+    """Fingerprints and distinct windows of a block of benchmark items.
+
+    ``windows`` has the hashes of the windows for each length, sorted, and the
+    items with window ``i`` are ``items[until[i] : until[i + 1]]``. Windows of
+    fewer words than ``window`` are whole items.
+    """
 
     def __init__(self, ids: list[str | None], texts: list[str], window: int, gram: int):
         self.ids, self.window, self.gram = np.array(ids, object), window, gram
         parts = [Words(s, WORD_BYTES) for s in slices(pa.array(texts, pa.large_string()), limit=1 << 62)]
-        self.words = parts[0].hashes if parts else np.zeros(0, np.uint64)
-        self.first = parts[0].first if parts else np.zeros(1, int)
-        length = np.diff(self.first)
-        at = _fingerprints(self.words, self.first, gram, window)
-        keys = gram_hashes(self.words, gram)[at] if len(at) else np.zeros(0, np.uint64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.at = keys[order], at[order]
-        self.short = {}
-        for n in np.unique(length[(length > 0) & (length < window)]):
-            items = np.flatnonzero(length == n)
-            keys = gram_hashes(self.words, int(n))[self.first[items]]
-            order = np.argsort(keys, kind="stable")
-            self.short[int(n)] = keys[order], items[order]
-
-    @staticmethod
-    def _join(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs (of ``wanted``, of the sorted ``keys``) with equal values."""
-        low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-        count = high - low
-        left = np.repeat(np.arange(len(wanted)), count)
-        return left, np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[left]
-
-    def spans(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end (word positions) and item of every shared run found."""
-        start, end, item = [], [], []
-        at = _fingerprints(words.hashes, words.first, self.gram, self.window)
-        if len(at) and len(self.keys):
-            grams = gram_hashes(words.hashes, self.gram)[at]
-            left, right = self._join(self.keys, grams)
-            p, q = at[left], self.at[right]
-            own = np.searchsorted(self.first, q, "right") - 1
-            document = np.searchsorted(words.first, p, "right") - 1
-            low = np.minimum(p - words.first[document], q - self.first[own])
-            high = np.minimum(words.first[document + 1] - p, self.first[own + 1] - q)
-            before, after = np.zeros(len(p), int), np.full(len(p), self.gram)
-            for step in range(1, self.window - self.gram + 1):
-                more = np.flatnonzero((before == step - 1) & (low >= step))
-                before[more] += words.hashes[p[more] - step] == self.words[q[more] - step]
-                more = np.flatnonzero((after == self.gram + step - 1) & (high >= self.gram + step))
-                after[more] += words.hashes[p[more] + after[more]] == self.words[q[more] + after[more]]
-            long = before + after >= self.window
-            start.append((p - before)[long]), end.append((p + after)[long]), item.append(own[long])
-        for n, (keys, items) in self.short.items():
-            begin = np.arange(max(0, len(words.hashes) - n + 1))
-            begin = begin[begin + n <= words.first[np.searchsorted(words.first, begin, "right")]] if len(begin) else begin
-            left, right = self._join(keys, gram_hashes(words.hashes, n)[begin])
-            start.append(begin[left]), end.append(begin[left] + n), item.append(items[right])
-        return tuple(np.concatenate(x) if x else np.zeros(0, int) for x in (start, end, item))
+        hashes, first = (parts[0].hashes, parts[0].first) if parts else (np.zeros(0, np.uint64), np.zeros(1, int))
+        at = _fingerprints(hashes, first, gram, window)
+        self.keys = distinct(gram_hashes(hashes, gram)[at]) if len(at) else np.zeros(0, np.uint64)
+        self.windows = {}
+        length = np.diff(first)
+        for n in {window, *length[(length > 0) & (length < window)].tolist()}:
+            start = _inside(first, len(hashes), n) if n == window else first[:-1][length == n]
+            key, item = gram_hashes(hashes, n)[start], np.searchsorted(first, start, "right") - 1
+            order = np.lexsort((item, key))
+            key, item = key[order], item[order]
+            fresh = np.append(True, (key[1:] != key[:-1]) | (item[1:] != item[:-1]))[: len(key)]
+            key, item = key[fresh], item[fresh]
+            begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+            self.windows[n] = key[begin], np.append(begin, len(key)), item
+
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each word lies in a shared window; the documents and items
+        that share one, each pair once for every window that they share."""
+        size = len(words.hashes)
+        change, documents, items = np.zeros(size + 1, int), [np.zeros(0, int)], [np.zeros(0, int)]
+        for n, (keys, until, item) in self.windows.items():
+            start = _inside(words.first, size, n)
+            if n == self.window:
+                # A fingerprint hit is extended to the windows around it; all others can't match.
+                at = _fingerprints(words.hashes, words.first, self.gram, n)
+                hit = at[_find(self.keys, gram_hashes(words.hashes, self.gram)[at])[0]] if len(at) else at
+                near = np.zeros(size + 1, int)
+                np.add.at(near, np.maximum(hit + self.gram - n, 0), 1), np.add.at(near, hit + 1, -1)
+                start = start[np.cumsum(near)[start] > 0]
+            found, which = _find(keys, gram_hashes(words.hashes, n)[start])
+            start = start[found]
+            np.add.at(change, start, 1), np.add.at(change, start + n, -1)
+            pairs = distinct((np.searchsorted(words.first, start, "right") - 1) * (len(keys) + 1) + which)
+            document, which = pairs // (len(keys) + 1), pairs % (len(keys) + 1)
+            count = until[which + 1] - until[which] if len(which) else which
+            documents.append(np.repeat(document, count))
+            items.append(item[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(until[which], count)])
+        return np.cumsum(change)[:-1] > 0, np.concatenate(documents), np.concatenate(items)
 
 
 def _mark(texts: TextSlice, index: BenchmarkIndex, earlier: list[dict | None]) -> Iterator[dict]:
     words = Words(texts, WORD_BYTES)
-    start, end, item = index.spans(words)
-    change = np.zeros(len(words.hashes) + 1, int)
-    np.add.at(change, start, 1), np.add.at(change, end, -1)
-    hit = np.cumsum(change)[:-1] > 0
-    document = np.searchsorted(words.first, start, "right") - 1
+    hit, document, item = index.matches(words)
     order = np.argsort(document, kind="stable")
     until = np.searchsorted(document[order], np.arange(len(texts) + 1))
     for i, before in enumerate(earlier):
         marks = hit[words.first[i] : words.first[i + 1]]
-        items = {x for x in index.ids[item[order[until[i] : until[i + 1]]]] if x is not None}
+        items = {x for x in index.ids[distinct(item[order[until[i] : until[i + 1]]])] if x is not None}
         if before is not None:
             marks = marks | np.unpackbits(np.frombuffer(before["hit_words"], np.uint8), count=len(marks)).astype(bool)
             items |= set(before["items"])

@@ -25,7 +25,10 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
 # Elements that don't end a block.
-_INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+_INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label map mark meter nobr output picture progress"
+    " q rb rp rt rtc ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+)
 _VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 _HIDDEN = frozenset("head script style noscript template svg iframe object select textarea title".split())

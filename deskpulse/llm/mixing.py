@@ -87,7 +87,8 @@ def mix_sources(
     repeated in full, and once more if it lies in the leaf's last prefix, which
     ends where the tokens come closest to the budget. Rows with equal keys
     keep one order by a hash of all columns. Nulls in level columns are names
-    of their own.
+    of their own. Columns of the input that are named like the two added ones
+    are replaced.
     """
     count = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
     names = [f"level_{i}" for i in range(1, len(levels) + 1)]
@@ -113,7 +114,7 @@ def mix_sources(
     so_far = F.sum("n_tokens").over(Window.partitionBy(*names, "slice").orderBy("draw", "tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
     ending = rows.where(cut).withColumn("more", (F.col("before") + so_far + F.col("n_tokens") / 2 <= F.col("rest")).cast("int"))
     used = settled.unionByName(ending).withColumn("epochs", (F.col("full") + F.col("more")).cast("int")).where("epochs > 0")
-    own = [F.col(f"row.`{c}`") for c in documents.columns]
+    own = [F.col(f"row.`{c}`") for c in documents.columns if c not in ("n_tokens", "epochs")]
     return used.select(*own, *[F.col(n).alias(c) for n, c in zip(names, levels) if c not in documents.columns], "n_tokens", "epochs")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.byte_text import Words, byte_class, gram_hashes, mix, slices
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.shared import stored
+from deskpulse.llm.shared import has_own_keys, stored, with_row_numbers
 from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 
 # Words are what white space (space, tab to carriage return) separates.
@@ -206,10 +206,21 @@ def near_duplicate_components(documents: DataFrame, text: str = "text", key: str
     id is its smallest document id. A document of fewer than ``n`` words has
     one shingle, its word sequence. Null texts and texts without words have
     none and stay alone, and so do rows with a null id (their component is
-    null). Rows that share an id are one document. A-Z are lower-cased. Other
-    columns are ignored.
+    null). Rows that share an id are documents of their own, so one id can occur
+    in several components. A-Z are lower-cased. Other columns are ignored.
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    if has_own_keys(rows, "id"):
+        return _components(rows, n, percent)
+    rows = with_row_numbers(rows, "id", "text", "number")
+    found = _components(rows.select(F.when(F.col("id").isNotNull(), F.col("number")).alias("id"), "text"), n, percent)
+    names = rows.where("id is not null").select("number", "id")
+    found = found.join(names.toDF("doc_id", "own"), "doc_id", "left").join(names.toDF("component_id", "first"), "component_id", "left")
+    return found.select(F.col("own").alias("doc_id"), "n_shingles", F.col("first").alias("component_id"))
+
+
+def _components(rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Components of documents ``id, text`` with ids of their own or null."""
     profiles = stored(_profiles(rows, n, percent), "profiles")
     usable = profiles.where("n_shingles > 0 and id is not null")
     # Documents with the same set are linked; the first stands for them all.

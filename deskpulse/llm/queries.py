@@ -60,11 +60,11 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     write_archives(table(spark, source, "pages"), path, date="2024-04-01T00:00:00Z")
     captures = assemble_captures(read_records(spark, path, with_payload=False))
     return captures.select(
-        F.regexp_extract("metadata.fields", r"page-id: (-?\d+)", 1).cast("long").alias("page_id"),
+        F.regexp_extract("metadata.fields", r"page-id: (-?\d*)", 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         F.col("digest").alias("payload_digest"),
         "record_type",
-        F.regexp_extract("refers_to", r":(-?\d+):", 1).cast("long").alias("refers_to"),
+        F.regexp_extract("refers_to", r"capture:(-?\d*):", 1).try_cast("long").alias("refers_to"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskpulse.llm.byte_text import TextSlice, mix, rolling_hash, slices, sliding_minimum, span_hash
-from deskpulse.llm.shared import stored
+from deskpulse.llm.shared import has_own_keys, stored, with_row_numbers
 
 ANCHOR_BYTES = 32
 _SUFFIX_BATCH = 1 << 20
@@ -243,14 +243,15 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str
     ``whole_characters`` a character stays unless all of its bytes go, and
     ``kept`` is valid UTF-8. Null texts are empty.
     Rows with a null id are kept whole and remove nothing. Rows with equal ids
-    count as one document. Other columns are ignored.
+    are documents of their own, in the order of a hash of their text; of equal
+    rows the first keeps its text. Other columns are ignored.
     """
     if min_bytes <= ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be over {ANCHOR_BYTES}")
-    rows_columns = [F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")]
-    rows = documents.select(*rows_columns)
-    others = F.struct(F.lit(0).alias("_"), *keep).alias("others")
-    repeats = _find_repeats(rows.where("id is not null"), min_bytes)
+    others = F.struct(F.col(key).cast("long").alias("_id"), F.struct(F.lit(0).alias("_"), *keep).alias("kept")).alias("others")
+    keyed = documents.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), others)
+    keyed = keyed.withColumn("id", F.col("doc_id")) if has_own_keys(keyed, "doc_id") else with_row_numbers(keyed, "doc_id", "text", "id")
+    repeats = _find_repeats(keyed.where("doc_id is not null").select("id", "text"), min_bytes)
     spans = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,8 +273,8 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", key: str
                     gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(data))))
                 rows.append((len(data), int(gone.sum()), int((np.diff(np.append(0, gone.astype(np.int8))) == 1).sum()), data[~gone].tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), *(pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds))], names=["doc_id", "others", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), *(pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds))], names=["id", "others", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = documents.select(*rows_columns, others).join(spans, "id", "left").select("id", "text", "spans", "others")
-    result = T.StructType([T.StructField("doc_id", T.LongType()), joined.schema["others"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
-    return joined.mapInArrow(remove, result).select("doc_id", *[F.col(f"others.`{c}`") for c in keep], "n_bytes", "n_removed", "n_spans", "kept")
+    joined = keyed.join(spans, "id", "left").select("id", "text", "spans", "others")
+    result = T.StructType([T.StructField("id", T.LongType()), joined.schema["others"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
+    return joined.mapInArrow(remove, result).select(F.col("others._id").alias("doc_id"), *[F.col(f"others.kept.`{c}`") for c in keep], "n_bytes", "n_removed", "n_spans", "kept")

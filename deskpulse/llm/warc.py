@@ -9,10 +9,14 @@ import hashlib
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.llm.shared import has_own_keys, with_row_numbers
+
 _END = "\r\n\r\n"
 _RECORD = "kind string, record_id string, concurrent_to string, refers_to string, uri string, digest string, payload_bytes long, payload string, fields string"
 
@@ -29,7 +33,7 @@ def _record(kind: str, record_id: Column, date: str, headers: list[Column], cont
     return F.concat(*lines, F.lit(f"Content-Type: {content_type}\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit(_END), block)
 
 
-def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_id", url: str = "url", html: str = "html", dedup_bytes: int = 0, records_per_file: int = 20_000) -> None:
+def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_id", url: str = "url", html: str = "html", dedup_bytes: int = 0, file_bytes: int = 256 << 20) -> None:
     """Write a request, a response and a metadata record for each page to
     gzipped WARC files in the new folder ``path``.
 
@@ -37,18 +41,21 @@ def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_
     with the largest id is written as a response; the others become revisit
     records that refer to it and carry no payload. A null payload is empty, a
     null address is written as ``about:blank``, and line breaks and spaces in
-    addresses are percent-encoded. Pages need an id of their own: rows without
-    one are left out, and captures that share one can't be told apart when
-    they are read back. Files are written by Spark's text writer, so ``path`` may lie in
-    any store that Spark reaches.
+    addresses are percent-encoded. Every row is a capture of its own, also if
+    it shares its id with others or has none; record ids then carry a number
+    besides. A file ends after ``file_bytes`` bytes of records (before
+    compression) or one record, if that is longer. Files are written by Spark's
+    text writer, so ``path`` may lie in any store that Spark reaches.
     """
-    captures = pages.select(F.col(page_id).cast("long").alias("id"), F.coalesce(F.col(url), F.lit("about:blank")).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html")).where("id is not null")
-    captures = captures.withColumn("digest", payload_digest(F.col("html")))
-    latest = captures.groupBy("digest").agg(F.max("id").alias("latest"), F.count("*").alias("n")).where("n > 1").select("digest", "latest")
-    repeats = F.coalesce(F.col("latest") != F.col("id"), F.lit(False)) & (F.octet_length("html") >= dedup_bytes)
+    captures = pages.select(F.col(page_id).cast("long").alias("id"), F.coalesce(F.col(url), F.lit("about:blank")).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
+    captures = captures.withColumn("number", F.lit(0)) if has_own_keys(captures, "id", all_rows=True) else with_row_numbers(captures, "id", "html", "number")
+    captures = captures.withColumn("digest", payload_digest(F.col("html"))).withColumn("own", F.struct("id", "number"))
+    latest = captures.groupBy("digest").agg(F.max("own").alias("latest"), F.count("*").alias("n")).where("n > 1").select("digest", "latest")
+    repeats = F.coalesce(F.col("latest") != F.col("own"), F.lit(False)) & (F.octet_length("html") >= dedup_bytes)
 
-    def record_id(kind: str, key: str = "id") -> Column:
-        return F.concat(F.lit("<urn:capture:"), F.col(key).cast("string"), F.lit(f":{kind}>"))
+    def record_id(kind: str, key: str = "own") -> Column:
+        number = F.when(F.col(f"{key}.number") > 0, F.concat(F.lit(":"), F.col(f"{key}.number"))).otherwise("")
+        return F.concat(F.lit("<urn:capture:"), F.coalesce(F.col(f"{key}.id").cast("string"), F.lit("")), number, F.lit(f":{kind}>"))
 
     def header(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -62,9 +69,19 @@ def write_archives(pages: DataFrame, path: str, date: str, page_id: str = "page_
     profile = F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n")
     revisit = _record("revisit", record_id("response"), date, [target, digest, profile, header("WARC-Refers-To", record_id("response", "latest"))], "application/http; msgtype=response", F.lit("HTTP/1.1 200 OK\r\n\r\n"))
     request = _record("request", record_id("request"), date, [target, to], "application/http; msgtype=request", F.concat(F.lit("GET "), F.col("url"), F.lit(" HTTP/1.1\r\n\r\n")))
-    metadata = _record("metadata", record_id("metadata"), date, [target, to], "application/warc-fields", F.concat(F.lit("page-id: "), F.col("id").cast("string"), F.lit("\r\n")))
+    metadata = _record("metadata", record_id("metadata"), date, [target, to], "application/warc-fields", F.concat(F.lit("page-id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit("\r\n")))
     records = captures.join(latest, "digest", "left").select(F.concat_ws(_END, request, F.when(repeats, revisit).otherwise(response), metadata).alias("value"))
-    records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the file that each record of a task goes to."""
+        written = 0
+        for batch in batches:
+            until = np.cumsum(np.append(written, pc.binary_length(batch.column(0)).to_numpy()), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((until[:-1] // file_bytes).astype(np.int32))], names=["value", "file"])
+            written = until[-1]
+
+    records = records.mapInArrow(fill, "value string, file int")
+    records.write.partitionBy("file").option("lineSep", _END).option("compression", "gzip").text(path)
 
 
 def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -117,7 +134,7 @@ def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> D
         if rows:
             yield batch_of(rows)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(path).select("content").mapInArrow(run, _RECORD)
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").option("recursiveFileLookup", "true").load(path).select("content").mapInArrow(run, _RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -145,6 +162,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .where("capture is not null")
     )
     originals = captures.where("capture.kind = 'response'").select(F.col("capture_id").alias("original"), F.col("capture.payload_bytes").alias("original_bytes"))
-    return captures.join(originals, F.col("capture.refers_to") == F.col("original"), "left").select(
+    # Responses refer to nothing; names that no record has spread them over all tasks.
+    wanted = F.coalesce("capture.refers_to", F.concat(F.lit("none for "), "capture_id"))
+    return captures.join(originals, wanted == F.col("original"), "left").select(
         "capture_id", F.col("capture.kind").alias("record_type"), "capture.uri", "capture.digest", F.coalesce("capture.payload_bytes", "original_bytes").alias("payload_bytes"), "capture.refers_to", "capture.payload", "request", "metadata"
     )

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_near_duplicate
-from deskpulse.llm.decontamination import find_benchmark_passages
+from deskpulse.llm.byte_text import Words, slices
+from deskpulse.llm.decontamination import WORD_BYTES, BenchmarkIndex, find_benchmark_passages
 from deskpulse.llm.language_id import identify_language, train_language_model
 from deskpulse.llm.mixing import mix_sources
 from deskpulse.llm.ngram_join import near_duplicate_components
 from deskpulse.llm.suffix_dedup import remove_repeated_passages
-from deskpulse.llm.toxicity import score_toxicity, train_toxicity_model
+from deskpulse.llm.toxicity import draw_labels, score_toxicity, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, id string, anchor int"  # the last two clash with names used inside
 
@@ -139,3 +142,36 @@ def test_shortage_goes_to_siblings_before_other_branches(spark):
     mixed = mix_sources(data, {"top": F.col("top"), "low": F.col("low")}, total_tokens=8000, max_epochs=2, tokens=F.col("size"))
     used = {r["low"]: r["n"] for r in mixed.groupBy("low").agg(F.sum(F.col("epochs") * F.col("n_tokens")).alias("n")).collect()}
     assert used["x"] == 200 and used["y"] == pytest.approx(3800, abs=10) and used["z"] == pytest.approx(4000, abs=10)
+
+
+def test_rows_that_share_an_id_keep_their_first_copy(spark):
+    draw = random.Random(9)
+    one, two = sentence(draw, 60), sentence(draw, 60)
+    rows = [(4, one), (4, one), (4, two), (4, two), (7, one), (9, None), (None, one)]
+    data = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = near_duplicate_components(data).collect()
+    assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in groups) == sorted(
+        [("4", 58, "4")] * 4 + [("7", 58, "4"), ("9", 0, "9"), ("None", 58, "None")]
+    )
+    cut = remove_repeated_passages(data).collect()
+    kept = [(r["doc_id"], bytes(r["kept"]).decode()) for r in cut]
+    assert sorted(map(str, kept)) == sorted(map(str, [(4, one), (4, two), (4, ""), (4, ""), (7, ""), (9, ""), (None, one)]))
+    left = keep_one_near_duplicate(spark, data, "").collect()
+    assert sorted(str(tuple(r)) for r in left) == sorted(map(str, [(4, one), (4, two), (9, None), (None, one)]))
+
+
+def test_equal_words_on_both_sides_need_little_memory():
+    same = BenchmarkIndex(["a", "b"], ["x " * 10_000, "x " * 12], window=13, gram=8)
+    words = Words(next(slices(pa.array(["x " * 1_000_000, "x " * 12]))), WORD_BYTES)
+    tracemalloc.start()
+    hit, documents, items = same.matches(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert hit.all() and sorted(zip(documents.tolist(), items.tolist())) == [(0, 0), (0, 1), (1, 1)] and peak < 1 << 28
+
+
+def test_labels_are_drawn_once_for_each_key(spark):
+    labels = spark.createDataFrame([(i % 500, i % 2) for i in range(2000)], "doc_id long, toxic int")
+    drawn = [r["doc_id"] for r in draw_labels(labels, max_rows=400).collect()]
+    assert len(drawn) == len(set(drawn)) and 50 < len(drawn) < 160
+    assert draw_labels(labels).count() == 500
