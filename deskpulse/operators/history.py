@@ -3,9 +3,9 @@
 The dense history holds one row per ticket per day it is open, with the
 end-of-day value of each tracked field. It is built from three small steps:
 the day's last change of each field (a grouped pivot), the full state on
-each change day (a forward fill), and a forward fill over the ticket's days.
-All windows run per ticket over at most one row per day, so their size is
-bounded by the calendar, not by how busy a ticket is.
+each change day (a forward fill), and the repetition of each state for the
+days it lasted. Windows run per ticket over its change days, at most one row
+per day, so their size does not depend on how busy a ticket is.
 """
 
 from __future__ import annotations
@@ -44,17 +44,17 @@ def spine_first_day(tickets: DataFrame, as_of: dt.datetime, lookback_years: int
     return row["d"]
 
 
-def ticket_days(
+def ticket_spans(
     tickets: DataFrame,
     as_of: dt.datetime,
     first_day: dt.date | None,
     extension_months: int = 0,
 ) -> DataFrame:
-    """One row per ticket per day it exists in daily history: from its
-    creation date through its end day (the last update for closed tickets
-    or a null status, ``as_of`` otherwise, plus the extension), both
-    inclusive and clipped to the spine, or not clipped if ``first_day`` is
-    None."""
+    """First and last day of each ticket in daily history, as ``start_day`` and
+    ``end_day``: from its creation date through its end day (the last update
+    for closed tickets or a null status, ``as_of`` otherwise, plus the
+    extension), clipped to the spine, or not clipped if ``first_day`` is None.
+    Tickets without any day are left out."""
     as_of = as_utc(as_of)
     last_day = F.date_add(F.to_date(ts(as_of)), 7)
     end = F.when(
@@ -66,8 +66,12 @@ def ticket_days(
     # A closed ticket without an update time has no end day, hence no days
     # (``least`` alone would skip the null and run to the spine's end).
     stop = end if first_day is None else F.when(end.isNotNull(), F.least(end, last_day))
-    d = tickets.select(*K, start.alias("_start"), stop.alias("_stop")).filter(F.col("_stop") >= F.col("_start"))
-    return d.select(*K, F.explode(F.sequence("_start", "_stop")).alias("date_day"))
+    return tickets.select(*K, start.alias("start_day"), stop.alias("end_day")).filter(F.col("end_day") >= F.col("start_day"))
+
+
+def ticket_days(spans: DataFrame) -> DataFrame:
+    """One row per ticket and day of its span, both ends included."""
+    return spans.select(*K, F.explode(F.sequence("start_day", "end_day")).alias("date_day"))
 
 
 def updater_attributes(changes: DataFrame, users: DataFrame, organizations: DataFrame | None = None) -> DataFrame:
@@ -149,51 +153,43 @@ def history_columns(fields: Sequence[str]) -> list[str]:
 HISTORY_COLUMNS = history_columns(("status", "assignee_id", "priority"))
 
 
-def daily_field_history(
-    days: DataFrame,
-    pivot: DataFrame,
-    fields: Sequence[str],
-    seed: DataFrame | None = None,
-) -> DataFrame:
-    """Dense end-of-day state of each ticket day.
+def _states_by_day(spans: DataFrame, changed: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Each ticket's state on every day of its span.
 
-    ``pivot`` is :func:`daily_change_pivot` output. Each day takes, per
-    field, the day's own last change or else the latest earlier one, so
-    state set before the first day carries in. ``seed`` optionally gives a
-    starting state per ticket (columns K + fields) that applies before every
-    pivot row.
+    ``changed`` has a row per ticket and change day with a struct in each of
+    ``cells`` that changed on it. The state is carried forward over the change
+    days only, and each state is then repeated for the days that it lasted.
     """
-    marker = "_is_day"
-    changed = pivot.select(
+    # A ticket's span comes first and brings the empty state it starts with.
+    both = spans.withColumn("date_day", F.lit(None).cast("date")).unionByName(changed, allowMissingColumns=True)
+    ordered = Window.partitionBy(*K).orderBy(F.col("date_day").asc_nulls_first())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = both.select(
         *K,
-        "date_day",
-        F.lit(False).alias(marker),
-        *[F.when(F.col(f"{f}_changed"), F.struct(F.col(f).alias("v"))).alias(f"_{f}") for f in fields],
+        F.greatest(F.first("start_day", ignorenulls=True).over(so_far), "date_day").alias("_from"),
+        F.least(F.first("end_day", ignorenulls=True).over(so_far), F.date_sub(F.lead("date_day").over(ordered), 1)).alias("_to"),
+        F.first("start_day", ignorenulls=True).over(so_far).isNotNull().alias("_known"),
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in cells],
     )
-    u = days.select(
-        *K, "date_day", F.lit(True).alias(marker), *[F.lit(None).cast("struct<v:string>").alias(f"_{f}") for f in fields]
-    ).unionByName(changed)
-    if seed is not None:
-        u = u.unionByName(
-            seed.select(
-                *K,
-                F.lit(None).cast("date").alias("date_day"),
-                F.lit(False).alias(marker),
-                *[F.struct(F.col(f).alias("v")).alias(f"_{f}") for f in fields],
-            )
-        )
-    # The seed (null day) sorts first; a day's changes sort before that
-    # day's row, so the day sees them.
-    w = Window.partitionBy(*K).orderBy(F.col("date_day").asc_nulls_first(), marker).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = [*K, "date_day"]
-    for f in fields:
-        out.append(F.last(f"_{f}", ignorenulls=True).over(w)["v"].alias(f))
-    d = u.select(*out, marker).filter(F.col(marker)).drop(marker)
+    lasting = states.filter(F.col("_known") & (F.col("_from") <= F.col("_to")))
+    return lasting.select(*K, F.explode(F.sequence("_from", "_to")).alias("date_day"), *cells)
+
+
+def daily_field_history(spans: DataFrame, pivot: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Dense end-of-day state of each ticket day.
+
+    ``spans`` is :func:`ticket_spans` and ``pivot`` :func:`daily_change_pivot`
+    output. Each day takes, per field, the day's own last change or else the
+    latest earlier one, so state set before the first day carries in.
+    """
+    changed = pivot.select(*K, "date_day", *[F.when(F.col(f"{f}_changed"), F.struct(F.col(f).alias("v"))).alias(f"_{f}") for f in fields])
+    d = _states_by_day(spans, changed, [f"_{f}" for f in fields])
+    d = d.select(*K, "date_day", *[F.col(f"_{f}.v").alias(f) for f in fields])
     return d.withColumn("ticket_day_id", surrogate_key("source_relation", "ticket_id", "date_day"))
 
 
 def tracked_field_history(
-    days: DataFrame,
+    spans: DataFrame,
     changes: DataFrame,
     users: DataFrame,
     organizations: DataFrame,
@@ -220,27 +216,20 @@ def tracked_field_history(
     made = updater_attributes(last, users, organizations).groupBy(*K, "date_day").agg(
         *[F.max(F.when(F.col("field_name") == f.lower(), cell)).alias(f"_{f}") for f in fields]
     )
-    both = days.withColumn("_is_day", F.lit(True)).unionByName(made.withColumn("_is_day", F.lit(False)), allowMissingColumns=True)
-    so_far = Window.partitionBy(*K).orderBy("date_day", "_is_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = both.select(*K, "date_day", "_is_day", *[F.last(f"_{f}", ignorenulls=True).over(so_far).alias(f"_{f}") for f in fields])
+    filled = _states_by_day(spans, made, [f"_{f}" for f in fields])
     columns = []
     for f in fields:
         columns += [F.col(f"_{f}.value").alias(f), *[F.col(f"_{f}.{a}").alias(f"{f}_{a}") for a in attributes]]
-    return filled.filter("_is_day").select(*K, "date_day", *columns)
+    return filled.select(*K, "date_day", *columns)
 
 
-def state_before(changes: DataFrame, fields: Sequence[str], before: dt.date, as_of: dt.datetime) -> DataFrame:
-    """Each ticket's value of every tracked field at the start of day
-    ``before`` (the last change before it, null if none or cleared)."""
-    rows = changes.filter(
-        F.col("field_name").isin(*fields) & (F.col("updated") < ts(as_of)) & (F.to_date("updated") < F.lit(before))
-    )
-    order = change_order_struct()
-    aggs = []
-    for f in fields:
-        hit = F.col("field_name") == f
-        aggs.append(F.max_by(F.when(hit, F.struct(F.col("value").alias("v"))), F.when(hit, order)).alias(f"_{f}"))
-    return rows.groupBy(*K).agg(*aggs).select(*K, *[F.col(f"_{f}.v").alias(f) for f in fields])
+def changes_to_carry(changes: DataFrame, fields: Sequence[str], as_of: dt.datetime) -> DataFrame:
+    """The change rows that days from ``as_of`` on can still depend on: each
+    ticket's last change of every field before ``as_of``, and all later ones."""
+    rows = changes.filter(F.col("field_name").isin(*fields)).select(*K, "field_name", "value", "user_id", "updated")
+    later = F.when(F.col("updated") >= ts(as_of), F.struct("updated", "value", "user_id"))
+    last = F.max_by(F.struct("value", "user_id", "updated"), change_order_struct())
+    return rows.groupBy(*K, "field_name", later.alias("_later")).agg(last.alias("_c")).select(*K, "field_name", "_c.*")
 
 
 def ticket_backlog(history: DataFrame, tickets: DataFrame, users: DataFrame) -> DataFrame:

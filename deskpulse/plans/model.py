@@ -450,7 +450,7 @@ class HelpdeskModel:
     @cached_property
     def ticket_days(self) -> DataFrame:
         return history.ticket_days(
-            self.src.tickets, self.settings.as_of, self.spine_first_day, self.settings.extension_months
+            history.ticket_spans(self.src.tickets, self.settings.as_of, self.spine_first_day, self.settings.extension_months)
         )
 
     @cached_property
@@ -466,12 +466,12 @@ class HelpdeskModel:
         return history.change_snapshots(self.daily_change_pivot, self.settings.tracked_fields)
 
     @property
-    def _history_days(self) -> DataFrame:
-        return history.ticket_days(self.src.tickets, self.settings.as_of, None, self.settings.extension_months)
+    def _history_spans(self) -> DataFrame:
+        return history.ticket_spans(self.src.tickets, self.settings.as_of, None, self.settings.extension_months)
 
     def _history_of(self, fields: tuple[str, ...]) -> DataFrame:
         pivot = history.daily_change_pivot(self.src.changes, fields, self.settings.as_of)
-        return history.daily_field_history(self._history_days, pivot, fields)
+        return history.daily_field_history(self._history_spans, pivot, fields)
 
     @cached_property
     def daily_field_history(self) -> DataFrame:
@@ -500,7 +500,7 @@ class HelpdeskModel:
 
     def tracked_field_history(self, fields: tuple[str, ...], attributes: tuple[str, ...]) -> DataFrame:
         return history.tracked_field_history(
-            self._history_days, self.src.changes, self.src.users, self.src.organizations, fields, attributes, self.settings.as_of
+            self._history_spans, self.src.changes, self.src.users, self.src.organizations, fields, attributes, self.settings.as_of
         )
 
     # Marts ---------------------------------------------------------------

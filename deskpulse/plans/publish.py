@@ -59,6 +59,17 @@ def write_partitioned_by_day(
     )
 
 
+def empty_days(spark: SparkSession, path: str, produced: DataFrame, start: dt.date | None) -> None:
+    """Empty the stored days from ``start`` on that are not among the days of
+    ``produced``: overwriting leaves days without new rows as they were."""
+    stored = spark.read.parquet(path)
+    days = stored.select("date_day").distinct() if start is None else stored.filter(F.col("date_day") >= F.lit(start)).select("date_day").distinct()
+    stale = days.join(produced.select("date_day").distinct(), "date_day", "left_anti").collect()  # one row per day
+    for row in stale:
+        nothing = spark.createDataFrame([], stored.drop("date_day").schema)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date_day={row['date_day'].isoformat()}")
+
+
 def append_progress(spark: SparkSession, log_path: str, record: dict) -> None:
     """Append one record to a progress log (a folder of JSON files); never
     rewrites earlier records."""

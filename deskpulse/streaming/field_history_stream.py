@@ -1,59 +1,25 @@
 """Keep the daily history current from a stream of change-log files.
 
-The change log arrives as Parquet files in sync order. Each micro-batch is
-first recorded in a "seen changes" table (partitioned by batch id, so a
-reprocessed batch rewrites only its own partition), then the stored daily
-history is refreshed from every change seen up to that batch, starting at the
-earliest day that the batch changes: open tickets have rows up to the present
-from the first batch on, so later changes fall on stored days. Structured
-Streaming's checkpoint records which files each batch consumed, so a
-restart resumes after the last committed batch and a replayed batch gives
-the same table.
+The change log arrives as Parquet files in sync order. Each micro-batch
+refreshes the stored daily history from the latest stored day on, as
+``plans.refresh`` does: from the changes of the batch and the last change of
+each ticket and field that the batch before left. No batch reads an earlier
+one's changes. Structured Streaming's checkpoint records which files each
+batch consumed, so a restart resumes after the last committed batch, and a
+batch that is processed again gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskpulse.operators import history
-from deskpulse.plans.model import HelpdeskModel
-from deskpulse.plans.publish import write_partitioned_by_day
-from deskpulse.plans.refresh import refresh_daily_field_history
-from deskpulse.session import path_exists
+from deskpulse.plans.refresh import refresh_with_batch
+from deskpulse.plans.tables import SourceTables
 from deskpulse.settings import Settings
 from deskpulse.sources.schemas import SOURCE_SCHEMAS
 
 
-def process_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    source: str | dict,
-    table_path: str,
-    seen_path: str,
-    settings: Settings,
-) -> None:
-    """Record one batch of changes and bring the stored history up to date."""
-    (
-        batch.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(seen_path)
-    )
-    seen = spark.read.parquet(seen_path).filter(F.col("batch_id") <= int(batch_id)).drop("batch_id")
-    model = HelpdeskModel(spark, source, settings.with_(stage_intermediates=False))
-    model.src.override("ticket_field_history", seen)
-    if not path_exists(spark, table_path):
-        rows = model.daily_field_history.select(*history.history_columns(settings.tracked_fields))
-        write_partitioned_by_day(rows, table_path, settings.history_rows_per_file)
-    else:
-        new = spark.read.parquet(seen_path).filter(F.col("batch_id") == int(batch_id))
-        first = new.filter(F.col("field_name").isin(*settings.tracked_fields)).agg(F.to_date(F.min("updated")).alias("d")).collect()[0]["d"]
-        refresh_daily_field_history(spark, table_path, model.src.changes, model.src.tickets, settings, first)
-
-
 def run_field_history_stream(
     spark: SparkSession,
     changes_path: str,
@@ -66,7 +32,6 @@ def run_field_history_stream(
     """Consume every change-log file available under ``changes_path``, one
     or more files per batch, and return the maintained history table."""
     settings = settings or Settings()
-    seen_path = table_path.rstrip("/") + "__seen_changes"
     stream = (
         spark.readStream.schema(SOURCE_SCHEMAS["ticket_field_history"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -74,7 +39,8 @@ def run_field_history_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, source, table_path, seen_path, settings)
+        tickets = SourceTables(spark, source, settings).tickets
+        refresh_with_batch(spark, table_path, batch, batch_id, tickets, settings)
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
