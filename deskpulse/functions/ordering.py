@@ -11,14 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TICKET_KEY = ("source_relation", "ticket_id")
-
-
-def change_order(prefix: str = "") -> list[Column]:
-    return [
-        F.col(f"{prefix}updated").asc_nulls_first(),
-        F.col(f"{prefix}value").asc_nulls_first(),
-        F.col(f"{prefix}user_id").asc_nulls_first(),
-    ]
+CHANGE_ORDER = ("updated", "value", "user_id")
 
 
 def change_order_struct(updated: str = "updated", value: str = "value", user_id: str = "user_id") -> Column:

@@ -1,21 +1,8 @@
-"""Neighbor lookups (next / previous row) that survive hot keys.
+"""Totals over a key's rows, computed in buckets.
 
-A plain ``lead`` over ``Window.partitionBy(ticket, field)`` sends every row of
-one ticket to one task. Automation can make one ticket hold a large share of
-the change log, so these helpers split each key into day buckets:
-
-1. ``lead``/``lag`` inside each (key, bucket) window, which spreads a hot key
-   over as many tasks as it has active days;
-2. one summary row per (key, bucket) holding its first and last row, built
-   by an aggregate with map-side combine;
-3. a window over those summaries (one row per active day of a key) that
-   links each bucket to its neighbors;
-4. a join on (key, bucket) that fills the first / last row of each bucket
-   from the neighboring bucket.
-
-The bucket must be non-decreasing in the sort order (for example the date of
-the leading sort column), so that the order across buckets is the bucket
-order.
+A window over all rows of a key sends them to one task. These helpers compute
+within each (key, bucket) and add what the other buckets hold from one summary
+row per bucket. Buckets must not decrease in the sort order.
 """
 
 from __future__ import annotations
@@ -26,97 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_nb_bucket"
-_EDGE = "_nb_edge"
-_ADJ = "_nb_adj"
-
-
-def with_neighbor(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    order_struct: Column,
-    carry: Column,
-    name: str,
-    direction: str = "next",
-    bucket: Column | None = None,
-) -> DataFrame:
-    """Add ``name``: the ``carry`` struct of the next (or previous) row of the
-    same ``keys`` in ``order``, null at the end (or start).
-
-    ``order_struct`` must sort exactly like ``order``; ``carry`` must be a
-    struct expression over ``df``'s columns. With ``bucket=None`` this is a
-    plain window over ``keys``.
-    """
-    if direction not in ("next", "prev"):
-        raise ValueError(f"direction must be 'next' or 'prev', not {direction!r}")
-    shift = F.lead if direction == "next" else F.lag
-    if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, shift(carry).over(w))
-
-    d = df.withColumn(_BUCKET, bucket)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
-    d = d.withColumn(name, shift(carry).over(w))
-
-    pick = F.min_by if direction == "next" else F.max_by
-    edges = d.groupBy(*keys, _BUCKET).agg(pick(carry, order_struct).alias(_EDGE))
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    edges = edges.select(*keys, _BUCKET, shift(_EDGE).over(wb).alias(_ADJ))
-
-    return (
-        d.join(edges, [*keys, _BUCKET], "left")
-        .withColumn(name, F.coalesce(F.col(name), F.col(_ADJ)))
-        .drop(_BUCKET, _ADJ)
-    )
-
-
-def with_last_non_null(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    order_struct: Column,
-    carry: Column,
-    name: str,
-    bucket: Column,
-    descending: bool = False,
-) -> DataFrame:
-    """Add ``name``: the last non-null ``carry`` at or before each row of the
-    same ``keys`` in ``order`` (with ``descending``, in the reverse order:
-    the first non-null at or after the row).
-
-    This is a point-in-time (as-of) look-up when probe rows carry null and
-    candidate rows carry their value: sort candidates before probes at equal
-    times to include them, after to exclude them. It runs in day buckets as
-    in :func:`with_neighbor`, so one hot key is spread over many tasks.
-    ``order`` holds plain columns (ascending, nulls first) and
-    ``order_struct`` sorts the same way; ``bucket`` must be non-decreasing in
-    that order.
-    """
-    d = df.withColumn(_BUCKET, bucket)
-    ordered = [_reverse(c) for c in order] if descending else list(order)
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(name, F.last(carry, ignorenulls=True).over(w))
-
-    pick = F.min_by if descending else F.max_by
-    edges = d.groupBy(*keys, _BUCKET).agg(pick(carry, F.when(carry.isNotNull(), order_struct)).alias(_EDGE))
-    border = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    wb = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.select(*keys, _BUCKET, F.last(_EDGE, ignorenulls=True).over(wb).alias(_ADJ))
-    return (
-        d.join(edges, [*keys, _BUCKET], "left")
-        .withColumn(name, F.coalesce(F.col(name), F.col(_ADJ)))
-        .drop(_BUCKET, _ADJ)
-    )
-
-
-def _reverse(c: Column) -> Column:
-    """The exact reverse of an ascending, nulls-first sort column.
-
-    Callers pass plain columns or ``asc_nulls_first`` ones (Spark's default
-    ascending order also puts nulls first), so the reverse is
-    ``desc_nulls_last``.
-    """
-    return c.desc_nulls_last()
 
 
 def with_running_sum(
@@ -132,10 +28,8 @@ def with_running_sum(
     up to this row in ``order`` (``include_current=False``: strictly before
     it); 0 when there are none.
 
-    Runs in buckets as :func:`with_neighbor` does: a running sum inside each
-    (key, bucket), plus the total of all earlier buckets of the key from a
-    window over one summary row per (key, bucket). ``bucket`` must be
-    non-decreasing in ``order``.
+    A running sum inside each (key, bucket), plus the total of all earlier
+    buckets of the key.
     """
     d = df.withColumn(_BUCKET, bucket).withColumn("_rs_value", value)
     end = Window.currentRow if include_current else -1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.keys import with_lookup
 from deskpulse.functions.ordering import TICKET_KEY, is_true
+from deskpulse.functions.sequences import HighestOfAll, LastSet, TotalBefore, minute_of, with_looks
 from deskpulse.functions.time import fractional_minutes
-from deskpulse.functions.windows import with_key_max, with_last_non_null, with_running_sum
 from deskpulse.operators.people import role_at
 
 K = list(TICKET_KEY)
@@ -25,10 +25,11 @@ def user_roles(users: DataFrame) -> DataFrame:
     return users.select("source_relation", "user_id", "role")
 
 
-def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
+def classify_comments(comments: DataFrame, users: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Label each comment by its author's current role, then put it in
     sequence. Authors are looked up in the same account; comments of unknown
-    authors are dropped."""
+    authors are dropped. ``busy`` names tickets with very many comments, here
+    and below."""
     roles = user_roles(users).withColumnRenamed("role", "author_role")
     d = comments.join(roles, ["source_relation", "user_id"], "inner")
     role = F.col("author_role")
@@ -37,10 +38,10 @@ def classify_comments(comments: DataFrame, users: DataFrame) -> DataFrame:
         .when(role.isin("agent", "admin"), F.lit(INTERNAL))
         .otherwise(F.lit(UNKNOWN))
     )
-    return sequence_comments(d.withColumn("commenter_role", commenter_role))
+    return sequence_comments(d.withColumn("commenter_role", commenter_role), busy)
 
 
-def label_by_past_role(comments: DataFrame, roles: DataFrame) -> DataFrame:
+def label_by_past_role(comments: DataFrame, roles: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """As :func:`classify_comments`, by the role the author had when they
     wrote the comment (``roles`` from ``people.role_logs``). Every role but
     those of customers is internal then, such as that of light agents."""
@@ -49,41 +50,20 @@ def label_by_past_role(comments: DataFrame, roles: DataFrame) -> DataFrame:
     label = (
         F.when(role.isNull(), F.lit(UNKNOWN)).when(role.isin("end-user", "not set"), F.lit(EXTERNAL)).otherwise(F.lit(INTERNAL))
     )
-    return sequence_comments(d.withColumn("commenter_role", label))
+    return sequence_comments(d.withColumn("commenter_role", label), busy)
 
 
-def sequence_comments(labelled: DataFrame) -> DataFrame:
+def sequence_comments(labelled: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Attach the role of the previous public commenter to comments labelled
     with ``commenter_role``. Within a ticket, comments are ordered by time,
     then role, then id."""
-    d = labelled.withColumn("_public", is_true("is_public")).withColumn(
-        "_private", F.coalesce(F.col("is_public") == F.lit(False), F.lit(False))
-    )
-    # Every per-ticket sequence runs in day buckets (see functions.windows),
-    # so a ticket with a very large share of all comments is still spread
-    # over many tasks.
-    day = F.to_date("created_at")
-    order = [F.col("created_at"), F.col("commenter_role"), F.col("comment_id")]
-    order_struct = F.struct("created_at", "commenter_role", "comment_id")
-    # The previous public commenter: every comment is a probe, and each
-    # public comment adds a candidate that sorts right after its own probe,
-    # so a comment sees only strictly earlier public comments.
-    probes = d.withColumn("_kind", F.lit(0)).withColumn("_carry", F.lit(None).cast("struct<r:string>"))
-    cands = d.filter(F.col("_public")).select(
-        *K, "created_at", "commenter_role", "comment_id", F.lit(1).alias("_kind"),
-        F.struct(F.col("commenter_role").alias("r")).alias("_carry"),
-    )
-    u = probes.unionByName(cands, allowMissingColumns=True)
-    u = with_last_non_null(
-        u, K, [*order, F.col("_kind")], F.struct("created_at", "commenter_role", "comment_id", "_kind"),
-        F.col("_carry"), "_prev", bucket=day,
-    )
-    d = u.filter(F.col("_kind") == 0).withColumn("_prev_public", F.col("_prev.r")).drop("_kind", "_carry", "_prev")
-    d = with_running_sum(
-        d, K, order, F.when(F.col("_private"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-        "previous_internal_comment_count", bucket=day, include_current=False,
-    )
-    d = with_key_max(d, K, F.col("created_at"), "last_comment_at", bucket=day)
+    d = labelled.withColumn("_private", F.coalesce(~F.col("is_public"), F.lit(False)))
+    looks = {
+        "_prev_public": LastSet(F.when(is_true("is_public"), F.struct("commenter_role"))),
+        "previous_internal_comment_count": TotalBefore(F.when(F.col("_private"), F.lit(1)).otherwise(F.lit(0))),
+        "last_comment_at": HighestOfAll(F.col("created_at")),
+    }
+    d = with_looks(d, K, ["created_at", "commenter_role", "comment_id"], looks, busy, minute_of("created_at"))
     return d.select(
         *K,
         "comment_id",
@@ -92,7 +72,7 @@ def sequence_comments(labelled: DataFrame) -> DataFrame:
         "is_public",
         "commenter_role",
         F.when(F.col("_private"), F.lit("non_public_comment"))
-        .otherwise(F.coalesce(F.col("_prev_public"), F.lit("first_comment")))
+        .otherwise(F.when(F.col("_prev_public").isNull(), F.lit("first_comment")).otherwise(F.col("_prev_public.commenter_role")))
         .alias("previous_commenter_role"),
         "previous_internal_comment_count",
         "last_comment_at",
@@ -105,7 +85,7 @@ CLASSIFY_COLUMNS = [
 ]
 
 
-def reply_pairs(classified: DataFrame, tickets: DataFrame) -> DataFrame:
+def reply_pairs(classified: DataFrame, tickets: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Pair each customer wait with the agent reply that ends it.
 
     A wait opens at the ticket's first public comment and at each public
@@ -120,25 +100,20 @@ def reply_pairs(classified: DataFrame, tickets: DataFrame) -> DataFrame:
         public & (F.col("commenter_role") == EXTERNAL) & (F.col("previous_commenter_role") != EXTERNAL)
     )
     reply_candidate = public & (F.col("commenter_role") == INTERNAL)
-    # The earliest public internal comment strictly after each opening: an
-    # as-of look-up in reverse time order, in day buckets. Candidates sort
-    # before openings at equal times, so in reverse order an opening sees
-    # only strictly later candidates.
-    probes = classified.filter(opens).select(
+    # At equal times replies sort before openings, so that an opening finds
+    # only what comes strictly later.
+    waits = classified.filter(opens).select(
         *K, "created_at", "commenter_role", "previous_commenter_role", "previous_internal_comment_count", "is_public",
-        F.col("created_at").alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("struct<t:timestamp>").alias("_carry"),
-    )
-    cands = classified.filter(reply_candidate).select(
-        *K, F.col("created_at").alias("_t"), F.lit(0).alias("_kind"), F.struct(F.col("created_at").alias("t")).alias("_carry"),
+        F.lit(True).alias("_opens"),
     )
-    u = probes.unionByName(cands, allowMissingColumns=True)
-    u = with_last_non_null(
-        u, K, [F.col("_t"), F.col("_kind")], F.struct("_t", "_kind"), F.col("_carry"), "_next_reply",
-        bucket=F.to_date("_t"), descending=True,
+    replies = classified.filter(reply_candidate).select(*K, "created_at", F.lit(False).alias("_opens"))
+    reply = LastSet(F.when(~F.col("_opens"), F.col("created_at")), reverse=True)
+    u = with_looks(
+        waits.unionByName(replies, allowMissingColumns=True), K, ["created_at", "_opens"], {"_next_reply": reply}, busy, minute_of("created_at")
     )
-    d = u.filter(F.col("_kind") == 1)
+    d = u.filter("_opens")
     self_reply = is_first_public & (F.col("commenter_role") == INTERNAL) & (F.col("previous_internal_comment_count") > 0)
-    reply_at = F.when(self_reply, F.col("created_at")).otherwise(F.col("_next_reply.t"))
+    reply_at = F.when(self_reply, F.col("created_at")).otherwise(F.col("_next_reply"))
     d = d.select(
         *K,
         F.col("created_at").alias("end_user_comment_created_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import TICKET_KEY, is_not_true
-from deskpulse.functions.windows import with_running_sum
+from deskpulse.functions.sequences import TotalBefore, minute_of, with_looks
 
 K = list(TICKET_KEY)
 
@@ -94,14 +94,14 @@ def comment_passages(comments: DataFrame, users: DataFrame, max_tokens: int = 50
     )
 
 
-def assign_chunks(passages: DataFrame, tickets: DataFrame, max_tokens: int = 5000) -> DataFrame:
+def assign_chunks(passages: DataFrame, tickets: DataFrame, max_tokens: int = 5000, busy: DataFrame | None = None) -> DataFrame:
     """Passages of live tickets with their chunk index: running tokens in
     time order (then comment id), chunk = floor((running - 1) / max_tokens),
     never below 0."""
     live = tickets.filter(is_not_true("is_deleted")).select(*K)
     d = passages.join(live, K, "left_semi")
-    order = [F.col(c) for c in ("created_at", "comment_id", "piece") if c in passages.columns]
-    d = with_running_sum(d, K, order, F.col("comment_tokens"), "_running", bucket=F.to_date("created_at"))
+    order = [c for c in ("created_at", "comment_id", "piece") if c in passages.columns]
+    d = with_looks(d, K, order, {"_running": TotalBefore(F.col("comment_tokens"), include=True)}, busy, minute_of("created_at"))
     return d.withColumn(
         "chunk_index", F.greatest(F.floor((F.col("_running") - 1) / F.lit(max_tokens)), F.lit(0)).cast("bigint")
     ).drop("_running")

@@ -13,41 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import settings as S
-from deskpulse.functions.ordering import TICKET_KEY, change_order, change_order_struct
+from deskpulse.functions.ordering import CHANGE_ORDER, TICKET_KEY, change_order_struct
+from deskpulse.functions.sequences import LastSet, minute_of, with_looks
 from deskpulse.functions.time import fractional_minutes, ts, whole_minutes
-from deskpulse.functions.windows import with_neighbor
 
 K = list(TICKET_KEY)
 
 
-def _day_bucket(col: str) -> Column:
-    return F.to_date(F.col(col))
+def _with_neighbour(rows: DataFrame, found: str, busy: DataFrame | None, keys: list[str] = K, reverse: bool = False) -> DataFrame:
+    """Add the change before each change row of ``keys`` (after it with
+    ``reverse``) as the struct ``found``."""
+    look = LastSet(F.struct("updated", "value"), reverse=reverse)
+    return with_looks(rows, keys, CHANGE_ORDER, {found: look}, busy, minute_of("updated"))
 
 
-def field_intervals(changes: DataFrame) -> DataFrame:
+def field_intervals(changes: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Each change-log value holds from its change until the next change of
     the same field of the same ticket; the last one has a null end.
 
     One row per change row, repeats included (an exact repeat yields a
-    zero-length interval). Tickets absent from the ticket table stay.
+    zero-length interval). Tickets absent from the ticket table stay. ``busy``
+    names tickets with very many changes, here and below.
     """
-    d = with_neighbor(
-        changes.select(*K, "field_name", "value", "user_id", "updated"),
-        keys=[*K, "field_name"],
-        order=change_order(),
-        order_struct=change_order_struct(),
-        carry=F.struct(F.col("updated").alias("updated")),
-        name="_next",
-        direction="next",
-        bucket=_day_bucket("updated"),
-    )
+    rows = changes.select(*K, "field_name", "value", "user_id", "updated")
+    d = with_looks(rows, [*K, "field_name"], CHANGE_ORDER, {"_next": LastSet(F.col("updated"), reverse=True)}, busy, minute_of("updated"))
     return d.select(
         *K,
         "field_name",
         "value",
         "user_id",
         F.col("updated").alias("valid_starting_at"),
-        F.col("_next.updated").alias("valid_ending_at"),
+        F.col("_next").alias("valid_ending_at"),
     )
 
 
@@ -90,20 +86,11 @@ def status_time_calendar(spells: DataFrame) -> DataFrame:
     return spells.groupBy(*K).agg(*aggs)
 
 
-def deletion_recovery(changes: DataFrame) -> DataFrame:
+def deletion_recovery(changes: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """How often each ticket was deleted and came back, and when its status
     last changed."""
     status_rows = changes.filter(F.col("field_name") == "status").select(*K, "value", "user_id", "updated")
-    d = with_neighbor(
-        status_rows,
-        keys=K,
-        order=change_order(),
-        order_struct=change_order_struct(),
-        carry=F.struct(F.col("value").alias("value")),
-        name="_prev",
-        direction="prev",
-        bucket=_day_bucket("updated"),
-    )
+    d = _with_neighbour(status_rows, "_prev", busy)
     deleted = F.col("value") == "deleted"
     return d.groupBy(*K).agg(
         F.count_if(F.coalesce(deleted, F.lit(False))).alias("total_deleted_count"),
@@ -137,20 +124,11 @@ def assignment_stats(changes: DataFrame) -> DataFrame:
     )
 
 
-def unassigned_time(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+def unassigned_time(changes: DataFrame, tickets: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Fractional minutes each ticket spent unassigned before each
     assignment, summed. Time after a final clearing does not count."""
     rows = changes.filter(F.col("field_name") == "assignee_id").select(*K, "value", "user_id", "updated")
-    d = with_neighbor(
-        rows,
-        keys=K,
-        order=change_order(),
-        order_struct=change_order_struct(),
-        carry=F.struct(F.col("updated").alias("updated"), F.col("value").alias("value")),
-        name="_prev",
-        direction="prev",
-        bucket=_day_bucket("updated"),
-    )
+    d = _with_neighbour(rows, "_prev", busy)
     d = d.join(tickets.select(*K, "created_at"), K, "left")
     since = F.when(F.col("_prev").isNull(), F.col("created_at")).when(
         F.col("_prev.value").isNull(), F.col("_prev.updated")
@@ -172,7 +150,7 @@ def group_stations(changes: DataFrame) -> DataFrame:
 SATISFACTION_FIELDS = ("satisfaction_score", "satisfaction_comment", "satisfaction_reason_code")
 
 
-def satisfaction_history(changes: DataFrame) -> DataFrame:
+def satisfaction_history(changes: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Latest satisfaction reason and comment, first and latest rating other
     than 'offered', the number of rating changes, and whether a 'bad' rating
     directly followed a 'good' one (or the reverse), in time order."""
@@ -180,16 +158,7 @@ def satisfaction_history(changes: DataFrame) -> DataFrame:
         *K, "field_name", "value", "user_id", "updated"
     )
     scores = rows.filter((F.col("field_name") == "satisfaction_score") & F.col("value").isNotNull())
-    scores = with_neighbor(
-        scores,
-        keys=K,
-        order=change_order(),
-        order_struct=change_order_struct(),
-        carry=F.struct(F.col("value").alias("value")),
-        name="_prev",
-        direction="prev",
-        bucket=_day_bucket("updated"),
-    ).select(*K, "field_name", "value", "user_id", "updated", F.col("_prev.value").alias("prev_score"))
+    scores = _with_neighbour(scores, "_prev", busy).select(*rows.columns, F.col("_prev.value").alias("prev_score"))
     rest = rows.filter(~((F.col("field_name") == "satisfaction_score") & F.col("value").isNotNull())).withColumn(
         "prev_score", F.lit(None).cast("string")
     )
@@ -227,22 +196,12 @@ def satisfaction_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def comment_intervals(comments: DataFrame) -> DataFrame:
+def comment_intervals(comments: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Comments as timeline items: each ends at the ticket's next comment by
     time, then comment id."""
     rows = comments.select(*K, "comment_id", "user_id", "created_at", "body", "is_public")
-    order = [F.col("created_at").asc(), F.col("comment_id").asc()]
-    order_struct = F.struct("created_at", "comment_id")
-    d = with_neighbor(
-        rows,
-        keys=K,
-        order=order,
-        order_struct=order_struct,
-        carry=F.struct(F.col("created_at").alias("created_at")),
-        name="_next",
-        direction="next",
-        bucket=_day_bucket("created_at"),
-    )
+    following = LastSet(F.col("created_at"), reverse=True)
+    d = with_looks(rows, K, ["created_at", "comment_id"], {"_next": following}, busy, minute_of("created_at"))
     return d.select(
         *K,
         F.lit("comment").alias("field_name"),
@@ -250,27 +209,30 @@ def comment_intervals(comments: DataFrame) -> DataFrame:
         "user_id",
         "is_public",
         F.col("created_at").alias("valid_starting_at"),
-        F.col("_next.created_at").alias("valid_ending_at"),
+        F.col("_next").alias("valid_ending_at"),
     )
 
 
-def activity_timeline(intervals: DataFrame, comments: DataFrame, tickets: DataFrame) -> DataFrame:
+def activity_timeline(
+    intervals: DataFrame, comments: DataFrame, tickets: DataFrame, busy_comments: DataFrame | None = None
+) -> DataFrame:
     """Field changes and comments in one timeline per ticket, with the date
     the ticket was created (null when the ticket is unknown)."""
     changes = intervals.select(
         *K, "field_name", "value", "user_id", F.lit(None).cast("boolean").alias("is_public"),
         "valid_starting_at", "valid_ending_at",
     )
-    feed = changes.unionByName(comment_intervals(comments))
+    feed = changes.unionByName(comment_intervals(comments, busy_comments))
     created = tickets.select(*K, F.to_date("created_at").alias("ticket_created_date"))
     return feed.join(created, K, "left")
 
 
-def participant_activity(timeline: DataFrame, tickets: DataFrame) -> DataFrame:
-    """How many timeline items the current requester and assignee made, and
-    when each last did. One row per ticket."""
-    per_user = timeline.filter(F.col("user_id").isNotNull()).groupBy(*K, "user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("valid_starting_at").alias("_last")
+def participant_activity(changes: DataFrame, comments: DataFrame, tickets: DataFrame) -> DataFrame:
+    """How many field changes and comments the current requester and assignee
+    made, and when each last did. One row per ticket."""
+    made = changes.select(*K, "user_id", F.col("updated").alias("at")).unionByName(comments.select(*K, "user_id", F.col("created_at").alias("at")))
+    per_user = made.filter(F.col("user_id").isNotNull()).groupBy(*K, "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("at").alias("_last")
     )
     t = tickets.select(*K, "requester_id", "assignee_id")
     d = t.join(per_user, K, "left")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from deskpulse import settings as S
 from deskpulse.functions.keys import surrogate_key_ts
-from deskpulse.functions.ordering import TICKET_KEY, change_order_struct
+from deskpulse.functions.ordering import CHANGE_ORDER, TICKET_KEY, change_order_struct
+from deskpulse.functions.sequences import HighestOfAll, LastSet, TotalBefore, minute_of, with_looks
 from deskpulse.functions.time import MICROS_PER_MINUTE, fractional_minutes, micros_of, ts, whole_minutes
-from deskpulse.functions.windows import with_key_max, with_last_non_null, with_running_sum
+from deskpulse.functions.windows import with_key_max, with_running_sum
 from deskpulse.operators.business_time import Clock, business_deadline, interval_business_minutes
 
 K = list(TICKET_KEY)
@@ -30,7 +31,7 @@ def _json_text(value: Column, member: str) -> Column:
     return F.trim(F.get_json_object(value, f"$.{member}"))
 
 
-def sla_events(changes: DataFrame, tickets: DataFrame) -> DataFrame:
+def sla_events(changes: DataFrame, tickets: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """SLA events: metric, applied time, target, hours mode, and the policy
     and priority in force.
 
@@ -39,93 +40,45 @@ def sla_events(changes: DataFrame, tickets: DataFrame) -> DataFrame:
     tickets are dropped. The policy is the last sla_policy change at or
     before the change (to the second); the priority is the last priority
     change at or before the applied time (to the second), else the ticket's.
+    ``busy`` names tickets with very many changes.
     """
-    rows = changes.filter(F.col("field_name").isin(*S.SLA_METRICS) & F.col("value").isNotNull()).select(
-        *K, "field_name", "value", "user_id", "updated"
-    )
-    order = change_order_struct()
-    first_reply = (
-        rows.filter(F.col("field_name") == "first_reply_time")
-        .groupBy(*K)
-        .agg(F.max_by(F.struct("field_name", "value", "user_id", "updated"), order).alias("_r"))
-        .select(*K, "_r.*")
-    )
-    rows = rows.filter(F.col("field_name") != "first_reply_time").unionByName(first_reply)
+    field, value = F.col("field_name"), F.col("value")
+    is_event = field.isin(*S.SLA_METRICS) & value.isNotNull()
+    first_reply = field == "first_reply_time"
     t = tickets.select(*K, F.col("created_at").alias("_created_at"), F.col("priority").alias("_ticket_priority"))
-    hours = F.lower(_json_text(F.col("value"), "in_business_hours"))
-    ev = rows.join(t, K, "inner").select(
+    rows = changes.filter(is_event | field.isin("sla_policy", "priority")).select(*K, "field_name", *CHANGE_ORDER).join(t, K)
+    # Within a second, events sort behind the changes that they see.
+    rows = rows.withColumns({"_second": F.date_trunc("second", "updated"), "_event": is_event})
+    by_creation = (field == "priority") & (F.col("_second") <= F.date_trunc("second", "_created_at"))
+    looks = {
+        "_policy": LastSet(F.when(field == "sla_policy", F.struct("value"))),
+        "_priority": LastSet(F.when(field == "priority", F.struct("value"))),
+        "_first_priority": HighestOfAll(F.when(by_creation, F.struct(*CHANGE_ORDER))),
+        "_later_first_reply": LastSet(F.when(is_event & first_reply, F.lit(True)), reverse=True),
+    }
+    d = with_looks(rows, K, ["_second", "_event", *CHANGE_ORDER], looks, busy, minute_of("updated"))
+    d = d.filter(F.col("_event") & ~(first_reply & F.col("_later_first_reply").isNotNull()))
+    hours = F.lower(_json_text(value, "in_business_hours"))
+
+    # A clearing of the priority counts as a change: only a ticket with no
+    # priority change by then falls back to its current priority.
+    def priority(change: str) -> Column:
+        return F.when(F.col(change).isNotNull(), F.col(f"{change}.value")).otherwise(F.col("_ticket_priority"))
+
+    return d.select(
         *K,
-        F.col("field_name").alias("metric"),
-        F.when(F.col("field_name") == "first_reply_time", F.col("_created_at"))
-        .otherwise(F.col("updated"))
-        .alias("sla_applied_at"),
+        field.alias("metric"),
+        F.when(first_reply, F.col("_created_at")).otherwise(F.col("updated")).alias("sla_applied_at"),
         F.expr("try_cast(try_cast(get_json_object(value, '$.minutes') as double) as bigint)").alias("target"),
         F.when(hours == "true", F.lit(True)).when(hours == "false", F.lit(False)).alias("in_business_hours"),
-        "updated",
-        "value",
-        "user_id",
-        "_ticket_priority",
-    )
-
-    ev = _as_of_value(ev, changes, "sla_policy", "updated", "sla_policy_name")
-    ev = _as_of_value(ev, changes, "priority", "sla_applied_at", "_priority_change")
-    return ev.select(
-        *K,
-        "metric",
-        "sla_applied_at",
-        "target",
-        "in_business_hours",
-        "sla_policy_name",
-        # A clearing of the priority counts as a change: only a ticket with no
-        # priority change by then falls back to its current priority.
-        F.when(F.col("_priority_change_seen"), F.col("_priority_change"))
-        .otherwise(F.col("_ticket_priority"))
-        .alias("ticket_current_priority"),
+        F.col("_policy.value").alias("sla_policy_name"),
+        F.when(first_reply, priority("_first_priority")).otherwise(priority("_priority")).alias("ticket_current_priority"),
         F.col("updated").alias("_changed_at"),
-        F.col("value").alias("_value"),
+        value.alias("_value"),
         F.col("user_id").alias("_user_id"),
     )
 
 
-def _as_of_value(events: DataFrame, changes: DataFrame, field: str, at_col: str, out: str) -> DataFrame:
-    """Attach the value of the last ``field`` change at or before
-    ``at_col`` (both truncated to seconds) as ``out``, and whether there is
-    such a change as ``<out>_seen``."""
-    def sec(c: str) -> Column:
-        return F.date_trunc("second", F.col(c))
-
-    probes = events.select(
-        "*",
-        sec(at_col).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("_c_updated"),
-        F.lit(None).cast("string").alias("_c_value"),
-        F.lit(None).cast("bigint").alias("_c_user"),
-        F.lit(None).cast("struct<v:string>").alias("_carry"),
-    )
-    cands = changes.filter(F.col("field_name") == field).select(
-        *K,
-        sec("updated").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col("updated").alias("_c_updated"),
-        F.col("value").alias("_c_value"),
-        F.col("user_id").alias("_c_user"),
-        F.struct(F.col("value").alias("v")).alias("_carry"),
-    )
-    u = probes.unionByName(cands, allowMissingColumns=True)
-    order = [F.col("_t"), F.col("_kind"), F.col("_c_updated"), F.col("_c_value"), F.col("_c_user")]
-    order_struct = F.struct(
-        "_t", "_kind", "_c_updated", F.col("_c_value").isNotNull(), "_c_value", F.col("_c_user").isNotNull(), "_c_user"
-    )
-    u = with_last_non_null(u, K, order, order_struct, F.col("_carry"), "_found", bucket=F.to_date("_t"))
-    return (
-        u.filter(F.col("_kind") == 1)
-        .withColumn(out, F.col("_found.v"))
-        .withColumn(f"{out}_seen", F.col("_found").isNotNull())
-        .drop("_t", "_kind", "_c_updated", "_c_value", "_c_user", "_carry", "_found")
-    )
-
-
 SLA_EVENT_COLUMNS = [
     "source_relation", "ticket_id", "metric", "sla_applied_at", "target", "in_business_hours",
     "sla_policy_name", "ticket_current_priority",
@@ -214,28 +167,6 @@ def reply_deadline_business(
     )
 
 
-def _next_after(events: DataFrame, candidates: DataFrame, cand_time: str, out: str) -> DataFrame:
-    """For each event, the earliest candidate time strictly after its
-    applied time, on the same ticket."""
-    probes = events.withColumn("_t", F.col("sla_applied_at")).withColumn("_kind", F.lit(1)).withColumn(
-        "_carry", F.lit(None).cast("struct<t:timestamp>")
-    )
-    cands = candidates.select(
-        *K,
-        F.col(cand_time).alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col(cand_time).alias("t")).alias("_carry"),
-    )
-    u = probes.unionByName(cands, allowMissingColumns=True)
-    # Candidates sort before probes at equal times, so "at or after the
-    # probe" holds strictly later candidates only.
-    u = with_last_non_null(
-        u, K, [F.col("_t"), F.col("_kind")], F.struct("_t", "_kind"), F.col("_carry"), "_found",
-        bucket=F.to_date("_t"), descending=True,
-    )
-    return u.filter(F.col("_kind") == 1).withColumn(out, F.col("_found.t")).drop("_t", "_kind", "_carry", "_found")
-
-
 def reply_sla_outcomes(
     deadlines: DataFrame,
     replies: DataFrame,
@@ -243,14 +174,19 @@ def reply_sla_outcomes(
     spells: DataFrame,
     clock: Clock,
     as_of: dt.datetime,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Outcome of each reply SLA: the first agent reply and first solve or
     close strictly after it applies; breached if the deadline comes before
     the earlier of the two, or neither exists. Elapsed time runs to the
     reply, else the solve, else ``as_of``, in the SLA's hours mode."""
-    d = _next_after(deadlines, replies, "reply_at", "agent_reply_at")
     solves = status_spells.filter(F.col("status").isin("solved", "closed"))
-    d = _next_after(d, solves, "valid_starting_at", "ticket_solved_at")
+    # At equal times replies and solves sort before the SLA, which finds only later ones.
+    feed = deadlines.withColumns({"_t": F.col("sla_applied_at"), "_sla": F.lit(True)})
+    for rows, at, kind in ((replies, "reply_at", "_reply"), (solves, "valid_starting_at", "_solve")):
+        feed = feed.unionByName(rows.select(*K, F.col(at).alias("_t"), F.col(at).alias(kind), F.lit(False).alias("_sla")), allowMissingColumns=True)
+    looks = {"agent_reply_at": LastSet(F.col("_reply"), reverse=True), "ticket_solved_at": LastSet(F.col("_solve"), reverse=True)}
+    d = with_looks(feed, K, ["_t", "_sla"], looks, busy, minute_of("_t")).filter("_sla").drop("_t", "_sla", "_reply", "_solve")
     end = F.least("agent_reply_at", "ticket_solved_at")
     breached = F.when(F.col("sla_breach_at").isNull(), F.lit(False)).otherwise(
         F.coalesce(F.col("sla_breach_at") < end, F.lit(True))
@@ -373,6 +309,107 @@ def pausable_sla_business(running: DataFrame, spells: DataFrame, clock: Clock, a
     return d.join(found.select(*spell_key, "sla_breach_at"), spell_key, "left").drop("_ever")
 
 
+PAUSABLE_KEY = [*K, "metric", "in_business_hours"]
+
+
+def running_clock(status_spells: DataFrame, spells: DataFrame, clock: Clock, as_of: dt.datetime, busy: DataFrame | None = None) -> DataFrame:
+    """The clock that the pausable SLAs of a ticket share: per metric and hours
+    mode, each status spell in which it runs (``from_time`` to ``to_time``), the
+    ``amount`` that it adds and the total up to its end (``upto``). Calendar
+    clocks count whole minutes, business clocks working microseconds."""
+    d = status_spells.filter(F.col("status").isin(*S.REQUESTER_WAIT_SLA_STATUSES)).select(
+        *K, "status", F.col("valid_starting_at").alias("from_time"), F.coalesce("valid_ending_at", ts(as_of)).alias("to_time"),
+        F.col("valid_ending_at").isNull().alias("is_current_spell"),
+    ).filter(F.col("to_time") > F.col("from_time"))
+    d = interval_business_minutes(d, [*K, "from_time"], "from_time", "to_time", spells, clock, out="_business")
+    amounts = ((False, whole_minutes("from_time", "to_time")), (True, F.round(F.col("_business") * MICROS_PER_MINUTE)))
+    kinds = [
+        F.when(F.col("status").isin(*statuses), F.struct(F.lit(metric).alias("metric"), F.lit(business).alias("in_business_hours"), amount.cast("bigint").alias("amount")))
+        for metric, statuses in (("agent_work_time", S.AGENT_WORK_SLA_STATUSES), ("requester_wait_time", S.REQUESTER_WAIT_SLA_STATUSES))
+        for business, amount in amounts
+    ]
+    d = d.withColumn("_kind", F.explode(F.array_compact(F.array(*kinds)))).select("*", "_kind.*").drop("status", "_business", "_kind")
+    return with_looks(d, PAUSABLE_KEY, ["from_time"], {"upto": TotalBefore(F.col("amount"), include=True)}, busy, minute_of("from_time"))
+
+
+def pausable_positions(
+    events: DataFrame, running: DataFrame, spells: DataFrame, clock: Clock, busy: DataFrame | None = None
+) -> DataFrame:
+    """Where each pausable SLA stands on its ticket's :func:`running_clock`.
+
+    ``elapsed`` is what the clock counted since the SLA applied. The target runs
+    out ``remaining`` after ``counted_from``: in the spell in which the clock
+    passed it (``is_breached``), or else in the current spell, if the clock still
+    runs. Calendar SLAs are breached once the target is exceeded, business SLAs
+    once it is reached. SLAs whose clock never ran are left out. The cost is two
+    look-ups per SLA, however many spells the ticket has.
+    """
+    business = F.col("in_business_hours")
+    d = events.filter(F.col("metric").isin("agent_work_time", "requester_wait_time") & business.isNotNull())
+    d = d.select(*EVENT_KEY, "in_business_hours", "target", F.col("sla_applied_at").alias("_t"), F.lit(True).alias("_sla"))
+    # Spells that end when the SLA applies sort before it, so it finds the first one that ends later.
+    spell = F.struct("from_time", "to_time", "amount", "upto")
+    looks = {
+        "_first": LastSet(F.when(~F.col("_sla"), spell), reverse=True),
+        "_total": HighestOfAll(F.col("upto")),
+        "_current": HighestOfAll(F.when(F.col("is_current_spell"), spell)),
+    }
+    spells_by_end = running.withColumns({"_t": F.col("to_time"), "_sla": F.lit(False)})
+    d = with_looks(d.unionByName(spells_by_end, allowMissingColumns=True), PAUSABLE_KEY, ["_t", "_sla"], looks, busy, minute_of("_t"))
+    d = d.filter(F.col("_sla") & F.col("_first").isNotNull()).select(*EVENT_KEY, "in_business_hours", "target", *looks)
+
+    # The first spell counts from the time the SLA applied.
+    d = d.withColumns({"_start": F.greatest("_first.from_time", "sla_applied_at"), "_stop": F.when(business, F.col("_first.to_time"))})
+    d = interval_business_minutes(d, EVENT_KEY, "_start", "_stop", spells, clock, out="_minutes")
+    unit = F.when(business, F.lit(MICROS_PER_MINUTE)).otherwise(F.lit(1))
+    first = F.when(business, F.round(F.col("_minutes") * MICROS_PER_MINUTE)).otherwise(whole_minutes("_start", "_first.to_time"))
+    d = d.withColumn("_in_first", first.cast("bigint")).withColumns({
+        "elapsed": F.col("_in_first") + F.col("_total") - F.col("_first.upto"),
+        "_budget": F.col("target") * unit,
+    })
+    needed = F.col("_budget") + F.when(business, F.lit(0)).otherwise(F.lit(1))
+    d = d.withColumns({
+        "_x": needed - F.col("_in_first") + F.col("_first.upto"),
+        "is_breached": F.coalesce(F.col("elapsed") >= needed, F.lit(False)),
+        "_at_once": F.col("_in_first") >= needed,
+        "_spell": F.lit(False),
+    })
+    # The first spell whose total reaches the needed one.
+    by_total = running.select(*PAUSABLE_KEY, "from_time", "amount", "upto", F.col("upto").alias("_x"), F.lit(True).alias("_spell"))
+    passing = {"_passing": LastSet(F.when(F.col("_spell"), F.struct("from_time", "amount", "upto")), reverse=True)}
+    hour = F.floor(F.col("_x") / (60 * unit))
+    d = with_looks(d.unionByName(by_total, allowMissingColumns=True), PAUSABLE_KEY, ["_x", "_spell", "from_time"], passing, busy, hour).filter(~F.col("_spell"))
+
+    def within(found: str) -> Column:
+        used = F.col("_in_first") + F.col(f"{found}.upto") - F.col(f"{found}.amount") - F.col("_first.upto")
+        return F.struct(F.col(f"{found}.from_time").alias("counted_from"), (F.col("_budget") - used).alias("remaining"))
+
+    from_start = F.struct(F.col("_start").alias("counted_from"), F.col("_budget").alias("remaining"))
+    still_first = F.col("_current.from_time") == F.col("_first.from_time")
+    place = F.when(F.col("is_breached"), F.when(F.col("_at_once"), from_start).otherwise(within("_passing"))).when(
+        F.col("_current").isNotNull(), F.when(still_first, from_start).otherwise(within("_current"))
+    )
+    return d.select(*EVENT_KEY, "in_business_hours", "elapsed", "is_breached", place.alias("_place")).select(
+        *EVENT_KEY, "in_business_hours", "elapsed", "is_breached", "_place.*"
+    )
+
+
+def pausable_outcomes(positions: DataFrame, spells: DataFrame, clock: Clock, as_of: dt.datetime, horizon_weeks: int) -> DataFrame:
+    """Elapsed minutes of each pausable SLA and the instant its target ran out
+    or, while the clock runs, will run out."""
+    calendar = positions.filter(~F.col("in_business_hours")).select(
+        *EVENT_KEY, "is_breached", F.col("elapsed").cast("double").alias("sla_elapsed_time"),
+        F.timestamp_micros(F.unix_micros("counted_from") + F.col("remaining") * MICROS_PER_MINUTE).alias("sla_breach_at"),
+    )
+    horizon_us = micros_of(as_of + dt.timedelta(weeks=horizon_weeks))
+    business = business_deadline(
+        positions.filter("in_business_hours"), EVENT_KEY, "counted_from", F.col("remaining"), spells, clock, "pausable", horizon_us, out="sla_breach_at"
+    )
+    return calendar.unionByName(business.select(
+        *EVENT_KEY, "is_breached", (F.col("elapsed") / float(MICROS_PER_MINUTE)).alias("sla_elapsed_time"), "sla_breach_at"
+    ))
+
+
 def sla_compliance(results: DataFrame) -> DataFrame:
     """SLAs, active and breached ones per account, month applied, policy,
     metric and hours mode. The breach rate leaves active SLAs out; it is null
@@ -393,44 +430,25 @@ def sla_compliance(results: DataFrame) -> DataFrame:
 def sla_results(
     events: DataFrame,
     reply_outcomes: DataFrame,
-    pausable_calendar: DataFrame,
-    pausable_business: DataFrame,
+    pausable: DataFrame,
     as_of: dt.datetime,
 ) -> DataFrame:
     """One row per event (ticket, metric and applied time), with the policy
     and the priority in force. An event without a target or hours mode is
     neither active nor breached, as is a pausable SLA whose clock never ran.
 
-    Pausable SLAs collapse their spells: the total elapsed minutes, the real
-    breach instant when the budget ran out, else the current spell's
-    projection. ``is_active_sla`` = breach instant after ``as_of``, and
-    for a reply SLA neither a reply nor a solve yet;
+    ``pausable`` is :func:`pausable_outcomes`. ``is_active_sla`` = breach instant
+    after ``as_of``, and for a reply SLA neither a reply nor a solve yet;
     ``is_sla_breach`` is null while active.
     """
     now = ts(as_of)
     replies = reply_outcomes.select(
-        *EVENT_KEY, "target", "in_business_hours", "sla_breach_at",
+        *EVENT_KEY, "sla_breach_at",
         F.col("sla_elapsed_time").cast("double").alias("sla_elapsed_time"),
         F.col("is_breached").alias("_breached"),
         (F.col("agent_reply_at").isNotNull() | F.col("ticket_solved_at").isNotNull()).alias("_ended"),
     )
-
-    def collapse(df: DataFrame, minutes: str) -> DataFrame:
-        return df.groupBy(*EVENT_KEY).agg(
-            F.first("target").alias("target"),
-            F.first("in_business_hours").alias("in_business_hours"),
-            F.coalesce(
-                F.min(F.when(F.col("is_breached_during_schedule"), F.col("sla_breach_at"))),
-                F.max(F.when(F.col("is_current_spell"), F.col("sla_breach_at"))),
-            ).alias("sla_breach_at"),
-            F.sum(minutes).cast("double").alias("sla_elapsed_time"),
-            F.bool_or("is_breached_during_schedule").alias("_breached"),
-            F.lit(False).alias("_ended"),
-        )
-
-    pc = collapse(pausable_calendar, "spell_minutes")
-    pb = collapse(pausable_business, "spell_business_minutes")
-    found = replies.unionByName(pc).unionByName(pb).drop("target", "in_business_hours")
+    found = replies.unionByName(pausable.withColumnRenamed("is_breached", "_breached").withColumn("_ended", F.lit(False)))
     d = events.join(found, EVENT_KEY, "left")
     never_ran = F.when(~F.col("metric").isin(*S.REPLY_METRICS), F.lit(0.0))
     d = d.withColumn("sla_elapsed_time", F.coalesce("sla_elapsed_time", never_ran)).withColumn(

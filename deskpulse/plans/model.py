@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.ordering import TICKET_KEY as K
+from deskpulse.functions.sequences import busy_keys
 from deskpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_WEEK, micros_of
 from deskpulse.operators import business_time as business
 from deskpulse.operators import (
@@ -75,7 +76,7 @@ class HelpdeskModel:
         if not self.settings.stage_intermediates or not chains:
             return
         self.stage_sources()
-        _ = (self.src.comments, self.src.changes)
+        _ = (self.busy_in_changes, self.busy_in_comments)
 
         def build(chain: tuple[str, ...]) -> None:
             for name in chain:
@@ -102,17 +103,30 @@ class HelpdeskModel:
             delete_path(self.spark, self._stage)
             self._stage = None
 
+    def _busy(self, rows: DataFrame, name: str) -> DataFrame | None:
+        busy = self._keep(busy_keys(rows, K, self.settings.busy_ticket_rows), name)
+        return None if busy.isEmpty() else busy
+
+    @cached_property
+    def busy_in_changes(self) -> DataFrame | None:
+        """Tickets with so many changes that their rows need several tasks; None if there are none."""
+        return self._busy(self.src.changes, "busy_in_changes")
+
+    @cached_property
+    def busy_in_comments(self) -> DataFrame | None:
+        return self._busy(self.src.comments, "busy_in_comments")
+
     # Lifecycle ---------------------------------------------------------
     @cached_property
     def field_intervals(self) -> DataFrame:
-        return self._keep(lifecycle.field_intervals(self.src.changes), "field_intervals")
+        return self._keep(lifecycle.field_intervals(self.src.changes, self.busy_in_changes), "field_intervals")
 
     @cached_property
     def status_intervals(self) -> DataFrame:
         # Status spells need only the status rows of the change log; the
         # filter reaches the scan, so the other fields are never sorted.
         status_changes = self.src.changes.filter(F.col("field_name") == "status")
-        spells = lifecycle.status_intervals(lifecycle.field_intervals(status_changes), self.settings.as_of)
+        spells = lifecycle.status_intervals(lifecycle.field_intervals(status_changes, self.busy_in_changes), self.settings.as_of)
         return self._keep(spells, "status_intervals")
 
     @cached_property
@@ -121,7 +135,7 @@ class HelpdeskModel:
 
     @cached_property
     def deletion_recovery(self) -> DataFrame:
-        return lifecycle.deletion_recovery(self.src.changes)
+        return lifecycle.deletion_recovery(self.src.changes, self.busy_in_changes)
 
     @cached_property
     def assignment_stats(self) -> DataFrame:
@@ -129,7 +143,7 @@ class HelpdeskModel:
 
     @cached_property
     def unassigned_time(self) -> DataFrame:
-        return lifecycle.unassigned_time(self.src.changes, self.src.tickets)
+        return lifecycle.unassigned_time(self.src.changes, self.src.tickets, self.busy_in_changes)
 
     @cached_property
     def group_stations(self) -> DataFrame:
@@ -137,15 +151,15 @@ class HelpdeskModel:
 
     @cached_property
     def satisfaction_history(self) -> DataFrame:
-        return lifecycle.satisfaction_history(self.src.changes)
+        return lifecycle.satisfaction_history(self.src.changes, self.busy_in_changes)
 
     @cached_property
     def activity_timeline(self) -> DataFrame:
-        return lifecycle.activity_timeline(self.field_intervals, self.src.comments, self.src.tickets)
+        return lifecycle.activity_timeline(self.field_intervals, self.src.comments, self.src.tickets, self.busy_in_comments)
 
     @cached_property
     def participant_activity(self) -> DataFrame:
-        return lifecycle.participant_activity(self.activity_timeline, self.src.tickets)
+        return lifecycle.participant_activity(self.src.changes, self.src.comments, self.src.tickets)
 
     @cached_property
     def resolution_events(self) -> DataFrame:
@@ -158,11 +172,11 @@ class HelpdeskModel:
     # Conversations -----------------------------------------------------
     @cached_property
     def classified_comments(self) -> DataFrame:
-        return self._keep(conversations.classify_comments(self.src.comments, self.src.users), "classified_comments")
+        return self._keep(conversations.classify_comments(self.src.comments, self.src.users, self.busy_in_comments), "classified_comments")
 
     @cached_property
     def reply_pairs(self) -> DataFrame:
-        return conversations.reply_pairs(self.classified_comments, self.src.tickets)
+        return conversations.reply_pairs(self.classified_comments, self.src.tickets, self.busy_in_comments)
 
     @cached_property
     def reply_time_calendar(self) -> DataFrame:
@@ -180,16 +194,16 @@ class HelpdeskModel:
     def chat_comment_metrics(self) -> DataFrame:
         feed = conversations.with_chat_messages(self.src.comments, self.src.raw("ticket_chat_event"))
         return conversations.chat_comment_metrics(
-            self._keep(conversations.classify_comments(feed, self.src.users), "classified_chats")
+            self._keep(conversations.classify_comments(feed, self.src.users, self._busy(feed, "busy_in_chats")), "classified_chats")
         )
 
     @cached_property
     def past_role_metrics(self) -> DataFrame:
         """Reply metrics and roles per ticket, by the roles people had at the time."""
         logs = self._keep(people.role_logs(self.src.users, self.src.raw("audit_log")), "role_logs")
-        comments = self._keep(conversations.label_by_past_role(self.src.comments, logs), "comments_by_past_role")
+        comments = self._keep(conversations.label_by_past_role(self.src.comments, logs, self.busy_in_comments), "comments_by_past_role")
         counts = conversations.comment_counts(comments)
-        times = conversations.reply_time_calendar(conversations.reply_pairs(comments, self.src.tickets))
+        times = conversations.reply_time_calendar(conversations.reply_pairs(comments, self.src.tickets, self.busy_in_comments))
         d = people.roles_at_creation(self.src.tickets, logs).join(counts, [*K], "left").join(times, [*K], "left")
         return d.fillna(0, [c for c in counts.columns if c not in K])
 
@@ -386,7 +400,7 @@ class HelpdeskModel:
     # SLAs ----------------------------------------------------------------
     @cached_property
     def sla_events(self) -> DataFrame:
-        return sla.sla_events(self.src.changes, self.src.tickets)
+        return sla.sla_events(self.src.changes, self.src.tickets, self.busy_in_changes)
 
     @cached_property
     def sla_event_rows(self) -> DataFrame:
@@ -412,7 +426,7 @@ class HelpdeskModel:
         deadlines = self.reply_deadline_calendar.select(*cols).unionByName(self.reply_deadline_business.select(*cols))
         return sla.reply_sla_outcomes(
             deadlines, self.agent_replies, self.status_intervals, self.ticket_schedule_intervals, self.clock,
-            self.settings.as_of,
+            self.settings.as_of, self.busy_in_changes,
         )
 
     @cached_property
@@ -430,13 +444,17 @@ class HelpdeskModel:
             self.settings.max_ticket_length_weeks,
         )
 
+    @cached_property
+    def pausable_outcomes(self) -> DataFrame:
+        spells, as_of = self.ticket_schedule_intervals, self.settings.as_of
+        running = self._keep(sla.running_clock(self.status_intervals, spells, self.clock, as_of, self.busy_in_changes), "running_clock")
+        positions = sla.pausable_positions(self.sla_event_rows, running, spells, self.clock, self.busy_in_changes)
+        return sla.pausable_outcomes(self._keep(positions, "sla_positions"), spells, self.clock, as_of, self.settings.max_ticket_length_weeks)
+
     @cached_property
     def sla_results(self) -> DataFrame:
         self.prepare(("status_intervals",), ("sla_event_rows",), ("clock",), ("ticket_schedule_intervals",))
-        return sla.sla_results(
-            self.sla_event_rows, self.reply_sla_outcomes, self.pausable_sla_calendar, self.pausable_sla_business,
-            self.settings.as_of,
-        )
+        return sla.sla_results(self.sla_event_rows, self.reply_sla_outcomes, self.pausable_outcomes, self.settings.as_of)
 
     # Daily history -------------------------------------------------------
     @cached_property
@@ -598,7 +616,7 @@ class HelpdeskModel:
 
     @cached_property
     def chunked_passages(self) -> DataFrame:
-        return documents.assign_chunks(self.comment_passages, self.src.tickets, self.settings.max_tokens)
+        return documents.assign_chunks(self.comment_passages, self.src.tickets, self.settings.max_tokens, self.busy_in_comments)
 
     @cached_property
     def document_chunks(self) -> DataFrame:
@@ -608,5 +626,5 @@ class HelpdeskModel:
     def ticket_documents(self) -> DataFrame:
         self.stage_sources()
         pieces = documents.split_passages(self.comment_passages)
-        chunked = documents.assign_chunks(pieces, self.src.tickets, self.settings.max_tokens)
+        chunked = documents.assign_chunks(pieces, self.src.tickets, self.settings.max_tokens, self.busy_in_comments)
         return documents.ticket_documents(self.ticket_headers, chunked)

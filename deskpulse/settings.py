@@ -74,6 +74,9 @@ class Settings:
     # computed once, later plans start from a scan instead of the whole
     # lineage, and a lost executor's work is recomputed from the table.
     stage_intermediates: bool = True
+    # Most changes or comments of one ticket that one task handles; the rows of
+    # busier tickets are spread over several.
+    busy_ticket_rows: int = 500_000
     # Most rows per file of the daily history.
     history_rows_per_file: int = 2_000_000
     # Freshness thresholds, in hours.
