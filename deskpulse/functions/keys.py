@@ -30,12 +30,13 @@ def surrogate_key_ts(*cols: tuple[str, str]) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def with_lookup(df: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+def with_lookup(df: DataFrame, table: DataFrame, id_column: str, own_id: str = "ticket_id") -> DataFrame:
     """Add the columns of ``table``, which has one row per
     ``source_relation`` and ``id_column``; null where the id is null or
-    unknown. Rows without an id are spread over all tasks of the join."""
+    unknown. Rows without an id are spread over all tasks of the join by
+    ``own_id``."""
     added = [c for c in table.columns if c not in ("source_relation", id_column)]
-    no_id = F.lit(-1) - F.pmod(F.xxhash64("source_relation", "ticket_id"), F.lit(4096))
+    no_id = F.lit(-1) - F.pmod(F.xxhash64("source_relation", own_id), F.lit(4096))
     found = df.withColumn("_lookup", F.coalesce(F.col(id_column), no_id)).join(
         table.withColumnRenamed(id_column, "_lookup"), ["source_relation", "_lookup"], "left"
     )

@@ -242,9 +242,9 @@ def status_business_minutes(status_spells: DataFrame, spells: DataFrame, clock:
     """
     from deskpulse.functions.time import ts
 
-    # A cleared status is null, which would match nothing in a join: the empty
-    # text stands for it until its minutes are back.
-    status_spells = status_spells.withColumn("status", F.coalesce("status", F.lit("")))
+    # A cleared status is null, which would match nothing in a join: a text that
+    # no status has, as they get a sign in front, stands for it until its minutes are back.
+    status_spells = status_spells.withColumn("status", F.coalesce(F.concat(F.lit("="), "status"), F.lit("")))
     spell_key = [*K, "status", "valid_starting_at", "valid_ending_at"]
     counted = status_spells.groupBy(*spell_key).agg(F.count(F.lit(1)).alias("_n"))
     counted = counted.withColumn("_end", F.coalesce(F.col("valid_ending_at"), ts(as_of)))
@@ -254,7 +254,7 @@ def status_business_minutes(status_spells: DataFrame, spells: DataFrame, clock:
         counted, [*K, "status", "valid_starting_at", "_end", "_n"], "valid_starting_at", "_end", spells, clock
     )
     return timed.select(
-        *K, F.nullif("status", F.lit("")).alias("status"), "valid_starting_at", "business_minutes", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
+        *K, F.when(F.col("status") != "", F.substring("status", 2, 2**31 - 1)).alias("status"), "valid_starting_at", "business_minutes", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
     ).drop("_one")
 
 

@@ -71,7 +71,7 @@ def zone_daylight_periods(daylight: DataFrame) -> DataFrame:
 def zone_offset_periods(time_zones: DataFrame, daylight: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Consecutive periods of constant UTC offset per zone, alternating
     standard and daylight time, from 1970-01-01 to ``as_of`` + 1 year."""
-    horizon = ts(as_of + dt.timedelta(days=365))
+    horizon = ts(as_of) + F.expr("interval 1 year")
     start = ts(EPOCH)
     std = zone_standard_offsets(time_zones)
     dl = zone_daylight_periods(daylight).join(std, "time_zone", "inner")
@@ -174,24 +174,19 @@ transform(_merged, (p, i) -> named_struct(
   'c', aggregate(slice(_merged, 1, i), 0L, (a, q) -> a + (q.e - q.s))))
 """
 
-# Of each version of a schedule, the shifts on the days it was in force. An
-# open end is null, which greatest and least pass over.
+# The shifts of the version in force on the week's Saturday. The earliest
+# version has no start; the live shifts follow the last one.
 _SHIFTS_IN_FORCE = f"""
-flatten(transform(
-  concat(
-    filter(
-      coalesce(_past, array()),
-      v -> v.until_us > week_start_us AND (v.from_us IS NULL OR v.from_us < week_start_us + {MICROS_PER_WEEK}L)),
-    array(named_struct('from_us', _live_from_us, 'until_us', cast(null as bigint), 'shifts', local_shifts))),
-  v -> filter(
-    transform(v.shifts, x -> named_struct(
-      's', greatest(x.s, (v.from_us - week_start_us) div {MICROS_PER_MINUTE}L),
-      'e', least(x.e, (v.until_us - week_start_us) div {MICROS_PER_MINUTE}L))),
-    x -> x.e > x.s)))
+coalesce(
+  get(filter(
+    _past,
+    v -> (v.from_us IS NULL OR v.from_us <= week_start_us + 6 * {MICROS_PER_DAY}L)
+      AND v.until_us > week_start_us + 6 * {MICROS_PER_DAY}L), 0).shifts,
+  local_shifts)
 """
 
 
-def business_calendar(
+def calendar_weeks(
     schedules: DataFrame,
     holidays: DataFrame,
     time_zones: DataFrame,
@@ -200,19 +195,19 @@ def business_calendar(
     last_week_micros: int,
     past_workweeks: DataFrame | None = None,
 ) -> DataFrame:
-    """The cumulative clock: one row per live schedule and UTC week.
+    """One row per live schedule and UTC week.
 
     Columns: source_relation, schedule_id (bigint), week_start_us (epoch
-    microseconds of the week's Sunday 00:00 UTC), offset_minutes, parts
-    (sorted disjoint ``{s, e, c}`` structs in microseconds from the week
-    start, ``c`` = working time before the part), week_us (the week's
-    working time) and before_us (the schedule's working time in all earlier
-    weeks of the table).
+    microseconds of the week's Sunday 00:00 UTC), local_shifts (minutes from
+    Sunday in local time), offset_minutes, holiday_days (0 = Sunday; null
+    without any) and parts: the working time, as sorted disjoint ``{s, e, c}``
+    structs in microseconds from the week start, ``c`` = working time before
+    the part.
 
     Deleted schedules and schedules whose zone is unknown have no rows, so
     they give no working time. Zone names match case-insensitively.
-    With ``past_workweeks``, each day uses the shifts that were in force on
-    its date instead of today's.
+    With ``past_workweeks``, each week uses the shifts that were in force on its
+    Saturday instead of today's.
     """
     shifts = (
         schedules.filter(is_not_true("is_deleted"))
@@ -242,9 +237,8 @@ def business_calendar(
         from_us, until_us = (F.unix_date(c).cast("bigint") * MICROS_PER_DAY for c in ("valid_from", "valid_until"))
         past = past_workweeks.groupBy(*keys).agg(
             F.collect_list(F.struct(from_us.alias("from_us"), until_us.alias("until_us"), F.col("past_shifts").alias("shifts"))).alias("_past"),
-            F.max(until_us).alias("_live_from_us"),
         )
-        weeks = weeks.join(past, keys, "left").withColumn("local_shifts", F.expr(_SHIFTS_IN_FORCE)).drop("_past", "_live_from_us")
+        weeks = weeks.join(past, keys, "left").withColumn("local_shifts", F.expr(_SHIFTS_IN_FORCE)).drop("_past")
     # Offset in force at the end of the week: the daylight period, if any,
     # that holds the week's last instant.
     dl = zone_daylight_periods(daylight).select(
@@ -299,12 +293,18 @@ def business_calendar(
         .withColumn("_parts", to_micros)
         .withColumn("_merged", F.expr(_MERGE_PARTS))
         .withColumn("parts", F.expr(_WITH_CUMULATIVE))
-        .withColumn("week_us", F.expr("aggregate(parts, 0L, (a, p) -> a + (p.e - p.s))"))
     )
+    return weeks.select("source_relation", "schedule_id", "week_start_us", "local_shifts", "offset_minutes", "holiday_days", "parts")
+
+
+def business_calendar(weeks: DataFrame) -> DataFrame:
+    """The cumulative clock: :func:`calendar_weeks` with week_us (the week's
+    working time) and before_us (the schedule's working time in all earlier
+    weeks of the table)."""
     running = Window.partitionBy("source_relation", "schedule_id").orderBy("week_start_us").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return weeks.select(
+    return weeks.withColumn("week_us", F.expr("aggregate(parts, 0L, (a, p) -> a + (p.e - p.s))")).select(
         "source_relation",
         "schedule_id",
         "week_start_us",
@@ -315,6 +315,45 @@ def business_calendar(
     )
 
 
+def working_hours_history(weeks: DataFrame) -> DataFrame:
+    """Periods in which a schedule's working time stayed the same, and why each
+    began: an edit of the shifts (``schedule``), a new UTC offset or the
+    schedule's first week (``timezone``), or a ``holiday``, whose week is a
+    period of its own. One row per period and stretch of working time, in UTC
+    minutes from Sunday; both are null in a period without any."""
+    schedule = ["source_relation", "schedule_id"]
+    order = Window.partitionBy(*schedule).orderBy("week_start_us")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.lag(F.struct("local_shifts", "offset_minutes", F.col("holiday_days").isNotNull().alias("holiday"))).over(order)
+    d = weeks.withColumn("_last", last)
+    new_zone = F.col("_last").isNull() | (F.col("_last.offset_minutes") != F.col("offset_minutes"))
+    new_shifts = F.col("_last.local_shifts") != F.col("local_shifts")
+    holiday = F.col("holiday_days").isNotNull()
+    d = d.withColumns({
+        "_cause": F.when(new_zone, F.lit("timezone")).when(new_shifts, F.lit("schedule")),
+        "_begins": (new_zone | new_shifts | holiday | F.col("_last.holiday")).cast("int"),
+    })
+    d = d.withColumns({
+        "_period": F.sum("_begins").over(so_far),
+        "change_type": F.when(holiday, F.lit("holiday")).otherwise(F.last("_cause", ignorenulls=True).over(so_far)),
+    })
+    periods = d.groupBy(*schedule, "_period", "change_type").agg(
+        F.min("week_start_us").alias("_from"), F.max("week_start_us").alias("_to"), F.min_by("parts", "week_start_us").alias("parts")
+    )
+
+    def minutes(part: str) -> Column:
+        return (F.col(f"_part.{part}") / MICROS_PER_MINUTE).cast("int")
+
+    return periods.withColumn("_part", F.explode_outer("parts")).select(
+        *schedule,
+        F.to_date(F.timestamp_micros("_from")).alias("valid_from"),
+        F.date_add(F.to_date(F.timestamp_micros("_to")), 7).alias("valid_until"),
+        "change_type",
+        minutes("s").alias("start_time_utc"),
+        minutes("e").alias("end_time_utc"),
+    )
+
+
 def calendar_shifts(calendar: DataFrame) -> DataFrame:
     """The clock table as one row per schedule, week and UTC working part:
     minutes from Sunday 00:00 UTC of that week."""
@@ -380,15 +419,15 @@ def ticket_schedule_intervals(
     )
 
 
-def week_range_micros(earliest: dt.datetime, latest: dt.datetime) -> tuple[int, int]:
-    """Sunday-start week bounds (epoch micros) covering both instants, with
-    one spare week on each side."""
+def week_of(value: dt.datetime) -> int:
+    """The start (epoch micros) of the Sunday-start week that holds ``value``."""
     first_sunday = micros_of(dt.datetime(1970, 1, 4, tzinfo=dt.timezone.utc))
+    return (micros_of(value) - first_sunday) // MICROS_PER_WEEK * MICROS_PER_WEEK + first_sunday
 
-    def week_of(value: dt.datetime) -> int:
-        us = micros_of(value)
-        return ((us - first_sunday) // MICROS_PER_WEEK) * MICROS_PER_WEEK + first_sunday
 
+def week_range_micros(earliest: dt.datetime, latest: dt.datetime) -> tuple[int, int]:
+    """Sunday-start week bounds (epoch micros) covering both instants, with
+    one spare week on each side."""
     return week_of(earliest) - MICROS_PER_WEEK, week_of(latest) + MICROS_PER_WEEK
 
 
@@ -396,7 +435,9 @@ __all__ = [
     "zone_offset_periods",
     "live_schedules",
     "holiday_weeks",
+    "calendar_weeks",
     "business_calendar",
+    "working_hours_history",
     "calendar_shifts",
     "ticket_schedule_intervals",
     "week_range_micros",

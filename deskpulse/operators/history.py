@@ -74,42 +74,25 @@ def ticket_days(spans: DataFrame) -> DataFrame:
     return spans.select(*K, F.explode(F.sequence("start_day", "end_day")).alias("date_day"))
 
 
-def updater_attributes(changes: DataFrame, users: DataFrame, organizations: DataFrame | None = None) -> DataFrame:
-    """Attributes of the user who made each change. Changes by automation or
-    by unknown users get labels ending in the attribute's name, organization
-    -1 and active true."""
-    u = users.select(
-        "source_relation",
-        F.col("user_id").alias("_uid"),
-        F.col("name").alias("_name"),
-        F.col("role").alias("_role"),
-        F.col("email").alias("_email"),
-        F.col("time_zone").alias("_tz"),
-        F.col("organization_id").alias("_org"),
-        F.col("is_active").alias("_active"),
-        F.lit(True).alias("_found"),
-    )
-    d = with_lookup(changes, u.withColumn("user_id", F.col("_uid")), "user_id")
-    known = F.coalesce(F.col("_found"), F.lit(False))
-
-    def label(value: str, attr: str) -> Column:
-        return F.when(known, F.col(value)).otherwise(F.lit(f"automation_{attr}"))
-
-    org = F.col("_org")
-    if organizations is not None:
-        orgs = organizations.select("source_relation", F.col("organization_id").alias("_org")).distinct()
-        d = with_lookup(d, orgs.withColumn("_org_id", F.col("_org")), "_org")
-        org = F.col("_org_id")
-    return d.select(
-        *changes.columns,
-        F.coalesce("_uid", F.lit(-1)).alias("updater_user_id"),
-        label("_name", "name").alias("updater_name"),
-        label("_role", "role").alias("updater_role"),
-        label("_email", "email").alias("updater_email"),
-        label("_tz", "time_zone").alias("updater_time_zone"),
-        F.coalesce(org, F.lit(-1)).cast("bigint").alias("updater_organization_id"),
-        F.coalesce(F.col("_active"), F.lit(True)).alias("updater_is_active"),
-    )
+def updater_attributes(changes: DataFrame, profiles: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Attributes of the user who made each change, from
+    ``people.updater_profiles``. Changes by automation or by unknown users get
+    labels ending in the attribute's name, id and organization -1, active true
+    and a last login at ``as_of``."""
+    profiles = profiles.withColumns({"user_id": F.col("updater_user_id"), "_found": F.lit(True)})
+    d = with_lookup(changes, profiles, "user_id")
+    columns = []
+    for name, kind in profiles.drop("source_relation", "user_id", "_found").dtypes:
+        value = F.col(name)
+        if kind == "bigint":
+            value = F.coalesce(value, F.lit(-1).cast("bigint"))
+        elif kind == "boolean":
+            value = F.coalesce(value, F.lit(True))
+        else:
+            unknown = ts(as_of) if kind == "timestamp" else F.lit(name.replace("updater", "automation", 1))
+            value = F.when(F.col("_found"), value).otherwise(unknown)
+        columns.append(value.alias(name))
+    return d.select(*changes.columns, *columns)
 
 
 def daily_change_pivot(changes: DataFrame, fields: Sequence[str], as_of: dt.datetime | None = None) -> DataFrame:
@@ -191,8 +174,7 @@ def daily_field_history(spans: DataFrame, pivot: DataFrame, fields: Sequence[str
 def tracked_field_history(
     spans: DataFrame,
     changes: DataFrame,
-    users: DataFrame,
-    organizations: DataFrame,
+    profiles: DataFrame,
     fields: Sequence[str],
     attributes: Sequence[str],
     as_of: dt.datetime,
@@ -213,7 +195,7 @@ def tracked_field_history(
         F.max_by(F.struct("value", "user_id"), change_order_struct()).alias("_c")
     ).select(*K, "field_name", "date_day", "_c.*")
     cell = F.struct("value", *attributes)
-    made = updater_attributes(last, users, organizations).groupBy(*K, "date_day").agg(
+    made = updater_attributes(last, profiles, as_of).groupBy(*K, "date_day").agg(
         *[F.max(F.when(F.col("field_name") == f.lower(), cell)).alias(f"_{f}") for f in fields]
     )
     filled = _states_by_day(spans, made, [f"_{f}" for f in fields])

@@ -316,6 +316,30 @@ def ticket_status_counts(tickets: DataFrame) -> DataFrame:
     )
 
 
+def summary_columns(
+    tickets: DataFrame,
+    users: DataFrame,
+    satisfaction: DataFrame,
+    assignments: DataFrame,
+    resolutions: DataFrame,
+    comments: DataFrame,
+    deletions: DataFrame,
+) -> DataFrame:
+    """The rows of the metrics table with only what :func:`ticket_summary` counts."""
+    d = tickets.select(*K, "status", "type", "assignee_id", "requester_id", "submitter_id")
+    for person in ("requester_id", "submitter_id"):
+        d = d.join(users.select("source_relation", F.col("user_id").alias(person)), ["source_relation", person], "left_semi")
+    for part, columns in (
+        (satisfaction, {"latest_satisfaction_score": "ticket_satisfaction_score"}),
+        (assignments, {"first_assignee_id": "first_assignee_id", "last_assignee_id": "last_assignee_id"}),
+        (resolutions, {"count_reopens": "count_reopens"}),
+        (comments, {"count_agent_replies": "total_agent_replies"}),
+        (deletions, {"total_recovered_count": "total_ticket_recoveries"}),
+    ):
+        d = d.join(part.select(*K, *[F.col(c).alias(name) for c, name in columns.items()]), K, "left")
+    return d.fillna(0, ["total_agent_replies", "total_ticket_recoveries"])
+
+
 def ticket_summary(metrics: DataFrame, users: DataFrame) -> DataFrame:
     """Per account: five user counts and sixteen ticket counts."""
 

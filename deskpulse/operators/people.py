@@ -70,6 +70,25 @@ def organization_profiles(
     return d
 
 
+def updater_profiles(users: DataFrame, organizations: DataFrame, labels: DataFrame) -> DataFrame:
+    """What the history can say about who made a change: one row per user with
+    thirteen attributes. The organization is null if it is unknown, as are its
+    tags and domains."""
+    own = joined_labels(labels, "user_tag", "user_id", "updater_user_tags")
+    places = organizations.select("source_relation", "organization_id").distinct()
+    places = places.join(
+        joined_labels(labels, "organization_tag", "organization_id", "updater_organization_organization_tags"), ["source_relation", "organization_id"], "left"
+    ).join(joined_labels(labels, "domain_name", "organization_id", "updater_organization_domain_names"), ["source_relation", "organization_id"], "left")
+    d = users.join(own, ["source_relation", "user_id"], "left")
+    d = with_lookup(d, places.withColumn("updater_organization_id", F.col("organization_id")), "organization_id", "user_id")
+    first, last = ("user_id", "name", "role", "email", "external_id", "locale", "is_active"), ("last_login_at", "time_zone")
+    return d.select(
+        "source_relation", *[F.col(c).alias(f"updater_{c}") for c in first], "updater_user_tags",
+        *[F.col(c).alias(f"updater_{c}") for c in last], "updater_organization_id",
+        "updater_organization_domain_names", "updater_organization_organization_tags",
+    )
+
+
 def latest_forms(form_history: DataFrame) -> DataFrame:
     """The newest live version of each ticket form, by update time. Forms
     whose versions are all deleted are left out."""

@@ -175,6 +175,11 @@ def user_profiles(spark, source, settings=None) -> DataFrame:
     )
 
 
+def updater_profiles(spark, source, settings=None) -> DataFrame:
+    """Thirteen attributes of each user for the history of who changed what."""
+    return _model(spark, source, settings).updater_profiles
+
+
 def organization_profiles(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).organization_profiles.select(
         "source_relation", "organization_id", "organization_name", "organization_tags", "domain_names"
@@ -425,6 +430,11 @@ def build_past_schedule_times(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).past_schedule_times
 
 
+def build_working_hours_history(spark, source, settings=None) -> DataFrame:
+    """Which working hours each schedule had in which weeks, and what changed them."""
+    return _model(spark, source, settings).working_hours_history
+
+
 def build_ticket_enriched(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).ticket_enriched
 
@@ -524,7 +534,9 @@ def run_all_outputs(spark, source, settings=None, outputs: tuple[str, ...] = OUT
                 write_partitioned_by_day(df.select(*history.history_columns(m.settings.tracked_fields)), path, m.settings.history_rows_per_file)
             else:
                 path = publish_table(df, root, name, run_id)
-            written.append((name, path, spark.read.parquet(path).count()))
+            table = spark.read.parquet(path)
+            m.use(name, table)
+            written.append((name, path, table.count()))
     finally:
         m.release()
     return spark.createDataFrame(written, "table_name string, path string, row_count bigint")

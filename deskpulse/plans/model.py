@@ -96,6 +96,10 @@ class HelpdeskModel:
         ("ticket_schedule_intervals",),
     )
 
+    def use(self, name: str, table: DataFrame) -> None:
+        """Continue from ``table``, a written copy of the output ``name``."""
+        self.__dict__[name] = table
+
     def release(self) -> None:
         """Delete the stage folder this model wrote; frames read from it must
         not be used afterwards."""
@@ -256,6 +260,10 @@ class HelpdeskModel:
             self._labels("domain_name", "organization_id", "domain_name"),
         )
 
+    @cached_property
+    def updater_profiles(self) -> DataFrame:
+        return people.updater_profiles(self.src.users, self.src.organizations, self.src.raw("record_label"))
+
     @cached_property
     def latest_forms(self) -> DataFrame:
         columns = ["source_relation", "ticket_form_id", "name", "updated_at", "is_deleted"]
@@ -315,17 +323,19 @@ class HelpdeskModel:
         hi = hi + dt.timedelta(weeks=self.settings.max_ticket_length_weeks + 1, hours=self.settings.schedule_horizon_hours)
         first, last = calendars.week_range_micros(lo, hi)
         weeks = (last - first) // MICROS_PER_WEEK + 1
-        cal = calendars.business_calendar(
-            self.src.raw("schedule"),
-            self.src.raw("schedule_holiday"),
-            self.src.raw("time_zone"),
-            self.src.raw("daylight_time"),
-            first,
-            last,
-            past_workweeks,
-        )
+        cal = calendars.business_calendar(self._calendar_weeks(first, last, past_workweeks))
         return Clock(self._keep(cal, name), self._bounds["schedules"] * weeks)
 
+    def _calendar_weeks(self, first: int, last: int, past_workweeks: DataFrame | None = None) -> DataFrame:
+        tables = (self.src.raw(name) for name in ("schedule", "schedule_holiday", "time_zone", "daylight_time"))
+        return calendars.calendar_weeks(*tables, first, last, past_workweeks)
+
+    @cached_property
+    def working_hours_history(self) -> DataFrame:
+        first, last = (calendars.week_of(t) for t in (dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), as_utc(self.settings.as_of)))
+        past = schedule_history.past_workweeks(self.src.raw("audit_log"))
+        return calendars.working_hours_history(self._calendar_weeks(first, last, past))
+
     @cached_property
     def zone_offset_periods(self) -> DataFrame:
         return calendars.zone_offset_periods(self.src.raw("time_zone"), self.src.raw("daylight_time"), self.settings.as_of)
@@ -473,7 +483,7 @@ class HelpdeskModel:
 
     @cached_property
     def updater_attributes(self) -> DataFrame:
-        return history.updater_attributes(self.src.changes, self.src.users, self.src.organizations)
+        return history.updater_attributes(self.src.changes, self.updater_profiles, self.settings.as_of)
 
     @cached_property
     def daily_change_pivot(self) -> DataFrame:
@@ -497,7 +507,9 @@ class HelpdeskModel:
 
     @cached_property
     def ticket_backlog(self) -> DataFrame:
-        return history.ticket_backlog(self._history_of(("status", "assignee_id", "priority")), self.src.tickets, self.src.users)
+        fields = ("status", "assignee_id", "priority")
+        days = self.daily_field_history if set(fields) <= set(self.settings.tracked_fields) else self._history_of(fields)
+        return history.ticket_backlog(days, self.src.tickets, self.src.users)
 
     @cached_property
     def named_backlog(self) -> DataFrame:
@@ -518,7 +530,7 @@ class HelpdeskModel:
 
     def tracked_field_history(self, fields: tuple[str, ...], attributes: tuple[str, ...]) -> DataFrame:
         return history.tracked_field_history(
-            self._history_spans, self.src.changes, self.src.users, self.src.organizations, fields, attributes, self.settings.as_of
+            self._history_spans, self.src.changes, self.updater_profiles, fields, attributes, self.settings.as_of
         )
 
     # Marts ---------------------------------------------------------------
@@ -603,7 +615,18 @@ class HelpdeskModel:
 
     @cached_property
     def ticket_summary(self) -> DataFrame:
-        return marts.ticket_summary(self.ticket_metrics, self.src.users)
+        """Counts over the metrics table if this run has built it, or else over
+        the few parts of it that are counted."""
+        if "ticket_metrics" in self.__dict__:
+            return marts.ticket_summary(self.ticket_metrics, self.src.users)
+        self.stage_sources()
+        return marts.ticket_summary(
+            marts.summary_columns(
+                self.src.tickets, self.src.users, self.satisfaction_history, self.assignment_stats, self.resolution_events,
+                self.comment_counts, self.deletion_recovery,
+            ),
+            self.src.users,
+        )
 
     # Documents -----------------------------------------------------------
     @cached_property

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,14 @@ def empty_days(spark: SparkSession, path: str, produced: DataFrame, start: dt.da
     stored = spark.read.parquet(path)
     days = stored.select("date_day").distinct() if start is None else stored.filter(F.col("date_day") >= F.lit(start)).select("date_day").distinct()
     stale = days.join(produced.select("date_day").distinct(), "date_day", "left_anti").collect()  # one row per day
-    for row in stale:
-        nothing = spark.createDataFrame([], stored.drop("date_day").schema)
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date_day={row['date_day'].isoformat()}")
+    empty_these_days(spark, path, [row["date_day"] for row in stale])
+
+
+def empty_these_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> None:
+    """Remove the rows of ``days`` from a table partitioned by ``date_day``."""
+    for day in days:
+        nothing = spark.createDataFrame([], spark.read.parquet(path).drop("date_day").schema)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date_day={day.isoformat()}")
 
 
 def append_progress(spark: SparkSession, log_path: str, record: dict) -> None:

@@ -13,6 +13,9 @@ A progress log next to the table names the start day before anything is
 written and the carried rows once all is. A refresh that was stopped midway
 repeats the same days from the same rows, and a first build that was stopped
 is made anew. Running a refresh again after it finished changes nothing.
+
+:func:`repair_daily_field_history` corrects the earlier days, which miss what
+landed after they were built.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.time import ts
 from deskpulse.operators import history
-from deskpulse.plans.publish import append_progress, empty_days, read_progress, write_partitioned_by_day
+from deskpulse.plans.publish import append_progress, empty_days, empty_these_days, read_progress, write_partitioned_by_day
+from deskpulse.session import delete_path
 from deskpulse.settings import Settings, as_utc
 
 
@@ -45,6 +49,16 @@ def finished_refresh(records: list[dict], before_batch: int | None = None) -> di
     return done[-1] if done else None
 
 
+def _spans(tickets: DataFrame, settings: Settings) -> DataFrame:
+    return history.ticket_spans(tickets, settings.as_of, None, settings.extension_months)
+
+
+def _rows(changes: DataFrame, spans: DataFrame, settings: Settings) -> DataFrame:
+    fields = settings.tracked_fields
+    rows = history.daily_field_history(spans, history.daily_change_pivot(changes, fields, settings.as_of), fields)
+    return rows.select(*history.history_columns(fields))
+
+
 def _replace_days(
     spark: SparkSession, table_path: str, changes: DataFrame, tickets: DataFrame, settings: Settings,
     start: dt.date | None, entry: dict, landed: dt.datetime | None,
@@ -54,11 +68,10 @@ def _replace_days(
     fields, log = settings.tracked_fields, progress_path(table_path)
     note = {**entry, "from_day": start.isoformat() if start else None}
     append_progress(spark, log, {**note, "state": "started", "at": _now()})
-    spans = history.ticket_spans(tickets, settings.as_of, None, settings.extension_months)
+    spans = _spans(tickets, settings)
     if start is not None:
         spans = spans.withColumn("start_day", F.greatest("start_day", F.lit(start))).filter("start_day <= end_day")
-    rows = history.daily_field_history(spans, history.daily_change_pivot(changes, fields, settings.as_of), fields)
-    write_partitioned_by_day(rows.select(*history.history_columns(fields)), table_path, settings.history_rows_per_file, mode="overwrite")
+    write_partitioned_by_day(_rows(changes, spans, settings), table_path, settings.history_rows_per_file, mode="overwrite")
     empty_days(spark, table_path, history.ticket_days(spans), start)
     carried = f"{table_path.rstrip('/')}__carried/{uuid.uuid4().hex}"
     history.changes_to_carry(changes, fields, settings.as_of).write.parquet(carried)
@@ -141,3 +154,49 @@ def refresh_with_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
     start = dt.date.fromisoformat(begun[0]) if begun else latest_stored_day(spark, table_path)
     changes = known.unionByName(batch.select(*known.columns))
     return _replace_days(spark, table_path, changes, tickets, settings, start, {"batch": batch_id}, None)
+
+
+def _differing_days(stored: DataFrame, right: DataFrame) -> list[dt.date]:
+    """Days whose rows are not the same in both tables, by a digest per day that
+    does not depend on the order of the rows."""
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        # Hashing skips nulls, so it also gets where they are.
+        cells = [*df.columns, *[F.isnull(c) for c in df.columns]]
+        total = [F.sum(F.xxhash64(*cells, F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
+        return df.groupBy("date_day").agg(F.struct(F.count(F.lit(1)), *total).alias(side))
+
+    both = digests(stored, "old").join(digests(right, "new"), "date_day", "full_outer")
+    return [r["date_day"] for r in both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("date_day").collect()]
+
+
+def repair_daily_field_history(spark: SparkSession, table_path: str, changes: DataFrame, tickets: DataFrame, settings: Settings) -> DataFrame:
+    """Correct the stored table at ``table_path`` so that it equals a full build,
+    and return how many ticket days were added, removed and changed on each
+    ``date_day`` that was wrong.
+
+    Days are compared by digests first. Only those that differ are compared row
+    by row and rewritten. A repair that was stopped midway leaves days that
+    still differ, or none, so running it again finishes the work.
+    """
+    fields = settings.tracked_fields
+    stored = spark.read.parquet(table_path).select(*history.history_columns(fields))
+    right = _rows(changes, _spans(tickets, settings), settings)
+    days = _differing_days(stored, right)
+    folder = f"{table_path.rstrip('/')}__repairs/{uuid.uuid4().hex}"
+    right.filter(F.col("date_day").isin(days)).write.parquet(f"{folder}/rows")
+    right = spark.read.schema(right.schema).parquet(f"{folder}/rows")
+
+    key = [*history.K, "date_day"]
+    old, new = (df.select(*key, F.struct(*fields).alias(side)) for df, side in ((stored.filter(F.col("date_day").isin(days)), "old"), (right, "new")))
+    report = old.join(new, key, "full_outer").groupBy("date_day").agg(
+        F.count_if(F.col("old").isNull()).alias("added_rows"),
+        F.count_if(F.col("new").isNull()).alias("removed_rows"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & (F.col("old") != F.col("new"))).alias("changed_rows"),
+    )
+    report.write.parquet(f"{folder}/report")
+    if days:
+        write_partitioned_by_day(right, table_path, settings.history_rows_per_file, mode="overwrite")
+        kept = {r["date_day"] for r in right.select("date_day").distinct().collect()}
+        empty_these_days(spark, table_path, sorted(set(days) - kept))
+    delete_path(spark, f"{folder}/rows")
+    return spark.read.schema(report.schema).parquet(f"{folder}/report")

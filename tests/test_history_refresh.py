@@ -16,7 +16,7 @@ from deskpulse.operators import history
 from deskpulse.plans.model import HelpdeskModel
 from deskpulse.plans.publish import write_partitioned_by_day
 from deskpulse.plans import refresh
-from deskpulse.plans.refresh import refresh_daily_field_history, start_daily_field_history
+from deskpulse.plans.refresh import refresh_daily_field_history, repair_daily_field_history, start_daily_field_history
 from deskpulse.settings import Settings
 from tests.tables import t, write_tables
 
@@ -146,3 +146,33 @@ def test_an_interrupted_run_is_repeated(spark, landed, monkeypatch, stop_at):
             raise OSError("stopped")
         stopped(second, "2024-01-06 12:00", refresh_daily_field_history, "empty_days", fail)
     assert _states(run(second, "2024-01-06 12:00", refresh_daily_field_history)) == LATER
+
+
+def test_repair_rewrites_wrong_days_only(spark, landed, monkeypatch):
+    """The refresh leaves 1 to 2 January as they were; the change of the evening
+    of the 1st and the priority of that morning landed later."""
+    first, second, path = landed
+    m = HelpdeskModel(spark, first, Settings(as_of=t("2024-01-03 12:00")))
+    start_daily_field_history(spark, path, m.src.changes, m.src.tickets, m.settings)
+    m = HelpdeskModel(spark, second, Settings(as_of=t("2024-01-06 12:00")))
+    args = (spark, path, m.src.changes, m.src.tickets, m.settings)
+    refresh_daily_field_history(*args)
+
+    def files(day):
+        return sorted(os.listdir(os.path.join(path, f"date_day=2024-01-0{day}")))
+
+    untouched = {day: files(day) for day in (3, 4, 5, 6)}
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        def stop(*_, **__):
+            raise OSError("stopped")
+        patch.setattr(refresh, "write_partitioned_by_day", stop)
+        repair_daily_field_history(*args)
+    found = {str(r["date_day"]): tuple(r[1:]) for r in repair_daily_field_history(*args).collect()}
+    assert found == {"2024-01-01": (0, 0, 1), "2024-01-02": (0, 0, 1)}
+    assert _rows(spark.read.parquet(path)) == _rows(m.daily_field_history)
+    assert untouched == {day: files(day) for day in (3, 4, 5, 6)}
+    assert repair_daily_field_history(*args).count() == 0
+    # A ticket that is gone leaves days without rows.
+    nobody = m.src.tickets.filter("ticket_id = 2")
+    assert {tuple(r[1:]) for r in repair_daily_field_history(*args[:3], nobody, m.settings).collect()} == {(0, 1, 0)}
+    assert {day for _, day in _states(spark.read.parquet(path))} == {1, 2}

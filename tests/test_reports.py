@@ -22,14 +22,44 @@ def test_past_weeks_use_the_hours_of_the_time(spark, scratch):
     assert _past_minutes(spark, scratch, ("2024-01-08", "2024-01-22"), edits) == {1: 120.0, 2: 480.0}
 
 
-def test_an_edit_within_a_week_counts_from_its_day(spark, scratch):
-    """Two working hours a day, four from Wednesday and eight from Friday on."""
+def test_a_week_uses_the_hours_of_its_saturday(spark, scratch):
+    """Two working hours a day until the edit of Wednesday, 10 January; the one
+    of that Friday gives eight."""
     def week(close):
         return "{%s}" % ", ".join(':%s=&gt;{"09:00"=&gt;"%s"}' % (d, close) for d in ("mon", "tue", "wed", "thu", "fri"))
 
-    days = ("2024-01-05", "2024-01-09", "2024-01-10", "2024-01-11", "2024-01-12", "2024-01-15")
+    days = ("2024-01-05", "2024-01-08", "2024-01-10", "2024-01-12", "2024-01-15")
     edits = (("2024-01-02", week("11:00")), ("2024-01-10", week("13:00")), ("2024-01-12", week("17:00")))
-    assert _past_minutes(spark, scratch, days, edits) == {1: 120.0, 2: 120.0, 3: 240.0, 4: 240.0, 5: 480.0, 6: 480.0}
+    assert _past_minutes(spark, scratch, days, edits) == {1: 120.0, 2: 480.0, 3: 480.0, 4: 480.0, 5: 480.0}
+
+
+def test_working_hours_name_what_changed_them(spark, scratch):
+    """One shift on Mondays: longer from 10 January on, in another UTC offset
+    from 31 January to 20 March, and without a holiday's week."""
+    edits = [
+        # Made-up audit entries in the format of the log.
+        {"id": i, "source_relation": "acme", "created_at": t(f"{day} 09:00"), "source_id": 1, "source_type": "business_hours/workweek",
+         "change_description": 'Workweek changed from {} to {:mon=&gt;{"09:00"=&gt;"%s"}}' % close}
+        for i, (day, close) in enumerate((("2023-12-01", "11:00"), ("2024-01-10", "17:00")))
+    ]
+    source = write_tables(spark, scratch, {
+        "schedule": weekday_shifts(1, 540, 1020, days=(1,)) + weekday_shifts(2, 0, 60, zone="Nowhere"),
+        "time_zone": UTC_ZONE,
+        "daylight_time": [{"time_zone": "utc", "year": 2024, "daylight_start_utc": t("2024-01-31 00:00"), "daylight_end_utc": t("2024-03-20 00:00"), "daylight_offset": 1}],
+        "schedule_holiday": [{"id": 1, "schedule_id": 1, "source_relation": "acme", "start_date": t("2024-02-12 00:00").date(), "end_date": t("2024-02-12 00:00").date()}],
+        "audit_log": edits,
+    })
+    rows = jobs.build_working_hours_history(spark, source, jobs.Settings(as_of=t("2024-04-01 00:00"))).orderBy("valid_from").collect()
+    found = [(str(r["valid_from"]), str(r["valid_until"]), r["change_type"], r["start_time_utc"], r["end_time_utc"]) for r in rows]
+    monday = 1440 + 540
+    assert found == [
+        ("1969-12-28", "2024-01-07", "timezone", monday, monday + 120),
+        ("2024-01-07", "2024-01-28", "schedule", monday, monday + 480),
+        ("2024-01-28", "2024-02-11", "timezone", monday - 60, monday + 420),
+        ("2024-02-11", "2024-02-18", "holiday", None, None),
+        ("2024-02-18", "2024-03-17", "timezone", monday - 60, monday + 420),
+        ("2024-03-17", "2024-04-07", "timezone", monday, monday + 480),
+    ]
 
 
 def _past_minutes(spark, scratch, days, edits):
