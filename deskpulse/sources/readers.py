@@ -28,20 +28,6 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
-    """Keep the declared columns, cast to their declared types, add missing
-    ones as typed nulls. Extra columns are dropped unless ``keep_extra``."""
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    if keep_extra:
-        declared = {f.name for f in schema.fields}
-        cols += [F.col(c) for c in df.columns if c not in declared]
-    return df.select(*cols)
-
-
 def read_source(spark: SparkSession, folder: str, table: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Read one source table of one connection with its declared schema.
 
