@@ -190,6 +190,13 @@ def agent_replies(comments: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def past_agent_replies(comments: DataFrame, roles: DataFrame) -> DataFrame:
+    """As :func:`agent_replies`, by the role the author had when they replied
+    (``roles`` from ``people.role_logs``)."""
+    d = with_lookup(comments.filter(is_true("is_public")), roles, "user_id").withColumn("role", role_at("created_at"))
+    return d.filter(~F.col("role").isin("end-user", "not set")).select(*K, "comment_id", F.col("created_at").alias("reply_at"), "role")
+
+
 def chat_messages(chat_events: DataFrame) -> DataFrame:
     """Chat messages attached to their ticket, shaped like public comments.
 
@@ -240,11 +247,11 @@ def with_chat_messages(comments: DataFrame, chat_events: DataFrame) -> DataFrame
     actor = F.expr("try_cast(regexp_replace(actor_id, '^agent:', '') as bigint)")
     messages = chat_events.filter((F.lower("type") == "chatmessage") & F.col("ticket_id").isNotNull()).select(
         *K, F.struct("chat_id", F.col("chat_index").cast("bigint").alias("position")).alias("comment_id"),
-        actor.alias("user_id"), "created_at", F.lit(True).alias("is_public"),
+        actor.alias("user_id"), "created_at", F.lit(True).alias("is_public"), F.col("message").alias("body"),
     )
     plain = comments.select(
         *K, F.struct(F.lit(None).cast("bigint").alias("chat_id"), F.col("comment_id").alias("position")).alias("comment_id"),
-        "user_id", "created_at", "is_public",
+        "user_id", "created_at", "is_public", "body",
     )
     return plain.unionByName(messages)
 

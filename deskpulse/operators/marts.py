@@ -125,6 +125,15 @@ def ticket_enriched(
     )
 
 
+def with_past_roles(enriched: DataFrame, roles: DataFrame) -> DataFrame:
+    """Enriched tickets with the roles that requester, submitter and assignee
+    had when the ticket was created (``people.roles_at_creation``)."""
+    past = [c for c in roles.columns if c not in K]
+    internal = F.coalesce(~F.col("submitter_role").isin("end-user", "not set"), F.lit(False))
+    d = enriched.drop(*past).join(roles, K, "left").withColumn("is_agent_submitted", internal)
+    return d.select(*enriched.columns)
+
+
 def ticket_aging(tickets: DataFrame, users: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Minutes since creation and last update of unsolved tickets, and since
     the last login of active requesters and assignees."""
@@ -383,7 +392,7 @@ def ticket_context(tickets: DataFrame, *lookups: DataFrame) -> DataFrame:
     return d.drop(*CONTEXT_IDS)
 
 
-def _exact_median(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
     """The exact median of ``column`` (minutes) per ``keys``, which hold no
     nulls. Values are counted first and the counts summed up in buckets of a
     day, so that no task holds a whole group."""
@@ -428,8 +437,8 @@ def team_scorecard(
         F.count_if(F.col("latest_satisfaction_score") == "good").alias("good_count"),
         F.count_if(F.col("latest_satisfaction_score") == "bad").alias("bad_count"),
     )
-    replies = _exact_median(d, team, "first_reply_time_calendar_minutes", "median_first_reply_minutes")
-    solves = _exact_median(d, team, "final_resolution_calendar_minutes", "median_resolution_minutes")
+    replies = exact_median(d, team, "first_reply_time_calendar_minutes", "median_first_reply_minutes")
+    solves = exact_median(d, team, "final_resolution_calendar_minutes", "median_resolution_minutes")
     names = groups.select("source_relation", F.col("id").alias("group_id"), F.col("name").alias("group_name"))
     good, bad = F.col("good_count").cast("double"), F.col("bad_count").cast("double")
     return sums.join(replies, team, "left").join(solves, team, "left").join(names, ["source_relation", "group_id"], "left").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from deskpulse.functions.time import MICROS_PER_MINUTE, micros_of
-from deskpulse.operators import conversations, history, sla, staging, validation
+from deskpulse.operators import conversations, history, reports, sla, staging, validation
 from deskpulse.operators import business_time
 from deskpulse.plans.model import HelpdeskModel
 from deskpulse.plans.publish import new_run_id, output_root, publish_table, write_partitioned_by_day
@@ -415,6 +415,29 @@ def build_team_scorecard(spark, source, settings=None) -> DataFrame:
     return _model(spark, source, settings).team_scorecard
 
 
+def build_agent_activity(spark, source, settings=None) -> DataFrame:
+    """Daily activity of each agent over field changes, comments and chats."""
+    return _model(spark, source, settings).agent_activity
+
+
+def build_transfer_flows(spark, source, settings=None) -> DataFrame:
+    """Monthly flow of tickets between support groups."""
+    return _model(spark, source, settings).transfer_flows
+
+
+def build_lifecycle_paths(spark, source, settings=None) -> DataFrame:
+    """Routes of finished tickets through the statuses."""
+    return _model(spark, source, settings).lifecycle_paths
+
+
+def build_tag_trends(
+    spark, source, settings=None, window_days: int = 28, factor: float = 3.0, min_tickets: int = 5
+) -> DataFrame:
+    """Daily new tickets per tag against what is usual, with spikes flagged."""
+    m = _model(spark, source, settings)
+    return reports.tag_trends(m.src.tickets, m.src.raw("ticket_tag"), window_days, factor, min_tickets)
+
+
 def build_chat_comment_metrics(spark, source, settings=None) -> DataFrame:
     """Comment metrics over comments and live chats together."""
     return _model(spark, source, settings).chat_comment_metrics

@@ -20,7 +20,7 @@ from deskpulse.functions.sequences import busy_keys
 from deskpulse.functions.time import MICROS_PER_MINUTE, MICROS_PER_WEEK, micros_of
 from deskpulse.operators import business_time as business
 from deskpulse.operators import (
-    calendars, conversations, documents, history, lifecycle, marts, people, schedule_history, sla, staging,
+    calendars, conversations, documents, history, lifecycle, marts, people, reports, schedule_history, sla, staging,
 )
 from deskpulse.operators.business_time import Clock
 from deskpulse.plans.publish import new_run_id
@@ -76,7 +76,7 @@ class HelpdeskModel:
         if not self.settings.stage_intermediates or not chains:
             return
         self.stage_sources()
-        _ = (self.busy_in_changes, self.busy_in_comments)
+        _ = (self.busy_in_changes, self.busy_in_feed)
 
         def build(chain: tuple[str, ...]) -> None:
             for name in chain:
@@ -120,6 +120,22 @@ class HelpdeskModel:
     def busy_in_comments(self) -> DataFrame | None:
         return self._busy(self.src.comments, "busy_in_comments")
 
+    # Comments and roles as the settings want them ------------------------
+    @cached_property
+    def comment_feed(self) -> DataFrame:
+        """Comments, and with ``Settings.with_chats`` also the messages of chats."""
+        if not self.settings.with_chats:
+            return self.src.comments
+        return conversations.with_chat_messages(self.src.comments, self.src.raw("ticket_chat_event"))
+
+    @cached_property
+    def busy_in_feed(self) -> DataFrame | None:
+        return self._busy(self.comment_feed, "busy_in_feed") if self.settings.with_chats else self.busy_in_comments
+
+    @cached_property
+    def role_logs(self) -> DataFrame:
+        return self._keep(people.role_logs(self.src.users, self.src.raw("audit_log")), "role_logs")
+
     # Lifecycle ---------------------------------------------------------
     @cached_property
     def field_intervals(self) -> DataFrame:
@@ -159,11 +175,11 @@ class HelpdeskModel:
 
     @cached_property
     def activity_timeline(self) -> DataFrame:
-        return lifecycle.activity_timeline(self.field_intervals, self.src.comments, self.src.tickets, self.busy_in_comments)
+        return lifecycle.activity_timeline(self.field_intervals, self.comment_feed, self.src.tickets, self.busy_in_feed)
 
     @cached_property
     def participant_activity(self) -> DataFrame:
-        return lifecycle.participant_activity(self.src.changes, self.src.comments, self.src.tickets)
+        return lifecycle.participant_activity(self.src.changes, self.comment_feed, self.src.tickets)
 
     @cached_property
     def resolution_events(self) -> DataFrame:
@@ -176,11 +192,15 @@ class HelpdeskModel:
     # Conversations -----------------------------------------------------
     @cached_property
     def classified_comments(self) -> DataFrame:
-        return self._keep(conversations.classify_comments(self.src.comments, self.src.users, self.busy_in_comments), "classified_comments")
+        if self.settings.past_roles:
+            labelled = conversations.label_by_past_role(self.comment_feed, self.role_logs, self.busy_in_feed)
+        else:
+            labelled = conversations.classify_comments(self.comment_feed, self.src.users, self.busy_in_feed)
+        return self._keep(labelled, "classified_comments")
 
     @cached_property
     def reply_pairs(self) -> DataFrame:
-        return conversations.reply_pairs(self.classified_comments, self.src.tickets, self.busy_in_comments)
+        return conversations.reply_pairs(self.classified_comments, self.src.tickets, self.busy_in_feed)
 
     @cached_property
     def reply_time_calendar(self) -> DataFrame:
@@ -188,10 +208,14 @@ class HelpdeskModel:
 
     @cached_property
     def comment_counts(self) -> DataFrame:
+        if self.settings.with_chats:
+            return self.conversation_metrics
         return conversations.comment_counts(self.classified_comments)
 
     @cached_property
     def conversation_metrics(self) -> DataFrame:
+        if self.settings.with_chats:
+            return conversations.chat_comment_metrics(self.classified_comments).drop("last_comment_at")
         return conversations.conversation_metrics(self.classified_comments)
 
     @cached_property
@@ -204,7 +228,7 @@ class HelpdeskModel:
     @cached_property
     def past_role_metrics(self) -> DataFrame:
         """Reply metrics and roles per ticket, by the roles people had at the time."""
-        logs = self._keep(people.role_logs(self.src.users, self.src.raw("audit_log")), "role_logs")
+        logs = self.role_logs
         comments = self._keep(conversations.label_by_past_role(self.src.comments, logs, self.busy_in_comments), "comments_by_past_role")
         counts = conversations.comment_counts(comments)
         times = conversations.reply_time_calendar(conversations.reply_pairs(comments, self.src.tickets, self.busy_in_comments))
@@ -213,7 +237,9 @@ class HelpdeskModel:
 
     @cached_property
     def agent_replies(self) -> DataFrame:
-        return conversations.agent_replies(self.src.comments, self.src.users)
+        if self.settings.past_roles:
+            return conversations.past_agent_replies(self.comment_feed, self.role_logs)
+        return conversations.agent_replies(self.comment_feed, self.src.users)
 
     @cached_property
     def chat_messages(self) -> DataFrame:
@@ -304,7 +330,7 @@ class HelpdeskModel:
 
     @cached_property
     def clock(self) -> Clock:
-        return self._clock("business_calendar")
+        return self.past_clock if self.settings.past_schedules else self._clock("business_calendar")
 
     @cached_property
     def past_clock(self) -> Clock:
@@ -537,7 +563,7 @@ class HelpdeskModel:
     @cached_property
     def ticket_enriched(self) -> DataFrame:
         self.stage_sources()
-        return marts.ticket_enriched(
+        enriched = marts.ticket_enriched(
             self.src.tickets,
             self.ticket_attributes,
             people.user_profiles(self.src.users, self._labels("user_tag", "user_id", "tag")),
@@ -547,6 +573,9 @@ class HelpdeskModel:
             self.participant_activity,
             self.latest_forms,
         )
+        if not self.settings.past_roles:
+            return enriched
+        return marts.with_past_roles(enriched, people.roles_at_creation(self.src.tickets, self.role_logs))
 
     @cached_property
     def ticket_context(self) -> DataFrame:
@@ -574,6 +603,19 @@ class HelpdeskModel:
             self.resolution_time_calendar, self.status_time_calendar, self.satisfaction_history,
         )
 
+    @cached_property
+    def agent_activity(self) -> DataFrame:
+        feed = conversations.with_chat_messages(self.src.comments, self.src.raw("ticket_chat_event"))
+        return reports.agent_activity(self.src.changes, feed, self.src.users)
+
+    @cached_property
+    def transfer_flows(self) -> DataFrame:
+        return reports.transfer_flows(self.src.changes, self.src.raw("agent_group"), self.busy_in_changes)
+
+    @cached_property
+    def lifecycle_paths(self) -> DataFrame:
+        return reports.lifecycle_paths(self.src.tickets, self.src.changes, self.busy_in_changes)
+
     @cached_property
     def ticket_aging(self) -> DataFrame:
         return marts.ticket_aging(self.src.tickets, self.src.users, self.settings.as_of)

@@ -64,6 +64,14 @@ class Settings:
     schedule_grace_seconds: int = 5
     # How long the last schedule spell of a ticket lasts beyond as_of.
     schedule_horizon_hours: int = 1000
+    # Count chat messages as public comments, a chat once in each count.
+    with_chats: bool = False
+    # Take people's roles from the audit log, as they were when they wrote a
+    # comment or when the ticket was created.
+    past_roles: bool = False
+    # Measure business time under the working hours in force at the time,
+    # from the audit log.
+    past_schedules: bool = False
     # Judge SLAs by the targets of the policy history instead of the logged ones.
     policy_targets: bool = False
     # Where published tables go; None means "<spark.sql.warehouse.dir>/deskpulse".

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import statistics
 
-from deskpulse.operators.marts import _exact_median
+from deskpulse.operators.marts import exact_median
 from deskpulse.plans import jobs
 from tests.tables import UTC_ZONE, t, weekday_shifts, write_tables
 
 
-def test_exact_median(spark):
+def testexact_median(spark):
     groups = {"a": [5.0, 1.0, 9000.0], "b": [3.0, 3.0, 2000.5, 4000.0], "c": [7.0]}
     rows = [(name, v) for name, values in groups.items() for v in values] + [("a", None), ("d", None)]
-    found = _exact_median(spark.createDataFrame(rows, "team string, v double"), ["team"], "v", "median").collect()
+    found = exact_median(spark.createDataFrame(rows, "team string, v double"), ["team"], "v", "median").collect()
     assert {r["team"]: r["median"] for r in found} == {name: statistics.median(v) for name, v in groups.items()}
 
 
