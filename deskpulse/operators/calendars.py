@@ -270,7 +270,7 @@ def calendar_weeks(
     hol = hol.groupBy("source_relation", "schedule_id", "week_start_us").agg(
         F.array_distinct(F.flatten(F.collect_list("_days"))).alias("holiday_days")
     )
-    weeks = weeks.join(F.broadcast(hol), ["source_relation", "schedule_id", "week_start_us"], "left")
+    weeks = weeks.join(hol, ["source_relation", "schedule_id", "week_start_us"], "left")
 
     kept = F.expr(
         "filter(local_shifts, x -> NOT exists(coalesce(holiday_days, array()), "

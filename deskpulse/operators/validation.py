@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.functions.digests import differing_parts, in_parts
 from deskpulse.functions.ordering import TICKET_KEY
 from deskpulse.functions.time import ts
 
@@ -130,20 +131,28 @@ def snapshot_diff(
     ignored_columns: Sequence[str] = (),
     cutoff_column: str | None = None,
     cutoff: dt.datetime | dt.date | None = None,
+    partition_column: str | None = None,
 ) -> DataFrame:
     """Rows in one build but not the other (distinct, both ways), ignoring
     ``ignored_columns`` and rows whose ``cutoff_column`` is after ``cutoff``. Rows without
     a date there are compared.
-    ``side`` says which build holds the row."""
+    ``side`` says which build holds the row. If both builds are stored by
+    ``partition_column``, partitions whose digests agree are read only for
+    these, and rows are compared in the others."""
 
     def prep(df: DataFrame) -> DataFrame:
         if cutoff_column is not None and cutoff is not None:
             lit: Column = ts(cutoff) if isinstance(cutoff, dt.datetime) else F.lit(cutoff)
             df = df.filter(F.col(cutoff_column).isNull() | (F.col(cutoff_column) <= lit))
-        return df.drop(*ignored_columns)
+        return df.drop(*[c for c in ignored_columns if c != partition_column])
 
     a, b = prep(old), prep(new)
     b = b.select(*a.columns)
+    if partition_column is not None:
+        parts = differing_parts(a, b, partition_column)
+        a, b = (in_parts(df, partition_column, parts) for df in (a, b))
+        if partition_column in ignored_columns:
+            a, b = a.drop(partition_column), b.drop(partition_column)
     return a.subtract(b).withColumn("side", F.lit("old")).unionByName(b.subtract(a).withColumn("side", F.lit("new")))
 
 

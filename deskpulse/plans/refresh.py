@@ -26,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.digests import differing_parts
 from deskpulse.functions.time import ts
 from deskpulse.operators import history
 from deskpulse.plans.publish import append_progress, empty_days, empty_these_days, read_progress, write_partitioned_by_day
@@ -156,19 +157,6 @@ def refresh_with_batch(spark: SparkSession, table_path: str, batch: DataFrame, b
     return _replace_days(spark, table_path, changes, tickets, settings, start, {"batch": batch_id}, None)
 
 
-def _differing_days(stored: DataFrame, right: DataFrame) -> list[dt.date]:
-    """Days whose rows are not the same in both tables, by a digest per day that
-    does not depend on the order of the rows."""
-    def digests(df: DataFrame, side: str) -> DataFrame:
-        # Hashing skips nulls, so it also gets where they are.
-        cells = [*df.columns, *[F.isnull(c) for c in df.columns]]
-        total = [F.sum(F.xxhash64(*cells, F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
-        return df.groupBy("date_day").agg(F.struct(F.count(F.lit(1)), *total).alias(side))
-
-    both = digests(stored, "old").join(digests(right, "new"), "date_day", "full_outer")
-    return [r["date_day"] for r in both.filter(~F.col("old").eqNullSafe(F.col("new"))).select("date_day").collect()]
-
-
 def repair_daily_field_history(spark: SparkSession, table_path: str, changes: DataFrame, tickets: DataFrame, settings: Settings) -> DataFrame:
     """Correct the stored table at ``table_path`` so that it equals a full build,
     and return how many ticket days were added, removed and changed on each
@@ -181,7 +169,7 @@ def repair_daily_field_history(spark: SparkSession, table_path: str, changes: Da
     fields = settings.tracked_fields
     stored = spark.read.parquet(table_path).select(*history.history_columns(fields))
     right = _rows(changes, _spans(tickets, settings), settings)
-    days = _differing_days(stored, right)
+    days = differing_parts(stored, right, "date_day")
     folder = f"{table_path.rstrip('/')}__repairs/{uuid.uuid4().hex}"
     right.filter(F.col("date_day").isin(days)).write.parquet(f"{folder}/rows")
     right = spark.read.schema(right.schema).parquet(f"{folder}/rows")

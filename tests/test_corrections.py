@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from deskpulse.functions.digests import differing_parts
 from deskpulse.operators import validation
 from deskpulse.plans import jobs
 from deskpulse.settings import Settings
@@ -46,3 +47,19 @@ def test_snapshot_diff_keeps_rows_without_a_date_and_ignores_repeats(spark):
     new = spark.createDataFrame([(1, day), (3, None)], "id int, at date")
     found = validation.snapshot_diff(old, new, cutoff_column="at", cutoff=day).collect()
     assert {(r["id"], r["side"]) for r in found} == {(2, "old"), (3, "new")}
+
+
+def test_snapshot_diff_reads_rows_of_differing_partitions_only(spark, scratch):
+    """Day 1 is equal but for the order of its rows, day 2 has a null in another
+    column, and rows without a day differ."""
+    schema = "day date, a string, b string, tags array<string>"
+    one, two = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    old = [(one, "x", None, ["p"]), (one, "y", "z", None), (two, "x", None, None), (None, "x", "y", None)]
+    new = [(one, "y", "z", None), (one, "x", None, ["p"]), (two, None, "x", None), (None, "x", "z", None)]
+    builds = [spark.createDataFrame(rows, schema) for rows in (old, new)]
+    assert set(differing_parts(*builds, "day")) == {two, None}
+    whole = validation.snapshot_diff(*builds).collect()
+    parted = validation.snapshot_diff(*builds, partition_column="day").collect()
+    assert len(whole) == 4 and sorted(map(str, parted)) == sorted(map(str, whole))
+    ignoring = validation.snapshot_diff(*builds, ignored_columns=("day",), partition_column="day")
+    assert ignoring.columns == ["a", "b", "tags", "side"]
