@@ -77,7 +77,8 @@ def top_k_inner_products(
 
     The vectors are dealt into shards and the queries into groups of bounded
     size. Every pair of shard and group is searched by one task, and the
-    winners of all shards are ranked once more.
+    winners of all shards are ranked once more. Shard and group numbers have one
+    type on both sides: equal numbers of two types would go to different tasks.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def top_k_inner_products(
 
     def deal(df: DataFrame, size: int) -> tuple[int, DataFrame]:
         parts = max(1, math.ceil(df.count() / size))
-        return parts, df.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+        return parts, df.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
 
     shards, all_vectors = deal(usable(vectors), shard_rows)
     groups, all_queries = deal(usable(queries), group_rows)

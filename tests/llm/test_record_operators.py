@@ -23,6 +23,16 @@ def test_top_k_with_ties_and_odd_vectors(spark):
         assert [(r["vec_id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == [(i, -s) for s, i in scores]
 
 
+def test_top_k_meets_every_shard_on_many_partitions(spark):
+    vectors = spark.range(60).select(F.col("id").alias("vec_id"), F.array("id", F.lit(1)).alias("vector"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = top_k_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=59, shard_rows=7, group_rows=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(q, i, q * i + 1) for q in (0, 20, 40) for i in range(60) if i != q}
+
+
 def test_archives_give_pages_back(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\né"
     pages = spark.createDataFrame([(1, "http://a/ b\nc", tricky), (2, None, tricky), (3, "u", None), (4, "u", ""), (5, "u", "last")], "page_id long, url string, html string")
