@@ -125,7 +125,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
 
     def deal(df: DataFrame) -> tuple[int, DataFrame]:
         parts = _parts(df, block_rows)
-        return parts, df.withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.lit(parts)))
+        # An integer like the numbers exploded below: equal keys of two types would go to different tasks.
+        return parts, df.withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).cast("int"))
 
     blocks, candidates = deal(usable(vectors))
     strips, asked = deal(usable(queries))

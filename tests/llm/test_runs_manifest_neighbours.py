@@ -110,3 +110,13 @@ def test_neighbours_match_all_distances(spark):
         assert [(score, i) for _, score, i in mine] == expected and [r for r, _, _ in mine] == list(range(1, 8))
     few = table.where("vec_id in (1, 2, 3)")
     assert nearest_neighbours(few, few).count() == 6 and nearest_neighbours(few.limit(0), few).count() == 0
+
+
+def test_neighbours_meet_every_block_on_many_partitions(spark):
+    table = spark.range(1, 61).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double")).alias("embedding"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=59, block_rows=7).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(q, i, abs(q - i)) for q in (20, 40, 60) for i in range(1, 61) if i != q}
