@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from deskpulse.plans import jobs
+from deskpulse.settings import Settings
 from tests.tables import UTC_ZONE, t, weekday_shifts, write_tables
 
 ACCOUNT = "acme"
@@ -94,3 +95,24 @@ def test_business_hours_pausable_sla_runs_only_in_working_time(spark, scratch):
     spells = jobs.pausable_sla_business(spark, folder).collect()
     # Both running spells are kept, including the one that starts on a Saturday.
     assert any(r["start_time"] == dt.datetime(2024, 1, 6, 10, 0) for r in spells)
+
+
+@pytest.mark.parametrize("name", ["build_sla_results"])
+def test_business_slas_of_busy_tickets_give_the_same_rows(spark, scratch, name):
+    changes = [
+        ("status", "new", "2024-01-05 16:30"),
+        ("agent_work_time", '{"minutes": 60, "in_business_hours": true}', "2024-01-05 16:30"),
+        ("requester_wait_time", '{"minutes": 300, "in_business_hours": true}', "2024-01-05 16:40"),
+        ("status", "hold", "2024-01-08 10:00"),
+        ("status", "solved", "2024-01-09 12:00"),
+    ]
+    folder = write_tables(spark, scratch, {
+        "ticket": [{"id": 6, "source_relation": ACCOUNT, "created_at": t("2024-01-05 16:30"), "status": "solved"}],
+        "ticket_field_history": [
+            {"ticket_id": 6, "source_relation": ACCOUNT, "field_name": f, "value": v, "updated": t(at)} for f, v, at in changes
+        ],
+        "schedule": weekday_shifts(1, 540, 1020),
+        "time_zone": UTC_ZONE,
+    })
+    plain, spread = (getattr(jobs, name)(spark, folder, Settings(busy_ticket_rows=n)).collect() for n in (10**9, 2))
+    assert sorted(map(str, plain)) == sorted(map(str, spread)) and bool(plain) == (name != "reconcile_sla_counts")
