@@ -7,6 +7,8 @@ import os
 import pytest
 
 from deskpulse.plans import jobs
+from deskpulse.plans.model import HelpdeskModel
+from tests.tables import t, write_tables
 
 STATUS_GROUPS = (
     "agent_wait_time", "requester_wait_time", "solve_time", "agent_work_time", "on_hold_time",
@@ -71,3 +73,11 @@ def test_reply_and_resolution_columns(parts):
         res = parts["resolutions"].get(key)
         assert m["first_solved_at"] == (res["first_solved_at"] if res else None)
         assert m["count_reopens"] == (res["count_reopens"] if res else None)
+
+
+def test_metrics_do_not_join_all_parts_at_once(spark, scratch):
+    # The sorts of all joins of a stage lie in a task's memory at the same time.
+    folder = write_tables(spark, scratch, {"ticket": [{"id": 1, "source_relation": "acme", "created_at": t("2024-01-08 09:00")}]})
+    model = HelpdeskModel(spark, folder)
+    own = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (model.ticket_metrics, model.ticket_enriched)]
+    assert own[0] - own[1] <= 5, own
