@@ -97,17 +97,20 @@ def test_business_hours_pausable_sla_runs_only_in_working_time(spark, scratch):
     assert any(r["start_time"] == dt.datetime(2024, 1, 6, 10, 0) for r in spells)
 
 
-@pytest.mark.parametrize("name", ["build_sla_results", "build_sla_compliance"])
+@pytest.mark.parametrize("name", ["build_sla_results", "build_sla_compliance", "reconcile_sla_counts"])
 def test_business_slas_of_busy_tickets_give_the_same_rows(spark, scratch, name):
     changes = [
         ("status", "new", "2024-01-05 16:30"),
         ("agent_work_time", '{"minutes": 60, "in_business_hours": true}', "2024-01-05 16:30"),
         ("requester_wait_time", '{"minutes": 300, "in_business_hours": true}', "2024-01-05 16:40"),
+        ("agent_work_time", '{"minutes": 60, "in_business_hours": true}', "2024-01-08 09:30"),
         ("status", "hold", "2024-01-08 10:00"),
         ("status", "solved", "2024-01-09 12:00"),
     ]
     folder = write_tables(spark, scratch, {
-        "ticket": [{"id": 6, "source_relation": ACCOUNT, "created_at": t("2024-01-05 16:30"), "status": "solved"}],
+        "ticket": [{"id": 6, "source_relation": ACCOUNT, "created_at": t("2024-01-05 16:30"), "status": "solved",
+                    "requester_id": 1, "submitter_id": 1}],
+        "users": [{"id": 1, "source_relation": ACCOUNT, "role": "end-user"}],
         "ticket_field_history": [
             {"ticket_id": 6, "source_relation": ACCOUNT, "field_name": f, "value": v, "updated": t(at)} for f, v, at in changes
         ],
