@@ -97,7 +97,7 @@ def test_business_hours_pausable_sla_runs_only_in_working_time(spark, scratch):
     assert any(r["start_time"] == dt.datetime(2024, 1, 6, 10, 0) for r in spells)
 
 
-@pytest.mark.parametrize("name", ["build_sla_results", "build_sla_compliance", "reconcile_sla_counts"])
+@pytest.mark.parametrize("name", ["build_sla_results", "build_sla_compliance", "reconcile_sla_counts", "reconcile_sla_minutes"])
 def test_business_slas_of_busy_tickets_give_the_same_rows(spark, scratch, name):
     changes = [
         ("status", "new", "2024-01-05 16:30"),
