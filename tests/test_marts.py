@@ -81,3 +81,12 @@ def test_metrics_do_not_join_all_parts_at_once(spark, scratch):
     model = HelpdeskModel(spark, folder)
     own = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (model.ticket_metrics, model.ticket_enriched)]
     assert own[0] - own[1] <= 5, own
+
+
+def test_metrics_compute_shared_parts_once(spark, scratch):
+    folder = write_tables(spark, scratch, {"ticket": [{"id": 1, "source_relation": "acme", "created_at": t("2024-01-08 09:00")}]})
+    model = HelpdeskModel(spark, folder)
+    assert model.ticket_metrics.count() == 1
+    for part in (model.reply_pairs, model.conversation_metrics, model.assignment_stats, model.resolution_events):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert not any(step in plan for step in ("Join", "Aggregate", "Window")), plan
