@@ -84,7 +84,10 @@ def test_metrics_do_not_join_all_parts_at_once(spark, scratch):
 
 
 def test_metrics_compute_shared_parts_once(spark, scratch):
-    folder = write_tables(spark, scratch, {"ticket": [{"id": 1, "source_relation": "acme", "created_at": t("2024-01-08 09:00")}]})
+    folder = write_tables(spark, scratch, {
+        "ticket": [{"id": 1, "source_relation": "acme", "created_at": t("2024-01-08 09:00"), "requester_id": 2, "submitter_id": 2}],
+        "users": [{"id": 2, "source_relation": "acme"}],
+    })
     model = HelpdeskModel(spark, folder)
     assert model.ticket_metrics.count() == 1
     for part in (model.reply_pairs, model.conversation_metrics, model.assignment_stats, model.resolution_events):
