@@ -7,6 +7,9 @@ that order, so only documents that meet there are compared. Length, positional
 and suffix filters drop most of those pairs, and the rest are verified on the
 full sets.
 
+Single words recur in most texts, so sets of them meet in covering keys instead
+of prefixes.
+
 Groups of near copies would meet in all their pairs. To find which documents
 belong together it is enough to compare each with the most central document it
 meets, and then to compare only documents that are still apart.
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.byte_text import Words, byte_class, gram_hashes, mix, slices
 from deskpulse.llm.components import connected_components
+from deskpulse.llm.covering_keys import covering_keys
 from deskpulse.llm.shared import has_own_keys, stored, with_row_numbers
 from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 
@@ -30,6 +34,7 @@ from deskpulse.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_batches
 WORD_BYTES = byte_class([(0x20, 0x20), (0x09, 0x0D)])
 _BITS = 22
 _RANGES = 256
+_WORD_RANGES = 64
 _CELL_ROWS = 4096
 _PAIRS = 500_000
 _PROFILE = "id long, n_shingles long, set_a long, set_b long, prefix array<long>, ranges binary"
@@ -74,6 +79,35 @@ def _frequencies(documents: DataFrame, n: int) -> np.ndarray:
     return np.minimum(found.get("all", np.zeros(1 << _BITS, np.int64)), 2**31 - 1).astype(np.int32)
 
 
+def _in_covering_keys(n: int, percent: int) -> bool:
+    """Whether documents meet in covering keys. At low similarities these let
+    sets with few common words meet too, and prefixes are better."""
+    return n == 1 and percent >= 60
+
+
+def _word_profiles(documents: DataFrame, percent: int) -> DataFrame:
+    """Like ``_profiles`` for sets of words, with covering keys as the prefix."""
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in slices(batch.column(1)):
+                sets = list(_shingle_sets(texts, 1))
+                ids, start = batch.column(0).slice(start, len(sets)), start + len(sets)
+                sizes = np.array([len(found) for found in sets])
+                words = np.concatenate(sets)
+                owner = np.repeat(np.arange(len(sets)), sizes)
+                place = owner * _WORD_RANGES + (mix(words) >> np.uint64(58)).astype(np.int64)
+                ranges = np.minimum(np.bincount(place, minlength=len(sets) * _WORD_RANGES), 255).astype(np.uint8)
+                identity = np.zeros((2, len(sets)), np.uint64)
+                np.add.at(identity[0], owner, words)
+                np.add.at(identity[1], owner, mix(words ^ np.uint64(1)))
+                columns = [ids, pa.array(sizes), *map(pa.array, identity.view(np.int64)), covering_keys(sets, percent), pa.array([r.tobytes() for r in ranges.reshape(-1, _WORD_RANGES)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[f.split(" ")[0] for f in _PROFILE.split(", ")])
+
+    return documents.select("id", "text").mapInArrow(profile, _PROFILE)
+
+
 def _profiles(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """Set size, identity, prefix and range counts of each document."""
     shared = documents.sparkSession.sparkContext.broadcast(_frequencies(documents, n))
@@ -131,12 +165,18 @@ def _verified(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> D
     return sided.mapInArrow(compare, "a long, b long")
 
 
+def _range_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of range counts per document."""
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+    return counts.reshape(len(column), len(counts) // max(1, len(column))).astype(np.int16)
+
+
 def _alike(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose range counts allow enough common shingles."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, _RANGES).astype(np.int16) for i in (3, 5))
+            one, two = (_range_counts(batch.column(i)) for i in (3, 5))
             sizes = batch.column(2).to_numpy() + batch.column(4).to_numpy()
             fits = (100 + percent) * (sizes - np.abs(one - two).sum(axis=1)) >= 2 * percent * sizes
             yield batch.select([0, 1]).filter(pa.array(fits))
@@ -153,7 +193,7 @@ def _apart(cells: DataFrame, percent: int) -> DataFrame:
     def compare(rows: pa.Table) -> pa.RecordBatch:
         """Compare what the rows of whole cells ask with what the others tell."""
         column = {c: rows[c].to_numpy() for c in ("gram", "row", "column", "id", "size", "position", "component", "asks")}
-        ranges = np.frombuffer(b"".join(rows["ranges"].to_pylist()), np.uint8).reshape(-1, _RANGES).astype(np.int16)
+        ranges = _range_counts(rows["ranges"])
         keys = np.stack([column[c] for c in ("gram", "row", "column")])
         cell = np.cumsum(np.append(False, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
         asks, tells = np.flatnonzero(column["asks"]), np.flatnonzero(~column["asks"])
@@ -221,13 +261,16 @@ def near_duplicate_components(documents: DataFrame, text: str = "text", key: str
 
 def _components(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Components of documents ``id, text`` with ids of their own or null."""
-    profiles = stored(_profiles(rows, n, percent), "profiles")
+    covering = _in_covering_keys(n, percent)
+    profiles = stored(_word_profiles(rows, percent) if covering else _profiles(rows, n, percent), "profiles")
     usable = profiles.where("n_shingles > 0 and id is not null")
     # Documents with the same set are linked; the first stands for them all.
     classes = usable.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("class_id"))
     members = stored(usable.select("id", "n_shingles", "set_a", "set_b").join(classes, ["n_shingles", "set_a", "set_b"]).select("id", "class_id").distinct(), "classes")
     firsts = members.where("id = class_id").select("id")
     met = usable.join(firsts, "id", "left_semi").select("id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("position", "gram"))
+    if covering:  # these keys have no order
+        met = met.withColumn("position", F.lit(0))
     shared = met.groupBy("gram").agg(F.count("*").alias("n"), F.min(F.struct("position", "id", "size")).alias("centre")).where("n > 1")
     met = stored(met.join(shared, "gram"), "postings")
     # First every document is compared with the most central one it meets:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
+import numpy as np
+import pytest
+
+from deskpulse.llm.covering_keys import covering_keys
 from deskpulse.llm.similar_tickets import group_similar
 
 
@@ -35,3 +40,32 @@ def test_groups_match_all_pairs(spark):
     assert len(found) == len(set(found))
     assert set(found) == expected
     assert group_similar(tickets.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [60, 80, 95, 100])
+def test_similar_word_sets_meet(percent):
+    rng = np.random.default_rng(percent)
+    met = 0
+    for size in [*range(1, 40), 77, 149]:
+        words = rng.integers(1, 2**63, 2 * size, dtype=np.uint64)
+        # Drop and add words up to the last pair that is similar enough.
+        for dropped in range(size):
+            added = 100 * (size - dropped) // percent - size
+            if added < 0 or dropped + added == 0:
+                continue
+            one, two, none = covering_keys([words[:size], words[dropped : size + added], words[:0]], percent).to_pylist()
+            assert set(one) & set(two), (size, dropped, added)
+            assert none == []
+            met += 1
+    assert met or percent == 100
+
+
+def test_tickets_with_common_phrases_seldom_meet():
+    rng = np.random.default_rng(3)
+    vocabulary = rng.integers(1, 2**63, 300, dtype=np.uint64)
+    phrases = [rng.choice(vocabulary, 12) for _ in range(40)]
+    tickets = [np.unique(np.concatenate([phrases[i] for i in rng.choice(40, 3, replace=False)])) for _ in range(2000)]
+    tickets = [np.frombuffer(t, np.uint64) for t in {t.tobytes() for t in tickets}]
+    keys = Counter(key for found in covering_keys(tickets, 80).to_pylist() for key in found)
+    # A fifth of all pairs have a phrase in common, and nearly all a word.
+    assert sum(n * (n - 1) // 2 for n in keys.values()) < 0.02 * len(tickets) ** 2 / 2
